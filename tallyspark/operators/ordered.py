@@ -15,8 +15,9 @@ two-level prefix sum instead:
 3. Add each bucket's offset to a window partitioned by the bucket.
 
 Inputs whose row count is at most ``single_task_rows`` (checked with a
-count) skip the checkpoint and use one window; a single task is cheaper
-there and its size is bounded by the check.
+count) use one window instead, whose result is checkpointed; a single task
+is cheaper there and its size is bounded by the check. Either way the
+returned frame reads from a checkpoint, so callers can reuse it freely.
 
 The caller must give a total order (end the key with a unique column);
 otherwise rows tied on the whole key are summed in an arbitrary order.
@@ -65,26 +66,31 @@ def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
     values = {name: _as_col(expr) for name, expr in sums.items()}
     keys = _sort_keys(order_by)
     parts = list(partition_by)
-    rows = df.count() if buckets is None else None
-
-    if rows is not None and rows <= single_task_rows:
-        w = (Window.partitionBy(*parts).orderBy(*keys)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.select(
-            "*", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(n) for n, v in values.items()]
-        )
-
     spark = df.sparkSession
-    if buckets is None:
-        buckets = max(shuffle_partitions(spark), math.ceil(rows / rows_per_bucket))
     checkpoint_root(spark)
-    staged = [f"_v{i}" for i in range(len(values))]
-    ranged = (
-        df.select("*", *[v.alias(s) for v, s in zip(values.values(), staged)])
-        .repartitionByRange(buckets, *[F.col(p) for p in parts], *keys)
-        .withColumn(_BUCKET, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # The input is evaluated once: the row count, the range sampling and the
+    # shuffle all read this cache, released once the result is checkpointed.
+    cached = df.persist()
+    try:
+        rows = cached.count() if buckets is None else None
+        if rows is not None and rows <= single_task_rows:
+            w = (Window.partitionBy(*parts).orderBy(*keys)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            return cached.select(
+                "*", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(n)
+                       for n, v in values.items()]
+            ).checkpoint(eager=True)
+        if buckets is None:
+            buckets = max(shuffle_partitions(spark), math.ceil(rows / rows_per_bucket))
+        staged = [f"_v{i}" for i in range(len(values))]
+        ranged = (
+            cached.select("*", *[v.alias(s) for v, s in zip(values.values(), staged)])
+            .repartitionByRange(buckets, *[F.col(p) for p in parts], *keys)
+            .withColumn(_BUCKET, F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        cached.unpersist()
     totals = ranged.groupBy(_BUCKET, *parts).agg(
         *[F.sum(s).alias(s) for s in staged]
     )
