@@ -28,7 +28,7 @@ from tallyspark.operators.constraints import (
     union_all,
 )
 from tallyspark.operators.ordered import with_positions
-from tallyspark.sources.tables import STORED_DDL
+from tallyspark.sources.tables import STORED_DDL, table_path
 
 BATCH_SIZE = 50
 FACT_COLUMNS = ["id", "report_date", "cases", "deaths", "municipality_id"]
@@ -106,7 +106,7 @@ def retry_pass(spark: SparkSession, municipality_ids: DataFrame, target: str, as
 
 def load_with_retry(batched: DataFrame, municipality_ids: DataFrame, root: str,
                     fail_once: Iterable[int] = (), fail_always: Iterable[int] = ()) -> DataFrame:
-    """Batched load with one retry into ``root/daily_record``.
+    """Batched load with one retry into ``root/daily_record.parquet``.
 
     ``fail_once`` batches fail only their first attempt and ``fail_always``
     batches every attempt (injected faults). Returns one row per batch:
@@ -114,7 +114,7 @@ def load_with_retry(batched: DataFrame, municipality_ids: DataFrame, root: str,
     ``loaded``, ``reloaded`` or ``rejected``.
     """
     spark = batched.sparkSession
-    target, aside, rejects = f"{root}/daily_record", f"{root}/aside", f"{root}/rejects"
+    target, aside, rejects = table_path(root, "daily_record"), f"{root}/aside", f"{root}/rejects"
     first = first_pass(batched, municipality_ids, target, aside,
                        set(fail_once) | set(fail_always))
     failed = first.where(F.col("status") == "failed")
@@ -200,8 +200,8 @@ def dimension_load(departments: DataFrame, municipalities: DataFrame, root: str)
     results = []
     dept_ok = dept_bad.isEmpty()
     if dept_ok:
-        departments.write.mode("overwrite").parquet(f"{root}/department")
-        written = spark.read.parquet(f"{root}/department").count()
+        departments.write.mode("overwrite").parquet(table_path(root, "department"))
+        written = spark.read.parquet(table_path(root, "department")).count()
         results.append(("department", written, "written"))
     else:
         results.append(("department", 0, "rejected"))
@@ -212,8 +212,8 @@ def dimension_load(departments: DataFrame, municipalities: DataFrame, root: str)
             out_of_int32(municipalities, "municipality", F.col("id"), ["id"])])
         muni_ok = muni_bad.isEmpty()
     if muni_ok:
-        municipalities.write.mode("overwrite").parquet(f"{root}/municipality")
-        written = spark.read.parquet(f"{root}/municipality").count()
+        municipalities.write.mode("overwrite").parquet(table_path(root, "municipality"))
+        written = spark.read.parquet(table_path(root, "municipality")).count()
         results.append(("municipality", written, "written"))
     else:
         results.append(("municipality", 0, "rejected"))
@@ -225,7 +225,7 @@ def create_tables(spark: SparkSession, root: str) -> list[str]:
     when absent; existing tables are left untouched. Returns those created."""
     created = []
     for name, ddl in STORED_DDL.items():
-        path = f"{root}/{name}"
+        path = table_path(root, name)
         if _read_if_present(spark, path) is None:
             spark.createDataFrame([], ddl).write.parquet(path)
             created.append(name)
@@ -236,4 +236,4 @@ def clear_tables(spark: SparkSession, root: str) -> None:
     """Empty facts, then municipalities, then departments, keeping their schemas."""
     for name in ("daily_record", "municipality", "department"):
         spark.createDataFrame([], STORED_DDL[name]).write.mode("overwrite").parquet(
-            f"{root}/{name}")
+            table_path(root, name))

@@ -22,11 +22,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.numbers import nan_to_null
 from tallyspark.operators.ordered import with_running_sums
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def _as_double(c: str | Column) -> Column:
+    """A numeric column as double, NaN read as missing like null."""
+    return nan_to_null((F.col(c) if isinstance(c, str) else c).cast("double"))
+
+
 def long_values(df: DataFrame, subjects: Mapping[str, str | Column],
                 keep: Sequence[str] = ()) -> DataFrame:
     """One ``(subject, value)`` row per input row and subject, value as double.
@@ -34,8 +40,7 @@ def long_values(df: DataFrame, subjects: Mapping[str, str | Column],
     ``keep`` carries extra columns (such as a row id) along.
     """
     structs = [
-        F.struct(F.lit(name).alias("subject"),
-                 (F.col(c) if isinstance(c, str) else c).cast("double").alias("value"))
+        F.struct(F.lit(name).alias("subject"), _as_double(c).alias("value"))
         for name, c in subjects.items()
     ]
     return df.select(*keep, F.inline(F.array(*structs)))
@@ -198,7 +203,7 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     aggs, rows = [], []
     for i, (x, y) in enumerate(_pairs(columns)):
-        cx, cy = F.col(x).cast("double"), F.col(y).cast("double")
+        cx, cy = _as_double(x), _as_double(y)
         both = cx.isNotNull() & cy.isNotNull()
         aggs += [
             F.regr_count(cy, cx).alias(f"n{i}"),
@@ -228,8 +233,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = _pairs(columns)
     tagged = [F.struct(F.lit(f"{x}\u0001{y}").alias("pair"),
-                       F.col(x).cast("double").alias("x"),
-                       F.col(y).cast("double").alias("y")) for x, y in pairs]
+                       _as_double(x).alias("x"), _as_double(y).alias("y")) for x, y in pairs]
     long = (df.select(F.inline(F.array(*tagged)))
             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     xy = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("cnt"))

@@ -16,7 +16,7 @@ from tallyspark.operators import constraints, load, model
 from tallyspark.operators import feeds as clean
 from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
-from tallyspark.sources.tables import read_stored_tables
+from tallyspark.sources.tables import read_stored_tables, table_path
 
 
 def _batched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def batched_fact_load(spark: SparkSession, data_dir: str, fail: Iterable[int] =
     t = read_stored_tables(spark, data_dir)
     root = root or new_work_dir(spark, "batched_fact_load")
     status = load.first_pass(_batched(spark, data_dir), t.municipality.select("id"),
-                             f"{root}/daily_record", f"{root}/aside", fail)
+                             table_path(root, "daily_record"), f"{root}/aside", fail)
     return status.select("batch_id", F.col("rows").cast("bigint"), "status")
 
 
@@ -91,7 +91,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str,
     Without a target a fresh, empty one is used, i.e. a load from scratch.
     """
     root = new_work_dir(spark, "resume_interrupted_load")
-    target = target or f"{root}/daily_record"
+    target = target or table_path(root, "daily_record")
     out = load.resume_load(_batched(spark, data_dir), target, f"{target}_status")
     return out.select(*load.FACT_COLUMNS, "batch_id")
 
@@ -171,10 +171,10 @@ def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None
                                            "violations BIGINT")
     load.clear_tables(spark, root)
     dims = load.dimension_load(departments, municipalities, root)
-    # Appends to the emptied fact table at root/daily_record.
+    # Appends to the emptied fact table root/daily_record.parquet.
     outcome = load.load_with_retry(
         load.assign_batches(facts.select(*load.FACT_COLUMNS)),
-        spark.read.parquet(f"{root}/municipality").select("id"), root,
+        spark.read.parquet(table_path(root, "municipality")).select("id"), root,
         fail_once, fail_always)
     report = load.load_report(outcome).first()
     fact_row = spark.createDataFrame(

@@ -30,10 +30,15 @@ from tallyspark.sources.tables import read_table
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>.parquet``, or a folder of
-    part files matching that name) from ``data_dir``, with the table's schema."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of table ``name`` arriving in ``data_dir``.
+
+    Files named ``<name>*.parquet`` (``daily_record.parquet``,
+    ``daily_record-7.parquet``, ...) are the table's arrivals; the schema is
+    taken from the files present when the stream starts.
+    """
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(data_dir)
