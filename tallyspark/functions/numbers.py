@@ -22,15 +22,18 @@ def integer_text(text: Column) -> Column:
     reject ``'3.0'`` and truncate ``'3.5'``; going through ``double`` would
     accept ``'1d'``.
 
-    The decimal keeps 18 fraction digits; the comparison with the double
-    reading catches fractions too small for that scale (``'1e-30'``).
+    Plain integer text takes a direct ``bigint`` cast; only the rest is read
+    as a decimal. The decimal keeps 18 fraction digits; the comparison with
+    the double reading catches fractions too small for that scale
+    (``'1e-30'``).
     """
     trimmed = F.trim(text)
     dec = trimmed.try_cast("decimal(38,18)")
     whole = F.floor(dec) == dec
     in_range = dec.between(F.lit(INT64_MIN), F.lit(INT64_MAX))
     same_as_double = trimmed.try_cast("double") == dec.cast("double")
-    return F.when(whole & in_range & same_as_double, dec.cast("bigint"))
+    decimal_path = F.when(whole & in_range & same_as_double, dec.cast("bigint"))
+    return F.coalesce(trimmed.try_cast("bigint"), decimal_path)
 
 
 def fits_int32(value: Column) -> Column:

@@ -26,8 +26,8 @@ from tallyspark.operators.reshape import (
     filter_sentinel,
     filter_year,
     first_value_per_key,
+    lookup,
     union_by_name,
-    unpivot_columns,
 )
 from tallyspark.sources.feeds import MUNICIPAL_ID_COLUMNS, DateHeader, date_headers
 
@@ -74,17 +74,29 @@ def clean_country_feed(feed: DataFrame, country: str = TARGET_COUNTRY,
 class MunicipalLines(NamedTuple):
     """The wide feed after line-level cleaning, with its date headers."""
 
-    lines: DataFrame            # de-duplicated lines, placeholder code 0 dropped
+    lines: DataFrame            # line_no, identifying columns, cells (array, header order)
     headers: list[DateHeader]   # date columns in file order
 
 
+def pack_cells(wide: DataFrame, headers: list[DateHeader]) -> DataFrame:
+    """``line_no``, the identifying columns and one ``cells`` array holding the
+    date columns in file order.
+
+    Packing right after the scan keeps every later operator narrow: lines
+    are compared on six columns instead of hundreds, and the reshape is a
+    ``posexplode`` of one array.
+    """
+    return wide.select("line_no", *MUNICIPAL_ID_COLUMNS,
+                       F.array(*[F.col(f"`{h.column}`") for h in headers]).alias("cells"))
+
+
 def municipal_lines(spark: SparkSession, wide: DataFrame) -> MunicipalLines:
     """Drop repeated lines (every column but ``line_no``, nulls equal, first
     kept) and lines whose municipality code reads as 0. Lines with no code
     stay, so they still count when department codes are canonicalised."""
     headers = date_headers(spark, wide)
-    data_columns = [c for c in wide.columns if c != "line_no"]
-    deduped = distinct_first(wide, data_columns, "line_no")
+    packed = pack_cells(wide, headers)
+    deduped = distinct_first(packed, [*MUNICIPAL_ID_COLUMNS, "cells"], "line_no")
     lines = filter_sentinel(deduped, integer_text(F.col("codigo_municipio")), 0)
     return MunicipalLines(lines, headers)
 
@@ -118,31 +130,31 @@ def clean_municipal_feed(spark: SparkSession, wide: DataFrame) -> DataFrame:
                      integer_text(F.col("codigo_departamento")).alias("code")),
         "departamento", "code", "line_no", "department_id",
     )
-    with_code = lines.where(integer_text(F.col("codigo_municipio")).isNotNull())
-    canon = with_code.join(firsts, "departamento", "left")
-    valid = [h for h in cleaned.headers if h.date is not None]
-    if not valid:
-        return spark.createDataFrame([], COMBINED_DDL + ", _feed INT, _header_pos INT, line_no BIGINT")
-    long = unpivot_columns(
-        canon,
-        ["line_no", "departamento", "department_id", "municipio", "codigo_municipio", "poblacion"],
-        [h.column for h in valid], [h.position for h in valid], HEADER_POS, "cell",
-        extra={"report_date": [h.date for h in valid]},
-    )
+    # Line-level fields are typed once per line, before the reshape
+    # multiplies each line by its date columns.
+    typed = lines.select(
+        "line_no", "departamento", "municipio",
+        integer_text(F.col("codigo_municipio")).alias("municipality_id"),
+        integer_text(F.col("poblacion")).alias("population"), "cells",
+    ).where(F.col("municipality_id").isNotNull())
+    canon = typed.join(firsts, "departamento", "left")
+    long = canon.select(
+        "line_no", "departamento", "department_id", "municipio", "municipality_id",
+        "population", F.posexplode("cells").alias(HEADER_POS, "cell"))
     rows = long.select(
         F.col("departamento").alias("department_name"),
         F.col("department_id").cast("bigint").alias("department_id"),
         F.col("municipio").alias("municipality_name"),
-        integer_text(F.col("codigo_municipio")).alias("municipality_id"),
-        integer_text(F.col("poblacion")).alias("population"),
-        F.col("report_date").cast("date").alias("report_date"),
+        "municipality_id",
+        "population",
+        lookup([h.date for h in cleaned.headers], HEADER_POS).cast("date").alias("report_date"),
         integer_text(F.col("cell")).alias("cases"),
         F.lit(0).cast("bigint").alias("deaths"),
         F.lit(0).alias(FEED_RANK),
         F.col(HEADER_POS).cast("int").alias(HEADER_POS),
         F.col("line_no"),
     )
-    return rows.where(F.col("cases").isNotNull())
+    return rows.where(F.col("report_date").isNotNull() & F.col("cases").isNotNull())
 
 
 REJECT_COLUMNS = ["line_no", "date_header", "reason", "departamento", "municipio",

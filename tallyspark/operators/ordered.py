@@ -156,15 +156,20 @@ def tail_rows(df: DataFrame, n: int, order_by: Sequence[str], position: str) ->
     """The ``n`` last rows in ``order_by`` order, with their 1-based position.
 
     Only the total count and a bounded top-``n`` in reverse order are
-    computed, so no row is numbered beyond the tail.
+    computed, so no row is numbered beyond the tail; the input is evaluated
+    once for both.
     """
-    total = df.count()
-    reverse = [F.col(c).desc() for c in order_by]
-    last = df.orderBy(*reverse).limit(n)
-    w = Window.orderBy(*reverse)
-    return last.select(
-        (F.lit(total) - F.row_number().over(w) + 1).cast("bigint").alias(position), "*"
-    )
+    cached = df.persist()
+    try:
+        total = cached.count()
+        reverse = [F.col(c).desc() for c in order_by]
+        last = cached.orderBy(*reverse).limit(n)
+        w = Window.orderBy(*reverse)
+        return last.select(
+            (F.lit(total) - F.row_number().over(w) + 1).cast("bigint").alias(position), "*"
+        ).checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def sort_rows(df: DataFrame, column: str, descending: bool = False,

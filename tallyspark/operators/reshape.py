@@ -160,17 +160,22 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     """Wide to long: one row per input row and value column, nulls kept.
 
     ``labels[i]`` becomes the ``name`` of ``columns[i]``; ``extra`` adds more
-    per-column literals (e.g. a header position or a parsed date). Literals
-    keep the reshaped rows free of per-row parsing.
+    per-column literals (e.g. a parsed date). The value columns are packed
+    into one array and exploded with their position, and the per-column
+    literals are looked up by that position, so rows are never parsed per
+    cell and the generated code stays small however wide the input is.
     """
-    extra = dict(extra or {})
-    structs = []
-    for i, c in enumerate(columns):
-        fields = [F.lit(labels[i]).alias(name)]
-        fields += [F.lit(vals[i]).alias(k) for k, vals in extra.items()]
-        fields.append(F.col(f"`{c}`").cast("string").alias(value))
-        structs.append(F.struct(*fields))
-    return df.select(*ids, F.inline(F.array(*structs)))
+    cells = F.array(*[F.col(f"`{c}`").cast("string") for c in columns])
+    exploded = df.select(*ids, F.posexplode(cells).alias("_pos", value))
+    return exploded.select(
+        *ids, lookup(labels, "_pos").alias(name),
+        *[lookup(vals, "_pos").alias(k) for k, vals in (extra or {}).items()],
+        value)
+
+
+def lookup(values: Sequence, position: str) -> Column:
+    """The literal at a 0-based position column, from a list fixed at plan time."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), F.col(position) + 1)
 
 
 def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -342,10 +342,10 @@ WHERE municipality_id IS NOT NULL AND municipality_name IS DISTINCT FROM '0'"""
 def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every constraint violation of the built dimensions and the facts,
     before any target is written. Facts are keyed by load position."""
-    combined = _combined(spark, data_dir)
-    departments = model.department_dim(combined)
-    municipalities = model.municipality_dim(combined)
-    facts = clean.with_load_positions(combined)
+    # Numbered facts are materialised once; the dimensions derive from them.
+    facts = clean.with_load_positions(_combined(spark, data_dir))
+    departments = model.department_dim(facts)
+    municipalities = model.municipality_dim(facts)
     return constraints.union_all([
         constraints.department_violations(departments),
         constraints.municipality_violations(municipalities, departments.select("id")),
