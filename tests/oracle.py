@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import decimal
 import math
+from collections import Counter
 
 import duckdb
 
@@ -20,24 +21,27 @@ def _norm(value):
     return value
 
 
-def _sorted(rows):
-    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
-
-
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return _sorted(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
+    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
 def spark_rows(df) -> list[tuple]:
-    return _sorted(tuple(_norm(v) for v in row) for row in df.collect())
+    return [tuple(_norm(v) for v in row) for row in df.collect()]
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    """Equal as multisets: order does not matter, repeats do."""
+    return Counter(got) == Counter(want)
 
 
 def assert_same(df, data_dir: str, sql: str) -> None:
     got, want = spark_rows(df), duck_rows(data_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    extra = [r for r in got if r not in set(want)]
-    missing = [r for r in want if r not in set(got)]
-    assert got == want, f"unexpected rows {extra[:3]}; missing rows {missing[:3]}"
+    if not same_rows(got, want):
+        got_count, want_count = Counter(got), Counter(want)
+        extra = list((got_count - want_count).elements())[:3]
+        missing = list((want_count - got_count).elements())[:3]
+        raise AssertionError(f"unexpected rows {extra}; missing rows {missing}")

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from oracle import duck_rows, spark_rows
+from oracle import duck_rows, same_rows, spark_rows
 from tallyspark.plans.sqltext import LOCATED_CTE
 from tallyspark.streaming import jobs
 
@@ -58,7 +58,7 @@ def test_department_cases_survive_restart(spark, small_dir, tmp_path):
     want = duck_rows(small_dir, f"""WITH {LOCATED_CTE}
         SELECT department_name, report_date, count(*), CAST(sum(cases) AS BIGINT)
         FROM located GROUP BY ALL""")
-    assert spark_rows(final) == want
+    assert same_rows(spark_rows(final), want)
 
 
 def test_national_running_total_reflects_late_facts(spark, small_dir, tmp_path):
@@ -74,7 +74,7 @@ def test_national_running_total_reflects_late_facts(spark, small_dir, tmp_path):
     want = duck_rows(small_dir, """SELECT id, report_date, deaths,
         CAST(sum(deaths) OVER (ORDER BY report_date, id) AS BIGINT)
         FROM daily_record WHERE municipality_id IS NULL""")
-    assert spark_rows(final) == want
+    assert same_rows(spark_rows(final), want)
 
 
 def test_country_feed_quality_counts_each_line_once(spark, small_dir, tmp_path):
