@@ -39,8 +39,8 @@ def test_first_value_skips_missing_codes(spark):
 def test_canonicalize_ids(spark):
     df = spark.createDataFrame([("N", 1), ("N", 5), (None, 7)], "name string, code bigint")
     firsts = spark.createDataFrame([("N", 5)], "name string, first_value bigint")
-    out = sorted((r["name"], r["code"]) for r in
-                 reshape.canonicalize_ids(df, firsts, "name", "code").collect())
+    out = sorted(((r["name"], r["code"]) for r in
+                  reshape.canonicalize_ids(df, firsts, "name", "code").collect()), key=str)
     assert out == sorted([("N", 5), ("N", 5), (None, None)], key=str)
 
 
