@@ -21,8 +21,11 @@ from tallyspark.functions.dates import repair_date
 from tallyspark.functions.numbers import integer_text
 from tallyspark.operators.ordered import tail_rows, with_positions
 from tallyspark.operators.reshape import (
+    canonicalize_ids,
     conform,
     distinct_first,
+    drop_nulls,
+    filter_equals,
     filter_sentinel,
     filter_year,
     first_value_per_key,
@@ -57,18 +60,15 @@ def clean_country_feed(feed: DataFrame, country: str = TARGET_COUNTRY,
     Lines with a null date or count after coercion fall out; negative counts
     stay. ``line_no`` (first line of each kept triple) is carried for load order.
     """
-    kept = distinct_first(
-        feed.where(F.col("country_code") == F.lit(country)),
-        ["date_reported", "new_cases", "new_deaths"], "line_no",
-    )
+    kept = distinct_first(filter_equals(feed, "country_code", country),
+                          ["date_reported", "new_cases", "new_deaths"], "line_no")
     typed = kept.select(
         "line_no",
         repair_date(F.col("date_reported")).alias("report_date"),
         integer_text(F.col("new_cases")).alias("cases"),
         integer_text(F.col("new_deaths")).alias("deaths"),
     )
-    return (filter_year(typed, "report_date", year)
-            .where(F.col("cases").isNotNull() & F.col("deaths").isNotNull()))
+    return drop_nulls(filter_year(typed, "report_date", year), "cases", "deaths")
 
 
 class MunicipalLines(NamedTuple):
@@ -137,7 +137,7 @@ def clean_municipal_feed(spark: SparkSession, wide: DataFrame) -> DataFrame:
         integer_text(F.col("codigo_municipio")).alias("municipality_id"),
         integer_text(F.col("poblacion")).alias("population"), "cells",
     ).where(F.col("municipality_id").isNotNull())
-    canon = typed.join(firsts, "departamento", "left")
+    canon = canonicalize_ids(typed, firsts, "departamento", "department_id", "department_id")
     long = canon.select(
         "line_no", "departamento", "department_id", "municipio", "municipality_id",
         "population", F.posexplode("cells").alias(HEADER_POS, "cell"))

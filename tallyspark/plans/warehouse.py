@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import constraints, model
-from tallyspark.operators.ordered import with_running_sums
 from tallyspark.plans.sqltext import LOCATED_CTE, NATIONAL_CUM_CTE
 from tallyspark.session import new_work_dir
 from tallyspark.sources.tables import read_stored_tables
