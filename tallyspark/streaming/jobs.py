@@ -64,8 +64,12 @@ def run_department_daily_cases(spark: SparkSession, data_dir: str, checkpoint: s
     date. Returns the current result table.
     """
     facts = table_stream(spark, data_dir, "daily_record")
-    located = model.located_records(facts, read_table(spark, data_dir, "municipality"),
-                                    read_table(spark, data_dir, "department"))
+    # Streaming plans run without adaptive execution, so a shuffle join could
+    # not split the hot capital key; the dimensions are broadcast once their
+    # size is checked.
+    located = model.located_records(
+        facts, model.bounded_broadcast(read_table(spark, data_dir, "municipality")),
+        model.bounded_broadcast(read_table(spark, data_dir, "department")))
     totals = located.groupBy("department_name", "report_date").agg(
         F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"))
     _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite_into(output)),

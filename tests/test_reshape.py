@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import reshape
-from tallyspark.sources.feeds import read_country_feed, require_columns
+from tallyspark.sources.feeds import read_country_feed, read_csv_feed, require_columns
 
 
 def test_drop_columns_rejects_missing_names(spark):
@@ -93,3 +93,20 @@ def test_require_columns(spark):
     require_columns(df, ["a"], "frame")
     with pytest.raises(ValueError):
         require_columns(df, ["a", "b"], "frame")
+
+
+def test_csv_line_numbers_follow_file_order_across_splits(spark, tmp_path):
+    # A made-up feed long enough to be read in many small splits.
+    lines = ["date_reported,country_code,new_cases"]
+    lines += [f"1/{(i % 28) + 1}/2020,{'NA' if i % 3 else 'GT'},{i}" for i in range(3000)]
+    path = tmp_path / "feed.csv"
+    path.write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_csv_feed(spark, str(path), null_tokens=["NA"], keep_text=["country_code"])
+        rows = df.orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["line_no"] for r in rows] == list(range(1, 3001))
+    assert [int(r["new_cases"]) for r in rows] == list(range(3000))
+    assert rows[1]["country_code"] == "NA"
