@@ -21,6 +21,7 @@ from tallyspark.operators.stats import frame_profile
 from tallyspark.plans.sqltext import sql_date, sql_header, sql_int
 from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
+from tallyspark.sources.tables import read_table
 
 _IDS = "line_no, departamento, codigo_departamento, municipio, codigo_municipio, poblacion"
 _DATE_COLUMNS = f"COLUMNS(* EXCLUDE ({_IDS}))"
@@ -397,3 +398,38 @@ def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ASSIGN_RECORD_IDS_SQL = f"""WITH {_COMBINED_CTE}
 SELECT load_pos AS id, report_date, cases, deaths, municipality_id FROM combined"""
+
+
+def municipality_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored municipalities whose population differs from a population the
+    municipal feed reports for the same code (a census revision or a
+    feed error), one row per municipality and differing feed population.
+
+    Feed lines are taken after the line-level cleaning (repeated lines and
+    placeholder code 0 dropped); a blank or junk feed population is skipped.
+    """
+    wide = source.read_municipal_feed(spark, data_dir)
+    lines = clean.municipal_lines(spark, wide).lines
+    feed = (lines.select(integer_text(F.col("codigo_municipio")).alias("id"),
+                         integer_text(F.col("poblacion")).alias("feed_population"), "line_no")
+            .where(F.col("id").isNotNull() & F.col("feed_population").isNotNull())
+            .groupBy("id", "feed_population")
+            .agg(F.count(F.lit(1)).alias("feed_lines"), F.min("line_no").alias("first_line")))
+    stored = read_table(spark, data_dir, "municipality").select(
+        "id", "name", F.col("population").alias("stored_population"))
+    return (stored.join(feed, "id")
+            .where(F.col("stored_population") != F.col("feed_population"))
+            .select(F.col("id").alias("municipality_id"), "name", "stored_population",
+                    "feed_population", F.col("feed_lines").cast("bigint"), "first_line"))
+
+
+MUNICIPALITY_POPULATION_DRIFT_SQL = f"""WITH {_MUNICIPAL_LINES_CTE},
+feed AS (SELECT {sql_int('codigo_municipio')} AS id, {sql_int('poblacion')} AS feed_population,
+                count(*) AS feed_lines, min(line_no) AS first_line
+         FROM lines
+         WHERE {sql_int('codigo_municipio')} IS NOT NULL AND {sql_int('poblacion')} IS NOT NULL
+         GROUP BY 1, 2)
+SELECT m.id AS municipality_id, m.name, m.population AS stored_population, feed.feed_population,
+       feed.feed_lines, feed.first_line
+FROM municipality m JOIN feed ON m.id = feed.id
+WHERE m.population <> feed.feed_population"""

@@ -362,3 +362,32 @@ STORED_CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join([
                "municipality_id IS NOT NULL AND NOT EXISTS "
                "(SELECT 1 FROM municipality m WHERE m.id = daily_record.municipality_id)"),
 ])
+
+
+def weekly_department_cases(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per department name and report date: the day's located cases and the
+    trailing sum and mean over the ``days`` calendar days ending that date.
+
+    Facts are first reduced to one row per department and date, so each
+    department's window holds one row per date however many facts it has.
+    Dates without facts add nothing to the sum; the mean divides by ``days``.
+    """
+    daily = (_located(spark, data_dir).groupBy("department_name", "report_date")
+             .agg(F.sum("cases").alias("cases")))
+    day_number = F.unix_date(F.col("report_date"))
+    trailing = (Window.partitionBy("department_name").orderBy(day_number)
+                .rangeBetween(-(days - 1), Window.currentRow))
+    total = F.sum("cases").over(trailing)
+    return daily.select("department_name", "report_date", F.col("cases").cast("bigint"),
+                        total.cast("bigint").alias("cases_7d"),
+                        (total / F.lit(float(days))).alias("mean_7d"))
+
+
+WEEKLY_DEPARTMENT_CASES_SQL = f"""WITH {LOCATED_CTE},
+daily AS (SELECT department_name, report_date, sum(cases) AS cases
+          FROM located GROUP BY department_name, report_date)
+SELECT department_name, report_date, CAST(cases AS BIGINT) AS cases,
+       CAST(sum(cases) OVER w AS BIGINT) AS cases_7d, sum(cases) OVER w / 7.0 AS mean_7d
+FROM daily
+WINDOW w AS (PARTITION BY department_name ORDER BY report_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
