@@ -192,8 +192,11 @@ def comparison_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One measures pass per key column feeds its three panels.
     """
-    located = _located(spark, data_dir)
-    national = _national_cum(spark, data_dir)
+    return panels_from(_located(spark, data_dir), _national_cum(spark, data_dir))
+
+
+def panels_from(located: DataFrame, national: DataFrame) -> DataFrame:
+    """The six panels from a located frame and a national frame with ``cum_deaths``."""
     measures = {
         key: model.merged_measures(located, national, key)
         for key in ("municipality_name", "department_name")

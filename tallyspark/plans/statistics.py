@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import model, stats
 from tallyspark.operators.constraints import union_all
-from tallyspark.plans.rankings import PANELS, comparison_panels
+from tallyspark.operators.rankings import value_counts_ranked
+from tallyspark.plans.rankings import TOP_K, panels_from
 from tallyspark.plans.sqltext import LOCATED_CTE, MERGED_PRELUDE, NATIONAL_CUM_CTE
 from tallyspark.plans.warehouse import _located, _national_cum
 
@@ -28,12 +29,22 @@ IQR_SUBJECTS = ["national.cases", "national.deaths", "national.cum_deaths",
 def _subjects(spark: SparkSession, data_dir: str, names: list[str],
               keep_id: bool = False) -> DataFrame:
     """Long ``(subject, value[, id])`` rows for ``frame.column`` subject names."""
+    frames = {}
+    if any(n.startswith("located.") for n in names):
+        frames["located"] = _located(spark, data_dir)
+    if any(n.startswith("national.") for n in names):
+        frames["national"] = _national_cum(spark, data_dir)
+    return _subjects_of(frames, names, keep_id)
+
+
+def _subjects_of(frames: dict[str, DataFrame], names: list[str],
+                 keep_id: bool = False) -> DataFrame:
+    """Long rows for ``frame.column`` subjects, from frames built by the caller."""
     parts = []
-    for frame, source in (("located", lambda: _located(spark, data_dir)),
-                          ("national", lambda: _national_cum(spark, data_dir))):
+    for frame, df in frames.items():
         cols = {n: n.split(".", 1)[1] for n in names if n.startswith(frame + ".")}
         if cols:
-            parts.append(stats.long_values(source(), cols, keep=["id"] if keep_id else []))
+            parts.append(stats.long_values(df, cols, keep=["id"] if keep_id else []))
     return union_all(parts)
 
 
@@ -175,8 +186,11 @@ v AS (SELECT 'located.cases' AS subject, CAST(cases AS DOUBLE) AS value FROM loc
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of the three scatters: national deaths against cumulative
     deaths, located cases and cumulative cases against population."""
-    national = _national_cum(spark, data_dir)
-    located = model.with_located_cum(_located(spark, data_dir))
+    return _scatter_points_of(_national_cum(spark, data_dir),
+                              model.with_located_cum(_located(spark, data_dir)))
+
+
+def _scatter_points_of(national: DataFrame, located: DataFrame) -> DataFrame:
     parts = []
     for plot, df, x, y in (("deaths_vs_cum_deaths", national, "deaths", "cum_deaths"),
                            ("cases_vs_population", located, "cases", "population"),
@@ -331,20 +345,19 @@ def univariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One describe, four histograms, four IQR analyses and two frequency
     tables as one long metrics table ``(section, subject, item, metric, value)``.
 
-    Located and national frames are each built once and their value counts
-    feed the histograms and the fences.
+    The located and national frames are built once and shared by every
+    section; one set of value counts feeds the histograms and the fences.
     """
-    from tallyspark.plans.rankings import department_record_counts, top_municipalities_by_records
-
     located = _located(spark, data_dir)
+    frames = {"located": located, "national": _national_cum(spark, data_dir)}
     described = stats.describe(stats.long_values(
         located, {f"located.{c}": c for c in ("cases", "deaths", "population")}))
-    counts = stats.value_counts(_subjects(spark, data_dir,
-                                          sorted(set(HISTOGRAM_SUBJECTS) | set(IQR_SUBJECTS))))
+    counts = stats.value_counts(_subjects_of(
+        frames, sorted(set(HISTOGRAM_SUBJECTS) | set(IQR_SUBJECTS))))
     hist = stats.histogram(counts.where(F.col("subject").isin(HISTOGRAM_SUBJECTS)), 10)
     fences = stats.fence_summary(counts.where(F.col("subject").isin(IQR_SUBJECTS)))
-    depts = department_record_counts(spark, data_dir)
-    munis = top_municipalities_by_records(spark, data_dir)
+    depts = value_counts_ranked(located, "department_name")
+    munis = value_counts_ranked(located, "municipality_name", top=TOP_K)
     return union_all([
         _metrics(described, "describe", F.col("subject"), None,
                  ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
@@ -361,10 +374,14 @@ def univariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multivariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three scatters, the six comparison panels and the Pearson and Spearman
-    matrices of the national frame, as one long report table."""
-    scatters = scatter_points(spark, data_dir)
-    panels = comparison_panels(spark, data_dir)
+    matrices of the national frame, as one long report table.
+
+    The located and national frames are built once for all sections.
+    """
+    located = _located(spark, data_dir)
     national = _national_cum(spark, data_dir)
+    scatters = _scatter_points_of(national, model.with_located_cum(located))
+    panels = panels_from(located, national)
     corr = union_all([
         stats.pearson_matrix(national, NATIONAL_COLUMNS).select(F.lit("pearson").alias("m"), "*"),
         stats.spearman_matrix(national, NATIONAL_COLUMNS).select(F.lit("spearman").alias("m"), "*"),
@@ -382,5 +399,5 @@ def multivariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [
     "approx_quartiles", "boxplot_stats", "describe_located", "fine_histograms", "heatmap_cells",
     "histograms", "iqr_fences", "iqr_outliers", "multivariate_report", "pearson_matrix",
-    "scatter_pairs", "scatter_points", "spearman_matrix", "univariate_report", "PANELS",
+    "scatter_pairs", "scatter_points", "spearman_matrix", "univariate_report",
 ]
