@@ -10,6 +10,11 @@ from tallyspark.sources.feeds import (
     read_municipal_feed,
     require_columns,
 )
+from tallyspark.sources.database import (
+    read_database_query,
+    read_database_table,
+    read_stored_database,
+)
 from tallyspark.sources.tables import read_stored_tables, read_table
 
 __all__ = [
@@ -21,6 +26,9 @@ __all__ = [
     "read_csv_feed",
     "read_municipal_feed",
     "require_columns",
+    "read_database_query",
+    "read_database_table",
+    "read_stored_database",
     "read_stored_tables",
     "read_table",
 ]
