@@ -30,10 +30,12 @@ BROADCAST_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it to at most ``max_rows`` rows.
 
-    Larger inputs are returned unhinted, so Spark chooses a shuffle join and
-    adaptive execution splits skewed partitions.
+    The count stops at ``max_rows + 1`` rows, so a large input is not read
+    in full just to learn that it is too large. Larger inputs are returned
+    unhinted, so Spark chooses a shuffle join and adaptive execution splits
+    skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def located_records(daily_record: DataFrame, municipality: DataFrame,
