@@ -391,3 +391,55 @@ SELECT department_name, report_date, CAST(cases AS BIGINT) AS cases,
 FROM daily
 WINDOW w AS (PARTITION BY department_name ORDER BY report_date
              RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+
+# Inhabitants per which incidence rates are stated.
+INCIDENCE_PER = 100_000
+
+
+def monthly_department_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and calendar month: located cases, the department's
+    population and cases per 100,000 inhabitants (the incidence rate).
+
+    The population is the sum over every municipality of the department in
+    the municipality dimension, whether or not it reported facts that
+    month; a department with no known population gets a null rate. Facts
+    are summed per municipality and month before the dimension joins, so
+    the joins and the final shuffle see municipality-months, not facts, and
+    the hot capital is combined map-side.
+    """
+    t = read_stored_tables(spark, data_dir)
+    month = F.trunc("report_date", "month").cast("date").alias("month")
+    per_muni = (t.daily_record.where(F.col("municipality_id").isNotNull())
+                .groupBy("municipality_id", month).agg(F.sum("cases").alias("cases")))
+    muni = t.municipality.select(F.col("id").alias("municipality_id"), "department_id")
+    dept = t.department.select(F.col("id").alias("department_id"),
+                               F.col("name").alias("department_name"))
+    cases = (per_muni.join(muni, "municipality_id").join(dept, "department_id")
+             .groupBy("department_id", "department_name", "month")
+             .agg(F.sum("cases").alias("cases")))
+    population = t.municipality.groupBy("department_id").agg(
+        F.sum("population").alias("population"))
+    joined = cases.join(population, "department_id", "left")
+    rate = F.when(F.col("population") > 0,
+                  F.col("cases") * F.lit(float(INCIDENCE_PER)) / F.col("population"))
+    return joined.select("department_id", "department_name", "month",
+                         F.col("cases").cast("bigint"), F.col("population").cast("bigint"),
+                         rate.alias("incidence_per_100k"))
+
+
+MONTHLY_DEPARTMENT_INCIDENCE_SQL = """
+WITH cases AS (
+  SELECT d.id AS department_id, d.name AS department_name,
+         CAST(date_trunc('month', r.report_date) AS DATE) AS month, sum(r.cases) AS cases
+  FROM daily_record r
+  JOIN municipality m ON r.municipality_id = m.id
+  JOIN department d ON m.department_id = d.id
+  GROUP BY ALL),
+pop AS (SELECT department_id, sum(population) AS population
+        FROM municipality GROUP BY department_id)
+SELECT c.department_id, c.department_name, c.month, CAST(c.cases AS BIGINT) AS cases,
+       CAST(p.population AS BIGINT) AS population,
+       CASE WHEN p.population > 0 THEN c.cases * 100000.0 / p.population END
+         AS incidence_per_100k
+FROM cases c LEFT JOIN pop p ON p.department_id = c.department_id"""
