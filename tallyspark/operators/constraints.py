@@ -98,15 +98,40 @@ def municipality_violations(municipality: DataFrame, department_ids: DataFrame,
 def fact_violations(facts: DataFrame, municipality_ids: DataFrame, key: str,
                     table: str = "daily_record", check_key: bool = False,
                     check_range: bool = True) -> DataFrame:
-    """Nullability, range and parent rules of fact rows, keyed by ``key``."""
+    """Nullability, range and parent rules of fact rows, keyed by ``key``.
+
+    The row-level rules share one pass over the facts: a left join to the
+    distinct parent ids marks orphans, and the same scan evaluates the null
+    and range rules, so the facts are read once for all three. A duplicate
+    key check (``check_key``) needs its own aggregation over every key.
+    """
     k = F.col(key)
-    checks = []
-    if check_key:
-        checks.append(duplicates(facts, table, key))
-        checks.append(nulls(facts, table, k, [key, "report_date", "cases", "deaths"]))
-    else:
-        checks.append(nulls(facts, table, k, ["report_date", "cases", "deaths"]))
+    null_columns = [key, "report_date", "cases", "deaths"] if check_key else [
+        "report_date", "cases", "deaths"]
+    null_cond = F.lit(False)
+    for c in null_columns:
+        null_cond = null_cond | F.col(c).isNull()
+    rules = [(null_cond, "not_null")]
     if check_range:
-        checks.append(out_of_int32(facts, table, k, ["cases", "deaths"]))
-    checks.append(missing_parents(facts, table, k, "municipality_id", municipality_ids))
-    return union_all(checks)
+        range_cond = F.lit(False)
+        for c in ("cases", "deaths"):
+            range_cond = range_cond | ~F.coalesce(fits_int32(F.col(c)), F.lit(True))
+        rules.append((range_cond, "out_of_range"))
+    parents = municipality_ids.select(
+        F.col(municipality_ids.columns[0]).alias("_parent")).distinct()
+    orphan = F.col("municipality_id").isNotNull() & F.col("_parent").isNull()
+    rules.append((orphan, "missing_parent"))
+    flagged = facts.join(parents, F.col("municipality_id") == F.col("_parent"), "left")
+    broken = F.lit(False)
+    for cond, _ in rules:
+        broken = broken | cond
+    hits = flagged.where(broken).select(
+        k.cast("string").alias("key"),
+        F.explode(F.array_compact(F.array(*[F.when(cond, F.lit(rule))
+                                            for cond, rule in rules]))).alias("rule"))
+    row_rules = (hits.groupBy("rule", "key").agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(table).alias("table_name"), "rule", "key",
+                         F.col("rows").cast("bigint")))
+    if not check_key:
+        return row_rules
+    return union_all([duplicates(facts, table, key), row_rules])
