@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import constraints, model
+from tallyspark.operators.ordered import with_running_sums
 from tallyspark.plans.sqltext import LOCATED_CTE, NATIONAL_CUM_CTE
 from tallyspark.session import new_work_dir
-from tallyspark.sources.tables import read_stored_tables
+from tallyspark.sources.tables import read_stored_tables, read_table
 
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,3 +444,39 @@ SELECT c.department_id, c.department_name, c.month, CAST(c.cases AS BIGINT) AS c
        CASE WHEN p.population > 0 THEN c.cases * 100000.0 / p.population END
          AS incidence_per_100k
 FROM cases c LEFT JOIN pop p ON p.department_id = c.department_id"""
+
+
+def national_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-level facts in (report_date, id) order with cases and deaths
+    to date and the case fatality ratio (deaths to date over cases to date).
+
+    Totals to date sum the non-null counts of the row and every earlier row
+    (0 before the first count), so a row with a missing count still carries
+    the totals so far. The ratio is null until some case is counted. Both
+    totals come from one bucketed running sum, which never gathers the
+    facts in one task.
+    """
+    facts = read_table(spark, data_dir, "daily_record")
+    totals = with_running_sums(model.national_records(facts),
+                               {"cases_to_date": "cases", "deaths_to_date": "deaths"},
+                               model.NATIONAL_ORDER)
+    ratio = F.when(F.col("cases_to_date") > 0,
+                   F.col("deaths_to_date").cast("double") / F.col("cases_to_date"))
+    return totals.select("id", "report_date", "cases", "deaths",
+                         F.col("cases_to_date").cast("bigint"),
+                         F.col("deaths_to_date").cast("bigint"),
+                         ratio.alias("case_fatality"))
+
+
+NATIONAL_CASE_FATALITY_SQL = """
+WITH n AS (
+  SELECT id, report_date, cases, deaths,
+         coalesce(sum(cases) OVER w, 0) AS cases_to_date,
+         coalesce(sum(deaths) OVER w, 0) AS deaths_to_date
+  FROM daily_record WHERE municipality_id IS NULL
+  WINDOW w AS (ORDER BY report_date, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT id, report_date, cases, deaths, CAST(cases_to_date AS BIGINT) AS cases_to_date,
+       CAST(deaths_to_date AS BIGINT) AS deaths_to_date,
+       CASE WHEN cases_to_date > 0 THEN CAST(deaths_to_date AS DOUBLE) / cases_to_date END
+         AS case_fatality
+FROM n"""

@@ -1,4 +1,4 @@
-"""Monthly incidence per department on small hand-built tables with odd rows."""
+"""Incidence and case fatality rates on small hand-built tables with odd rows."""
 
 from __future__ import annotations
 
@@ -49,3 +49,21 @@ def test_rates_per_department_and_month(spark, tables):
     assert rows[(2, dt.date(2020, 6, 1))].incidence_per_100k is None
     assert rows[(3, dt.date(2020, 6, 1))].population == 0
     assert rows[(3, dt.date(2020, 6, 1))].incidence_per_100k is None
+
+
+def test_case_fatality_to_date(spark, tmp_path):
+    root = str(tmp_path)
+    d = dt.date
+    _write(spark, root, "daily_record", [
+        (1, d(2020, 3, 1), None, 0, None),     # no case counted yet
+        (2, d(2020, 3, 2), 10, 1, None),
+        (3, d(2020, 3, 3), None, None, None),  # missing counts keep the totals
+        (5, d(2020, 3, 4), 10, 3, None),
+        (4, d(2020, 3, 4), 0, 0, None),        # same date, lower id first
+        (6, d(2020, 3, 2), 500, 50, 10),       # municipal fact, not national
+    ])
+    got = [(r.id, r.cases_to_date, r.deaths_to_date, r.case_fatality)
+           for r in warehouse.national_case_fatality(spark, root)
+           .orderBy("report_date", "id").collect()]
+    assert got == [(1, 0, 0, None), (2, 10, 1, 0.1), (3, 10, 1, 0.1),
+                   (4, 10, 1, 0.1), (5, 20, 4, 0.2)]
