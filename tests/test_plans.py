@@ -91,3 +91,16 @@ def test_broadcast_only_within_the_row_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_constraint_audit_reads_the_facts_at_most_twice(spark, small_dir):
+    # One aggregation for duplicate ids, one pass for every row-level rule.
+    text = plan_text(warehouse.stored_constraint_audit(spark, small_dir))
+    scans = [line for line in text.splitlines()
+             if line.startswith("(") and "Scan parquet" in line]
+    fact_scans = 0
+    for line in scans:
+        detail = text.split(line, 1)[1].split("\n\n", 1)[0]
+        if "daily_record.parquet" in detail:
+            fact_scans += 1
+    assert 1 <= fact_scans <= 2
