@@ -343,10 +343,12 @@ WHERE municipality_id IS NOT NULL AND municipality_name IS DISTINCT FROM '0'"""
 def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every constraint violation of the built dimensions and the facts,
     before any target is written. Facts are keyed by load position."""
-    # Numbered facts are materialised once; the dimensions derive from them.
+    # Numbered facts are materialised once. Each dimension is derived from
+    # them once and checkpointed, so its four rules read the small
+    # dimension instead of re-deriving it from every fact.
     facts = clean.with_load_positions(_combined(spark, data_dir))
-    departments = model.department_dim(facts)
-    municipalities = model.municipality_dim(facts)
+    departments = model.department_dim(facts).checkpoint(eager=True)
+    municipalities = model.municipality_dim(facts).checkpoint(eager=True)
     return constraints.union_all([
         constraints.department_violations(departments),
         constraints.municipality_violations(municipalities, departments.select("id")),
