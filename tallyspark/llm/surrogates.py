@@ -49,19 +49,20 @@ SYLLABLES_IN_NAME = 5
 _TITLE = f"(?:{'|'.join(MALE + FEMALE)})\\.? "
 _WORD = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _LABEL = r"(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
-# Kinds of values in order of precedence. Each starts where no longer value could.
+# Kinds of values in order of precedence.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": rf"(?<![A-Za-z0-9_])(?i:{_LABEL})[^\s\"']{{6,200}}",
-    "key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "national": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}[.-](?=\d{3}[.-]))"
+    "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "secret": rf"(?i:{_LABEL})[^\s\"']{{6,200}}",
+    "key": r"AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
+    "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "national": r"\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}[.-](?=\d{3}[.-]))"
              r"(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "card": r"(?<![\d])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<![\p{{L}}]){_TITLE}{_WORD}(?: {_WORD})?",
+    "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
+    "name": rf"{_TITLE}{_WORD}(?: {_WORD})?",
 }
-ANY_VALUE = "|".join(PATTERNS.values())
+# A value starts where a word could, which spares most places the closer look.
+ANY_VALUE = rf"(?<![A-Za-z0-9_.%+@-])(?:{'|'.join(PATTERNS.values())})"
 
 _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -171,12 +172,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     The values' surrogates are listed in ``surrogates``, in order of the text.
     """
     redrawn = redrawn_values(docs, key)
-    found = docs.select(F.col("doc_id").alias("of"), F.explode(entities(F.col("text"))).alias("value"))
-    attempts = (found.join(redrawn, "value").distinct().groupBy("of")
-                .agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("redrawn")))
-    # Spark knows the size of the redrawn values from their file, and ships them if they are few.
-    marked = docs.join(attempts, docs["doc_id"].eqNullSafe(attempts["of"]), "left").drop("of")
-    text = F.col("text")
+    text, attempts = F.col("text"), F.lit(None).cast("map<string,int>")
+    marked = docs.withColumn("redrawn", attempts)
+    if not redrawn.isEmpty():
+        found = docs.select(F.col("doc_id").alias("of"), F.explode(entities(text)).alias("value"))
+        attempts = (found.join(redrawn, "value").distinct().groupBy("of").agg(
+            F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("redrawn")))
+        marked = docs.join(attempts, docs["doc_id"].eqNullSafe(attempts["of"]), "left").drop("of")
 
     def other(value: Column) -> Column:
         return surrogate(value, key, F.coalesce(F.col("redrawn")[value], F.lit(0)))
