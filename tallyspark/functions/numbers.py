@@ -23,15 +23,19 @@ def integer_text(text: Column) -> Column:
     accept ``'1d'``.
 
     Plain integer text takes a direct ``bigint`` cast; only the rest is read
-    as a decimal. The decimal keeps 18 fraction digits; the comparison with
-    the double reading catches fractions too small for that scale
-    (``'1e-30'``).
+    as a decimal. The decimal keeps 18 fraction digits, so the text itself
+    must not have more significant fraction digits than its exponent moves
+    (``'3.0000000000000000001'``), and the comparison with the double reading
+    catches fractions too small for that scale (``'1e-30'``).
     """
     trimmed = F.trim(text)
     dec = trimmed.try_cast("decimal(38,18)")
     whole = F.floor(dec) == dec
     in_range = dec.between(F.lit(INT64_MIN), F.lit(INT64_MAX))
     same_as_double = trimmed.try_cast("double") == dec.cast("double")
+    fraction = F.length(F.regexp_extract(trimmed, r"\.(\d*?)0*(?:[eE]|$)", 1))
+    exponent = F.regexp_extract(trimmed, r"[eE]([+-]?\d+)$", 1).try_cast("int")
+    whole = whole & (fraction <= F.greatest(exponent, F.lit(0)))
     decimal_path = F.when(whole & in_range & same_as_double, dec.cast("bigint"))
     return F.coalesce(trimmed.try_cast("bigint"), decimal_path)
 

@@ -127,8 +127,8 @@ def merged_measures(located: DataFrame, national_cum: DataFrame, key: str) -> Da
         F.sum(F.col("n_loc") * F.col("n_nat")).alias("merged_rows"),
         F.sum(F.col("n_loc") * F.col("nat_deaths")).alias("deaths"),
         F.sum(F.col("n_loc") * F.col("nat_cum")).alias("cum_deaths"),
-        (F.sum(F.col("pop_sum") * F.col("n_nat"))
-         / F.sum(F.col("pop_n") * F.col("n_nat"))).cast("double").alias("population"),
+        (F.sum(F.col("pop_sum") * F.col("n_nat")).cast("double")
+         / F.sum(F.col("pop_n") * F.col("n_nat")).cast("double")).alias("population"),
     )
 
 

@@ -14,10 +14,8 @@ two-level prefix sum instead:
    totals, and broadcast that table; its size is ``B`` by construction.
 3. Add each bucket's offset to a window partitioned by the bucket.
 
-Inputs whose row count is at most ``single_task_rows`` (checked with a
-count) use one window instead, whose result is checkpointed; a single task
-is cheaper there and its size is bounded by the check. Either way the
-returned frame reads from a checkpoint, so callers can reuse it freely.
+Spark chooses the number of buckets from the size of the input, so small and
+large inputs take the same path.
 
 The caller must give a total order (end the key with a unique column);
 otherwise rows tied on the whole key are summed in an arbitrary order.
@@ -25,18 +23,12 @@ otherwise rows tied on the whole key are summed in an arbitrary order.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import checkpoint_root, shuffle_partitions
-
-# Inputs up to this many rows are ordered in one task.
-SINGLE_TASK_ROWS = 200_000
-# Target rows per bucket of the two-level prefix sum.
-ROWS_PER_BUCKET = 2_000_000
+from tallyspark.session import checkpoint_root
 
 _BUCKET = "_bucket"
 
@@ -52,8 +44,6 @@ def _sort_keys(order_by: Sequence[str | Column]) -> list[Column]:
 def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
                       order_by: Sequence[str | Column],
                       partition_by: Sequence[str] = (), *,
-                      single_task_rows: int = SINGLE_TASK_ROWS,
-                      rows_per_bucket: int = ROWS_PER_BUCKET,
                       buckets: int | None = None) -> DataFrame:
     """Add inclusive running sums, one output column per entry of ``sums``.
 
@@ -61,36 +51,19 @@ def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
     and every row before it in ``order_by`` order (within ``partition_by``
     groups when given). Nulls are skipped, and a prefix with no non-null
     value sums to 0. Order keys must be plain column names or ascending /
-    descending sort expressions of columns.
+    descending sort expressions of columns. ``buckets`` sets their number
+    instead of leaving it to Spark.
     """
     values = {name: _as_col(expr) for name, expr in sums.items()}
     keys = _sort_keys(order_by)
     parts = list(partition_by)
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # The input is evaluated once: the row count, the range sampling and the
-    # shuffle all read this cache, released once the result is checkpointed.
-    cached = df.persist()
-    try:
-        rows = cached.count() if buckets is None else None
-        if rows is not None and rows <= single_task_rows:
-            w = (Window.partitionBy(*parts).orderBy(*keys)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            return cached.select(
-                "*", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(n)
-                       for n, v in values.items()]
-            ).checkpoint(eager=True)
-        if buckets is None:
-            buckets = max(shuffle_partitions(spark), math.ceil(rows / rows_per_bucket))
-        staged = [f"_v{i}" for i in range(len(values))]
-        ranged = (
-            cached.select("*", *[v.alias(s) for v, s in zip(values.values(), staged)])
-            .repartitionByRange(buckets, *[F.col(p) for p in parts], *keys)
-            .withColumn(_BUCKET, F.spark_partition_id())
-            .checkpoint(eager=True)
-        )
-    finally:
-        cached.unpersist()
+    checkpoint_root(df.sparkSession)
+    staged = [f"_v{i}" for i in range(len(values))]
+    by = [F.col(p) for p in parts] + keys
+    valued = df.select("*", *[v.alias(s) for v, s in zip(values.values(), staged)])
+    ranged = (valued.repartitionByRange(buckets, *by) if buckets
+              else valued.repartitionByRange(*by))
+    ranged = ranged.withColumn(_BUCKET, F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy(_BUCKET, *parts).agg(
         *[F.sum(s).alias(s) for s in staged]
     )
@@ -101,7 +74,7 @@ def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
         *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_off") for s in staged],
     )
     if not parts:
-        # One row per bucket: the size is the bucket count chosen above.
+        # One row per bucket, and there are no more of them than shuffle partitions.
         offsets = F.broadcast(offsets)
     within = (Window.partitionBy(_BUCKET, *parts).orderBy(*keys)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

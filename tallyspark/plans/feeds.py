@@ -76,10 +76,11 @@ SELECT {_IDS}, {sql_header('col')} AS date_header, cell
 FROM (FROM municipal_feed UNPIVOT INCLUDE NULLS (cell FOR col IN ({_DATE_COLUMNS})))"""
 
 
-def clean_country_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated daily counts of the target country ('GT') for 2020."""
-    country = source.read_country_feed(spark, data_dir)
-    return clean.clean_country_feed(country).select("report_date", "cases", "deaths")
+def clean_country_feed(spark: SparkSession, data_dir: str, country: str = clean.TARGET_COUNTRY,
+                       year: int = clean.TARGET_YEAR) -> DataFrame:
+    """Dated daily counts of the target country for one year."""
+    feed = source.read_country_feed(spark, data_dir)
+    return clean.clean_country_feed(feed, country, year).select("report_date", "cases", "deaths")
 
 
 _COUNTRY_CLEAN_CTE = f"""kept AS (
@@ -173,14 +174,16 @@ SELECT * FROM p WHERE department_name IN
   (SELECT department_name FROM p GROUP BY department_name HAVING count(*) >= 2)"""
 
 
-def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    country, wide = _feeds(spark, data_dir)
-    return clean.combine_feeds(spark, country, wide)
+def _combined(spark: SparkSession, data_dir: str, country: str = clean.TARGET_COUNTRY,
+              year: int = clean.TARGET_YEAR) -> DataFrame:
+    feed, wide = _feeds(spark, data_dir)
+    return clean.combine_feeds(spark, feed, wide, country, year)
 
 
-def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned municipal rows, then national rows, numbered in load order."""
-    return clean.with_load_positions(_combined(spark, data_dir))
+def combine_feeds(spark: SparkSession, data_dir: str, country: str = clean.TARGET_COUNTRY,
+                  year: int = clean.TARGET_YEAR) -> DataFrame:
+    """Cleaned municipal rows, then the country's rows of the year, numbered in load order."""
+    return clean.with_load_positions(_combined(spark, data_dir, country, year))
 
 
 _COMBINED_CTE = f"""{_COUNTRY_CLEAN_CTE},
@@ -253,8 +256,8 @@ DECLARED_TYPES = {
 
 def filter_valid_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """National feed lines whose count cells read as integers and whose date
-    reads as a date, unchanged."""
-    return filter_by_type(source.read_country_feed(spark, data_dir), DECLARED_TYPES)
+    reads as a date, unchanged. Declared columns that the feed lacks are not checked."""
+    return filter_by_type(read_table(spark, data_dir, "country_feed"), DECLARED_TYPES)
 
 
 FILTER_VALID_TYPES_SQL = f"""

@@ -62,8 +62,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tallyspark/{label}-{uuid.uuid4().hex}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's ``spark.sql.shuffle.partitions``."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

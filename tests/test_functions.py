@@ -69,3 +69,10 @@ def test_fits_int32(spark):
 def test_nan_to_null(spark):
     df = spark.createDataFrame([(1.5,), (float("nan"),), (None,)], "v double")
     assert [r[0] for r in df.select(nan_to_null(F.col("v"))).collect()] == [1.5, None, None]
+
+
+def test_digits_past_the_decimal_scale_count(spark):
+    texts = ["3.0000000000000000001", "3.000000000000000000000", "1.5e1", "1.25e1", "30e-1", "1e3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        integer_text(F.col("t")).alias("n")).collect()
+    assert [r["n"] for r in rows] == [None, 3, 15, None, 3, 1000]

@@ -104,3 +104,18 @@ def test_constraint_audit_reads_the_facts_at_most_twice(spark, small_dir):
         if "daily_record.parquet" in detail:
             fact_scans += 1
     assert 1 <= fact_scans <= 2
+
+
+def test_mean_population_keeps_all_digits(spark):
+    from tallyspark.operators.model import merged_measures
+    located = spark.createDataFrame(
+        [("a", 1, 0), ("a", 1, 0), ("a", 1, 1)], "name string, report_date int, population bigint")
+    national = spark.createDataFrame([(1, 0, 0)], "report_date int, deaths bigint, cum_deaths bigint")
+    assert merged_measures(located, national, "name").first()["population"] == 1 / 3
+
+
+def test_small_running_totals_use_buckets(spark):
+    from tallyspark.operators.ordered import with_running_sums
+    rows = spark.range(1000).repartition(7)
+    got = with_running_sums(rows, {"total": "id"}, ["id"], buckets=5).orderBy("id").collect()
+    assert [r["total"] for r in got] == [i * (i + 1) // 2 for i in range(1000)]
