@@ -8,7 +8,10 @@ most one lane of some part (pigeonhole), so every part is indexed once for
 each lane that may be wrong, by the other four. No such pair is missed.
 
 Pairs found this way are confirmed on the full sets. At a similarity of 0.8
-about one pair in a million differs by two lanes in all ten parts.
+about one pair in a million differs by two lanes in all ten parts. Before texts
+are fetched, a small sketch rules most other pairs out: it holds the parity of
+the hashes that fall on each of its bits, so two sketches never differ in more
+bits than their sets in members. No similar pair fails this test.
 
 Documents with equal sets are one node of the graph from the start. Within a
 bucket, all nodes are first compared with its smallest one. Afterwards only
@@ -32,9 +35,7 @@ from tallyspark.sources.tables import read_table
 
 LANES = 50
 PART_LANES = 5
-# Pairs further apart are not worth comparing in full: at a similarity of 0.8
-# this distance is more than five standard deviations away.
-FARTHEST = 25
+SKETCH_NUMBERS = 8
 SIMILAR_PERCENT = 80
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -67,23 +68,35 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return ((least * _MIX) >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of 512 bits, whether an odd number of hashes falls on it."""
+    counts = np.bincount((hashes >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_NUMBERS),
+                         minlength=64 * SKETCH_NUMBERS)
+    return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
+
+
+def _lists(rows: list[np.ndarray], width: int, kind: type) -> pa.ListArray:
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(len(rows) + 1, dtype=np.int32) * width),
+        pa.array(np.concatenate(rows) if rows else np.empty(0, kind)))
+
+
 def shingle_signature(text: Column, size: int) -> Column:
-    """Number of shingles, a digest of their set, and the lanes of its signature."""
+    """Number of shingles, a digest of their set, the lanes of its signature, and its sketch."""
 
-    @F.arrow_udf("n_shingles bigint, digest binary, lanes array<smallint>")
+    @F.arrow_udf("n_shingles bigint, digest binary, lanes array<smallint>, sketch array<bigint>")
     def sign(texts: pa.Array) -> pa.Array:
-        counts, digests, lanes = [], [], []
+        counts, digests, lanes, sketches = [], [], [], []
         for raw in texts.cast(pa.binary()).to_pylist():
             hashes = shingle_hashes(raw or b"", size)
             counts.append(len(hashes))
             digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
             lanes.append(signature(hashes))
+            sketches.append(parity_sketch(hashes))
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-             pa.ListArray.from_arrays(
-                 pa.array(np.arange(len(lanes) + 1, dtype=np.int32) * LANES),
-                 pa.array(np.concatenate(lanes) if lanes else np.empty(0, np.int16)))],
-            names=["n_shingles", "digest", "lanes"])
+             _lists(lanes, LANES, np.int16), _lists(sketches, SKETCH_NUMBERS, np.int64)],
+            names=["n_shingles", "digest", "lanes", "sketch"])
 
     return sign(text)
 
@@ -116,15 +129,20 @@ def _index_keys(lanes: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), key)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
-               percent: int) -> DataFrame:
-    """The pairs of nodes whose signatures are near and whose full sets are similar."""
-    lanes = nodes.select("node", "lanes")
-    apart = F.aggregate(F.zip_with("lanes_a", "lanes_b", lambda x, y: (x != y).cast("int")),
-                        F.lit(0), lambda total, x: total + x)
-    near = (pairs.join(lanes.toDF("a", "lanes_a"), "a").join(lanes.toDF("b", "lanes_b"), "b")
-            .where(apart <= FARTHEST).select("a", "b"))
-    return (near.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sets behind ``about_a`` and ``about_b`` can be similar, by size and sketch."""
+    a, b = F.col("about_a"), F.col("about_b")
+    differing = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i]))
+                     for i in range(SKETCH_NUMBERS)), F.lit(0))
+    sizes = a["n_shingles"] + b["n_shingles"]
+    return ((100 * F.least(a["n_shingles"], b["n_shingles"])
+             >= percent * F.greatest(a["n_shingles"], b["n_shingles"]))
+            & ((100 + percent) * differing <= (100 - percent) * sizes))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of nodes whose full sets are similar."""
+    return (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .where(similar_texts(F.col("text_a"), F.col("text_b"), size, percent))
             .select("a", "b").checkpoint())
 
@@ -146,30 +164,37 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = SIMILAR_PER
     signed = docs.select("doc_id", shingle_signature(F.col("text"), size).alias("s")).select(
         "doc_id", "s.*").checkpoint()
     nodes = (signed.where("n_shingles > 0").groupBy("digest")
-             .agg(F.min("doc_id").alias("node"), F.first("lanes").alias("lanes")).checkpoint())
-    texts = docs.where(F.col("text").isNotNull())
+             .agg(F.min("doc_id").alias("node"), F.first("lanes").alias("lanes"),
+                  F.first(F.struct("n_shingles", "sketch")).alias("about")).checkpoint())
+    texts, about = docs.where(F.col("text").isNotNull()), nodes.select("node", "about")
 
     keys = nodes.select("node", F.explode(_index_keys(F.col("lanes"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
     index = keys.join(shared.where("least < most").select("key", "least"), "key").checkpoint()
     first = index.where("node > least").select(F.col("least").alias("a"), F.col("node").alias("b"))
-    links = _confirmed(first.distinct(), nodes, texts, size, percent)
+    near = (first.distinct().join(about.toDF("a", "about_a"), "a")
+            .join(about.toDF("b", "about_b"), "b").where(_may_be_similar(percent)))
+    links = _confirmed(near.select("a", "b"), texts, size, percent)
     groups = connected_components(links)
 
     # What is left to compare: nodes of a bucket in different components. The
     # component of the smallest node is the large one where there are copies.
     placed = index.join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    main = placed.where("node = least").select("key", F.col("component").alias("main"))
-    open_buckets = placed.join(main, "key").where("component <> main").checkpoint()
-    others = open_buckets.select("key", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    members = placed.join(main, "key").where("node > least").select(
-        "key", "main", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    second = (others.join(members, "key")
-              .where("of_a <> of_b and (of_b = main or a < b)")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _confirmed(second, nodes, texts, size, percent)
-    groups = connected_components(links.union(more))
+    mixed = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max(F.when(F.col("node") == F.col("least"), F.col("component"))).alias("main"))
+    left = (placed.where("node > least").join(mixed.where("low < high").select("key", "main"), "key")
+            .join(about, "node").select("key", "node", "component", "main", "about").checkpoint())
+    others = left.where("component <> main").select(
+        "key", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("about").alias("about_a"))
+    members = left.select("key", "main", F.col("node").alias("b"), F.col("component").alias("of_b"),
+                          F.col("about").alias("about_b"))
+    second = others.join(members, (others["key"] == members["key"]) & (F.col("of_a") != F.col("of_b"))
+                         & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
+                         & _may_be_similar(percent))
+    second = second.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    groups = connected_components(links.union(_confirmed(second, texts, size, percent)))
 
     member = nodes.join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
