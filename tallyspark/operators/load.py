@@ -7,16 +7,16 @@ pass. A batch with any bad row (unknown municipality, a count outside signed
 32 bits, or an injected failure) is set aside whole and retried once;
 batches that fail again go to a rejects table.
 
-Spark's file commit makes each write job all-or-nothing, so a batch is
-never half written. Resuming a stopped load reads which batches the target
-already holds and writes only the others, so reruns never duplicate a fact.
+The fact table holds the declared columns only. Every write to it leaves out
+facts whose id it holds already, so a load that stopped at any point, even
+half-way through a batch, can be run again without losing or doubling a fact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -41,96 +41,108 @@ def assign_batches(facts: DataFrame, batch_size: int = BATCH_SIZE,
     n rows make ``ceil(n / batch_size)`` batches.
     """
     numbered = with_positions(facts, "_pos", list(order_by))
-    return numbered.withColumn(
-        output, (F.floor((F.col("_pos") - 1) / F.lit(batch_size)) + 1).cast("bigint")
-    ).drop("_pos")
+    return numbered.withColumn(output, batch_of("_pos", batch_size)).drop("_pos")
 
 
-def _row_fails(batched: DataFrame, municipality_ids: DataFrame,
-               failing: Iterable[int]) -> DataFrame:
-    """Flag rows that make their batch fail, then spread the flag to the batch."""
+def batch_of(position: str, batch_size: int = BATCH_SIZE) -> Column:
+    """The batch of a 1-based position that has no gaps."""
+    return F.expr(f"({position} - 1) div {int(batch_size)} + 1")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def add_facts(facts: DataFrame, target: str) -> None:
+    """Append the facts whose id the fact table ``target`` does not hold yet."""
+    held = read_if_present(facts.sparkSession, target)
+    if held is not None:
+        facts = facts.join(held.select("id"), "id", "left_anti")
+    facts.select(*FACT_COLUMNS).write.mode("append").parquet(target)
+
+
+def _try_batches(batched: DataFrame, municipality_ids: DataFrame, failing: Iterable[int],
+                 path: str) -> DataFrame:
+    """Judge every batch in one pass over the facts; write and return
+    ``(batch_id, rows, status)``."""
     known = (municipality_ids.select(F.col(municipality_ids.columns[0]).alias("_known_id"))
              .distinct())
-    checked = batched.join(known, F.col("municipality_id") == F.col("_known_id"), "left")
     bad = ((F.col("municipality_id").isNotNull() & F.col("_known_id").isNull())
            | ~F.coalesce(fits_int32(F.col("cases")), F.lit(True))
            | ~F.coalesce(fits_int32(F.col("deaths")), F.lit(True)))
     ids = sorted({int(b) for b in failing})
     if ids:
         bad = bad | F.col("batch_id").isin(ids)
-    # A batch has batch_size rows, so this window never holds a large group.
-    per_batch = Window.partitionBy("batch_id")
-    return checked.select(
-        *[F.col(c) for c in batched.columns],
-        F.max(bad.cast("int")).over(per_batch).alias("_batch_fails"),
-    )
+    (batched.join(known, F.col("municipality_id") == F.col("_known_id"), "left")
+     .groupBy("batch_id")
+     .agg(F.count(F.lit(1)).alias("rows"),
+          F.when(F.bool_or(bad), F.lit("failed")).otherwise(F.lit("loaded")).alias("status"))
+     .write.parquet(path))
+    return batched.sparkSession.read.parquet(path)
 
 
-def _status(attempt: DataFrame, label: str) -> DataFrame:
-    return attempt.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.when(F.max("_batch_fails") == 1, F.lit("failed")).otherwise(F.lit("loaded")).alias(label),
-    )
+def _load_attempt(batched: DataFrame, status: DataFrame, target: str, failed_rows: str) -> None:
+    """Add the facts of passing batches to ``target``; write those of failed ones apart."""
+    failed = status.where("status = 'failed'").select("batch_id")
+    if failed.isEmpty():
+        add_facts(batched, target)
+        batched = batched.limit(0)
+    else:
+        add_facts(batched.join(failed, "batch_id", "left_anti"), target)
+        batched = batched.join(failed, "batch_id", "left_semi")
+    batched.write.parquet(failed_rows)
 
 
 def first_pass(batched: DataFrame, municipality_ids: DataFrame, target: str, aside: str,
                fail: Iterable[int] = ()) -> DataFrame:
     """Write every passing batch to ``target`` and set failing batches aside.
 
-    Returns ``(batch_id, rows, status)`` per batch, read back from the status
-    table written under ``aside``.
+    ``aside`` is a new folder for the failed ``rows`` and the ``status`` table.
+    Returns that table: ``(batch_id, rows, status)``.
     """
-    attempt = _row_fails(batched, municipality_ids, fail).checkpoint(eager=True)
-    cols = batched.columns
-    attempt.where(F.col("_batch_fails") == 0).select(*cols).write.mode("append").parquet(target)
-    attempt.where(F.col("_batch_fails") == 1).select(*cols).write.mode("overwrite").parquet(
-        f"{aside}/rows")
-    _status(attempt, "status").write.mode("overwrite").parquet(f"{aside}/status")
-    spark = batched.sparkSession
-    return spark.read.parquet(f"{aside}/status")
+    status = _try_batches(batched, municipality_ids, fail, f"{aside}/status")
+    _load_attempt(batched, status, target, f"{aside}/rows")
+    return status
 
 
 def retry_pass(spark: SparkSession, municipality_ids: DataFrame, target: str, aside: str,
                rejects: str, fail: Iterable[int] = ()) -> DataFrame:
-    """Retry the set-aside batches once: passing ones are appended to
-    ``target``, the rest go to ``rejects``. Returns ``(batch_id, rows, status)``."""
+    """Retry the set-aside batches once: passing ones are added to ``target``,
+    the rest go to the new folder ``rejects``. Returns ``(batch_id, rows, status)``."""
     rows = spark.read.parquet(f"{aside}/rows")
-    attempt = _row_fails(rows, municipality_ids, fail).checkpoint(eager=True)
-    cols = rows.columns
-    attempt.where(F.col("_batch_fails") == 0).select(*cols).write.mode("append").parquet(target)
-    attempt.where(F.col("_batch_fails") == 1).select(*cols).write.mode("append").parquet(
-        f"{rejects}/rows")
-    _status(attempt, "status").write.mode("overwrite").parquet(f"{rejects}/retry_status")
-    return spark.read.parquet(f"{rejects}/retry_status")
+    status = _try_batches(rows, municipality_ids, fail, f"{rejects}/status")
+    _load_attempt(rows, status, target, f"{rejects}/rows")
+    return status
 
 
-def load_with_retry(batched: DataFrame, municipality_ids: DataFrame, root: str,
+def load_with_retry(batched: DataFrame, municipality_ids: DataFrame, target: str, work: str,
                     fail_once: Iterable[int] = (), fail_always: Iterable[int] = ()) -> DataFrame:
-    """Batched load with one retry into ``root/daily_record.parquet``.
+    """Batched load with one retry into the fact table ``target``.
 
-    ``fail_once`` batches fail only their first attempt and ``fail_always``
-    batches every attempt (injected faults). Returns one row per batch:
-    ``batch_id, rows, first_status, final_status`` with final status
-    ``loaded``, ``reloaded`` or ``rejected``.
+    ``work`` is a new folder for what this run leaves behind: batches set
+    ``aside``, ``rejects`` and the ``outcome``. ``fail_once`` batches fail only
+    their first attempt and ``fail_always`` batches every attempt (injected
+    faults). Returns one row per batch: ``batch_id, rows, first_status,
+    final_status`` with final status ``loaded``, ``reloaded`` or ``rejected``.
     """
     spark = batched.sparkSession
-    target, aside, rejects = table_path(root, "daily_record"), f"{root}/aside", f"{root}/rejects"
-    first = first_pass(batched, municipality_ids, target, aside,
+    first = first_pass(batched, municipality_ids, target, f"{work}/aside",
                        set(fail_once) | set(fail_always))
-    failed = first.where(F.col("status") == "failed")
-    if failed.isEmpty():
-        outcome = first.select("batch_id", "rows", F.col("status").alias("first_status"),
-                               F.col("status").alias("final_status"))
-    else:
-        second = retry_pass(spark, municipality_ids, target, aside, rejects, fail_always)
-        retried = second.select("batch_id", F.col("status").alias("_second"))
-        outcome = first.join(retried, "batch_id", "left").select(
-            "batch_id", "rows", F.col("status").alias("first_status"),
-            F.when(F.col("status") == "loaded", F.lit("loaded"))
-            .when(F.col("_second") == "loaded", F.lit("reloaded"))
-            .otherwise(F.lit("rejected")).alias("final_status"))
-    outcome.write.mode("overwrite").parquet(f"{root}/batch_outcome")
-    return spark.read.parquet(f"{root}/batch_outcome")
+    second = retry_pass(spark, municipality_ids, target, f"{work}/aside", f"{work}/rejects",
+                        fail_always)
+    retried = second.select("batch_id", F.col("status").alias("_second"))
+    first.join(retried, "batch_id", "left").select(
+        "batch_id", "rows", F.col("status").alias("first_status"),
+        F.when(F.col("status") == "loaded", F.lit("loaded"))
+        .when(F.col("_second") == "loaded", F.lit("reloaded"))
+        .otherwise(F.lit("rejected")).alias("final_status")).write.parquet(f"{work}/outcome")
+    return spark.read.parquet(f"{work}/outcome")
 
 
 def load_report(outcome: DataFrame) -> DataFrame:
@@ -154,36 +166,40 @@ def load_report(outcome: DataFrame) -> DataFrame:
                 "rows_loaded", "rows_rejected")])
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def resume_load(batched: DataFrame, target: str, status: str) -> DataFrame:
-    """Write every batch the target does not hold yet, exactly once.
+def resume_load(batched: DataFrame, target: str, status: str,
+                committed: Iterable[int] = ()) -> DataFrame:
+    """Write every fact the target does not hold yet, exactly once.
 
-    The committed batches are read from the target itself, so a run stopped
-    after its write but before its status rows still counts as committed.
-    A status row per batch (``committed`` now or ``skipped``) is appended to
-    ``status``. Returns the target afterwards.
+    What is missing is read from the target itself, fact by fact, so batches
+    that a stopped run wrote in part are completed. ``committed`` names the
+    batches that run reported as done; one that turns out to lack facts is
+    completed too. The table ``status`` gets one row per batch, however often
+    the load is resumed: ``committed`` (written now), ``skipped`` (complete
+    before) or ``repaired`` (reported as done, but incomplete). Returns the
+    target afterwards, with the batch of each fact.
     """
     spark = batched.sparkSession
-    held = _read_if_present(spark, target)
+    held = read_if_present(spark, target)
     if held is None:
-        remaining, done = batched, None
+        marked = batched.withColumn("_missing", F.lit(True))
     else:
-        done = held.select("batch_id").distinct()
-        remaining = batched.join(done, "batch_id", "left_anti")
-    remaining.write.mode("append").parquet(target)
-    run = remaining.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).select(
-        "batch_id", "rows", F.lit("committed").alias("status"))
-    if done is not None:
-        run = run.unionByName(done.select("batch_id", F.lit(None).cast("bigint").alias("rows"),
-                                          F.lit("skipped").alias("status")))
-    run.write.mode("append").parquet(status)
-    return spark.read.parquet(target)
+        ids = held.select(F.col("id").alias("_held_id")).distinct()
+        marked = (batched.join(ids, F.col("id") == F.col("_held_id"), "left")
+                  .withColumn("_missing", F.col("_held_id").isNull()))
+    marked.where("_missing").select(*FACT_COLUMNS).write.mode("append").parquet(target)
+
+    reported = F.col("batch_id").isin(sorted({int(b) for b in committed}))
+    report = marked.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or("_missing").alias("_missing")).select(
+        "batch_id", "rows",
+        F.when(~F.col("_missing"), F.lit("skipped")).when(reported, F.lit("repaired"))
+        .otherwise(F.lit("committed")).alias("status"))
+    known = read_if_present(spark, status)
+    if known is not None:
+        report = report.join(known.select("batch_id"), "batch_id", "left_anti")
+    report.write.mode("append").parquet(status)
+    return spark.read.parquet(target).select(*FACT_COLUMNS).join(
+        batched.select("id", "batch_id"), "id")
 
 
 def dimension_load(departments: DataFrame, municipalities: DataFrame, root: str) -> DataFrame:
@@ -226,7 +242,7 @@ def create_tables(spark: SparkSession, root: str) -> list[str]:
     created = []
     for name, ddl in STORED_DDL.items():
         path = table_path(root, name)
-        if _read_if_present(spark, path) is None:
+        if read_if_present(spark, path) is None:
             spark.createDataFrame([], ddl).write.parquet(path)
             created.append(name)
     return created
@@ -237,3 +253,22 @@ def clear_tables(spark: SparkSession, root: str) -> None:
     for name in ("daily_record", "municipality", "department"):
         spark.createDataFrame([], STORED_DDL[name]).write.mode("overwrite").parquet(
             table_path(root, name))
+
+
+def publish_edition(spark: SparkSession, root: str, folder: str) -> None:
+    """Make the complete tables in ``folder`` the current edition under ``root``.
+
+    One small append is the switch, so readers see the old tables or the new
+    ones, never a mixture. Older editions stay where they are.
+    """
+    known = read_if_present(spark, f"{root}/editions.parquet")
+    last = 0 if known is None else known.agg(F.max("edition")).first()[0] or 0
+    (spark.createDataFrame([(last + 1, folder)], "edition BIGINT, folder STRING").coalesce(1)
+     .write.mode("append").parquet(f"{root}/editions.parquet"))
+
+
+def current_edition(spark: SparkSession, root: str) -> str | None:
+    """The folder of the tables published last under ``root``, if there are any."""
+    known = read_if_present(spark, f"{root}/editions.parquet")
+    last = None if known is None else known.orderBy(F.desc("edition"), F.desc("folder")).first()
+    return last["folder"] if last else None

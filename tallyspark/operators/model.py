@@ -14,9 +14,10 @@ rankings keep that meaning on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.constraints import NAME_LIMIT
 from tallyspark.operators.ordered import with_running_sums
 
 LOCATED_ORDER = ["report_date", "municipality_id", "id"]
@@ -156,3 +157,42 @@ def municipality_dim(combined: DataFrame) -> DataFrame:
                     F.col("municipality_name").alias("name"),
                     "department_id", "population")
             .distinct())
+
+
+PLACE_COLUMNS = ["department_id", "department_name", "municipality_id", "municipality_name",
+                 "population"]
+
+
+def first_places(facts: DataFrame, position: str) -> DataFrame:
+    """Each distinct description of a place in the facts, with its first ``position``."""
+    return facts.groupBy(*PLACE_COLUMNS).agg(F.min(position).alias("first_seen"))
+
+
+def _first_per_id(places: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
+    return (places.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id"))
+            .agg(F.min_by(F.struct(*columns), "first_seen").alias("row")).select("id", "row.*"))
+
+
+def _usable_name(column: str) -> Column:
+    return (F.col(column) != "0") & (F.char_length(column) <= NAME_LIMIT)
+
+
+def first_valid_departments(places: DataFrame) -> DataFrame:
+    """One ``(id, name)`` per department code: the first usable name.
+
+    The placeholder ``'0'`` and names too long to store are passed over.
+    """
+    named = places.where(_usable_name("department_name"))
+    return _first_per_id(named, "department_id", ["department_name"]).toDF("id", "name")
+
+
+def first_valid_municipalities(places: DataFrame, departments: DataFrame) -> DataFrame:
+    """One ``(id, name, population, department_id)`` per municipality code, from
+    the first description that can be stored: a usable name, a population and a
+    department that is in ``departments``."""
+    valid = (places.where(_usable_name("municipality_name") & F.col("population").isNotNull())
+             .join(departments.select(F.col("id").alias("department_id")), "department_id",
+                   "left_semi"))
+    return _first_per_id(valid, "municipality_id",
+                         ["municipality_name", "population", "department_id"]).toDF(
+        "id", "name", "population", "department_id")

@@ -76,6 +76,11 @@ SELECT {_IDS}, {sql_header('col')} AS date_header, cell
 FROM (FROM municipal_feed UNPIVOT INCLUDE NULLS (cell FOR col IN ({_DATE_COLUMNS})))"""
 
 
+def write_rejects(spark: SparkSession, wide: DataFrame, path: str) -> None:
+    """Write the municipal data that cannot load, with reasons, to a new table."""
+    clean.municipal_rejects(spark, wide).select(*clean.REJECT_COLUMNS).write.parquet(path)
+
+
 def clean_country_feed(spark: SparkSession, data_dir: str, country: str = clean.TARGET_COUNTRY,
                        year: int = clean.TARGET_YEAR) -> DataFrame:
     """Dated daily counts of the target country for one year."""
@@ -97,9 +102,15 @@ national_clean AS (
 CLEAN_COUNTRY_FEED_SQL = f"WITH {_COUNTRY_CLEAN_CTE} SELECT report_date, cases, deaths FROM national_clean"
 
 
-def clean_municipal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long daily municipal case rows with canonical department codes."""
+def clean_municipal_feed(spark: SparkSession, data_dir: str,
+                         rejects: str | None = None) -> DataFrame:
+    """Long daily municipal case rows with canonical department codes.
+
+    Lines without a municipality code and cells under an impossible date are
+    written to the new table ``rejects``, by default in the shared work folder.
+    """
     wide = source.read_municipal_feed(spark, data_dir)
+    write_rejects(spark, wide, rejects or f"{new_work_dir(spark, 'municipal_feed')}/rejects")
     return clean.clean_municipal_feed(spark, wide).select(*clean.COMBINED_COLUMNS)
 
 
@@ -186,7 +197,7 @@ def combine_feeds(spark: SparkSession, data_dir: str, country: str = clean.TARGE
     return clean.with_load_positions(_combined(spark, data_dir, country, year))
 
 
-_COMBINED_CTE = f"""{_COUNTRY_CLEAN_CTE},
+COMBINED_CTE = f"""{_COUNTRY_CLEAN_CTE},
 {_MUNICIPAL_CLEAN_CTE},
 unioned AS (
   SELECT 0 AS feed, pos, line_no, department_name, department_id, municipality_name,
@@ -203,7 +214,7 @@ combined AS (
          CAST(population AS BIGINT) AS population, report_date, cases, deaths
   FROM unioned)"""
 
-COMBINE_FEEDS_SQL = f"WITH {_COMBINED_CTE} SELECT * FROM combined"
+COMBINE_FEEDS_SQL = f"WITH {COMBINED_CTE} SELECT * FROM combined"
 
 
 def repair_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +289,7 @@ def combined_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.col("rows").cast("bigint"))
 
 
-COMBINED_PROFILE_SQL = f"WITH {_COMBINED_CTE}\n" + "\nUNION ALL\n".join(
+COMBINED_PROFILE_SQL = f"WITH {COMBINED_CTE}\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, "
     f"count(*) AS rows FROM combined"
     for c, t in (("department_name", "string"), ("department_id", "bigint"),
@@ -296,7 +307,7 @@ def combined_tail(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return clean.combined_tail(_combined(spark, data_dir), n)
 
 
-COMBINED_TAIL_SQL = f"""WITH {_COMBINED_CTE}
+COMBINED_TAIL_SQL = f"""WITH {COMBINED_CTE}
 SELECT * FROM combined ORDER BY load_pos DESC LIMIT 10"""
 
 
@@ -305,7 +316,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     code and cells under an impossible date header."""
     wide = source.read_municipal_feed(spark, data_dir)
     path = f"{new_work_dir(spark, 'quarantine_rejects')}/rejects"
-    clean.municipal_rejects(spark, wide).select(*clean.REJECT_COLUMNS).write.parquet(path)
+    write_rejects(spark, wide, path)
     return spark.read.parquet(path)
 
 
@@ -327,7 +338,7 @@ def build_department_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.department_dim(_combined(spark, data_dir))
 
 
-BUILD_DEPARTMENT_DIM_SQL = f"""WITH {_COMBINED_CTE}
+BUILD_DEPARTMENT_DIM_SQL = f"""WITH {COMBINED_CTE}
 SELECT DISTINCT department_id AS id, department_name AS name FROM combined
 WHERE department_id IS NOT NULL AND department_name IS DISTINCT FROM '0'"""
 
@@ -337,7 +348,7 @@ def build_municipality_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.municipality_dim(_combined(spark, data_dir))
 
 
-BUILD_MUNICIPALITY_DIM_SQL = f"""WITH {_COMBINED_CTE}
+BUILD_MUNICIPALITY_DIM_SQL = f"""WITH {COMBINED_CTE}
 SELECT DISTINCT municipality_id AS id, municipality_name AS name, department_id, population
 FROM combined
 WHERE municipality_id IS NOT NULL AND municipality_name IS DISTINCT FROM '0'"""
@@ -359,7 +370,7 @@ def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-CHECK_LOAD_CONSTRAINTS_SQL = f"""WITH {_COMBINED_CTE},
+CHECK_LOAD_CONSTRAINTS_SQL = f"""WITH {COMBINED_CTE},
 dept AS (SELECT DISTINCT department_id AS id, department_name AS name FROM combined
          WHERE department_id IS NOT NULL AND department_name IS DISTINCT FROM '0'),
 muni AS (SELECT DISTINCT municipality_id AS id, municipality_name AS name, department_id,
@@ -401,7 +412,7 @@ def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("id", "report_date", "cases", "deaths", "municipality_id")
 
 
-ASSIGN_RECORD_IDS_SQL = f"""WITH {_COMBINED_CTE}
+ASSIGN_RECORD_IDS_SQL = f"""WITH {COMBINED_CTE}
 SELECT load_pos AS id, report_date, cases, deaths, municipality_id FROM combined"""
 
 

@@ -7,18 +7,26 @@ Targets are written under a fresh folder in the shared checkpoint location
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import constraints, load, model
+from tallyspark.functions.numbers import fits_int32
+from tallyspark.operators import load, model
 from tallyspark.operators import feeds as clean
+from tallyspark.plans.feeds import COMBINED_CTE, write_rejects
 from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
 from tallyspark.sources.tables import read_stored_tables, table_path
 
 
+def new_run_dir(root: str) -> str:
+    """A folder under ``root`` for what one run sets aside, rejects and reports."""
+    return f"{root}/run-{uuid.uuid4().hex}"
+
+
 def _batched(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_stored_tables(spark, data_dir)
     return load.assign_batches(t.daily_record.select(*load.FACT_COLUMNS))
@@ -31,7 +39,7 @@ def batched_fact_load(spark: SparkSession, data_dir: str, fail: Iterable[int] =
     t = read_stored_tables(spark, data_dir)
     root = root or new_work_dir(spark, "batched_fact_load")
     status = load.first_pass(_batched(spark, data_dir), t.municipality.select("id"),
-                             table_path(root, "daily_record"), f"{root}/aside", fail)
+                             table_path(root, "daily_record"), f"{new_run_dir(root)}/aside", fail)
     return status.select("batch_id", F.col("rows").cast("bigint"), "status")
 
 
@@ -56,7 +64,8 @@ def retry_failed_batches(spark: SparkSession, data_dir: str, fail_once: Iterable
     final_status)``."""
     t = read_stored_tables(spark, data_dir)
     root = root or new_work_dir(spark, "retry_failed_batches")
-    outcome = load.load_with_retry(_batched(spark, data_dir), t.municipality.select("id"), root,
+    outcome = load.load_with_retry(_batched(spark, data_dir), t.municipality.select("id"),
+                                   table_path(root, "daily_record"), new_run_dir(root),
                                    fail_once, fail_always)
     return outcome.select("batch_id", F.col("rows").cast("bigint"), "first_status",
                           "final_status")
@@ -82,17 +91,18 @@ SELECT count(*) AS batches, count(*) FILTER (WHERE NOT fails) AS loaded_first,
 FROM batches"""
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str,
+def resume_interrupted_load(spark: SparkSession, data_dir: str, committed: Iterable[int] = (),
                             target: str | None = None) -> DataFrame:
-    """Finish a batched fact load into ``target``: batches the target already
-    holds are skipped, every other batch is written once, and a status row
-    per batch is recorded. Returns the target's rows with their batch ids.
+    """Finish a batched fact load into ``target``: facts the target already
+    holds are skipped, every other one is written once, and one status row
+    per batch is recorded. ``committed`` names the batches that the stopped
+    run reported as done. Returns the target's rows with their batch ids.
 
     Without a target a fresh, empty one is used, i.e. a load from scratch.
     """
     root = new_work_dir(spark, "resume_interrupted_load")
     target = target or table_path(root, "daily_record")
-    out = load.resume_load(_batched(spark, data_dir), target, f"{target}_status")
+    out = load.resume_load(_batched(spark, data_dir), target, f"{target}_status", committed)
     return out.select(*load.FACT_COLUMNS, "batch_id")
 
 
@@ -136,50 +146,94 @@ SELECT 'municipality',
 FROM dept_bad, muni_bad"""
 
 
+REFRESH_DDL = ("table_name STRING, id BIGINT, name STRING, population BIGINT, "
+               "department_id BIGINT, report_date DATE, cases BIGINT, deaths BIGINT, "
+               "municipality_id BIGINT")
+
+
+def split_loadable(facts: DataFrame, municipality_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Facts that can be stored, and the others: those of an unknown
+    municipality or with a count outside signed 32 bits."""
+    known = municipality_ids.select(F.col("id").alias("_known_id"))
+    fits = (F.col("municipality_id").isNull() | F.col("_known_id").isNotNull()) & F.coalesce(
+        fits_int32(F.col("cases")) & fits_int32(F.col("deaths")), F.lit(False))
+    marked = facts.join(known, F.col("municipality_id") == F.col("_known_id"), "left")
+    return marked.where(fits).select(facts.columns), marked.where(~fits).select(facts.columns)
+
+
 def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
-                     fail_once: Iterable[int] = (), fail_always: Iterable[int] = ()
+                     fail_once: Iterable[int] = (), fail_always: Iterable[int] = (),
+                     country: str = clean.TARGET_COUNTRY, year: int = clean.TARGET_YEAR
                      ) -> DataFrame:
     """Raw feeds to validated department, municipality and fact tables, as a
     full refresh.
 
-    Steps: clean and combine both feeds; number facts in load order; build
-    the dimensions; check every constraint before touching a target; create
-    the tables if absent; then, only if the dimensions pass, empty the
-    tables, write departments and municipalities and load the facts in
-    batches of 50 with one retry. When the dimensions break a rule nothing is
-    written and the previous tables stay as they were.
+    Both feeds are cleaned, combined and numbered in load order. Each
+    department and municipality takes the values of its first fact that can be
+    stored. Facts that break a rule are rejected one by one; the others load in
+    batches of 50 load positions, with one retry per failed batch.
 
-    Returns one row per target: ``table_name, rows, status, violations``.
+    The tables go to a new folder under ``root``, with what was rejected from
+    the facts (``rejected``) and from the municipal feed (``feed_rejects``).
+    Only when all are complete do they become the current edition
+    (``operators.load.current_edition``), so a refresh that fails changes
+    nothing. Returns every row of the three tables and every rejected fact.
     """
     root = root or new_work_dir(spark, "etl_full_refresh")
-    country = source.read_country_feed(spark, data_dir)
+    edition = new_run_dir(root)
     wide = source.read_municipal_feed(spark, data_dir)
-    combined = clean.combine_feeds(spark, country, wide)
+    write_rejects(spark, wide, table_path(edition, "feed_rejects"))
+    combined = clean.combine_feeds(spark, source.read_country_feed(spark, data_dir), wide,
+                                   country, year)
     facts = clean.with_load_positions(combined, "id")
-    departments = model.department_dim(facts)
-    municipalities = model.municipality_dim(facts)
-    dim_bad = constraints.union_all([
-        constraints.department_violations(departments),
-        constraints.municipality_violations(municipalities, departments.select("id")),
-    ]).groupBy("table_name").agg(F.sum("rows").alias("violations"))
-    bad = {r["table_name"]: r["violations"] for r in dim_bad.collect()}  # at most two rows
-    load.create_tables(spark, root)
-    if bad:
-        rows = [(t, 0, "rejected" if t in bad else "skipped", int(bad.get(t, 0)))
-                for t in ("department", "municipality", "daily_record")]
-        return spark.createDataFrame(rows, "table_name STRING, rows BIGINT, status STRING, "
-                                           "violations BIGINT")
-    load.clear_tables(spark, root)
-    dims = load.dimension_load(departments, municipalities, root)
-    # Appends to the emptied fact table root/daily_record.parquet.
-    outcome = load.load_with_retry(
-        load.assign_batches(facts.select(*load.FACT_COLUMNS)),
-        spark.read.parquet(table_path(root, "municipality")).select("id"), root,
-        fail_once, fail_always)
-    report = load.load_report(outcome).first()
-    fact_row = spark.createDataFrame(
-        [("daily_record", report["rows_loaded"],
-          "written" if report["rejected"] == 0 else "partial", report["rows_rejected"])],
-        "table_name STRING, rows BIGINT, status STRING, violations BIGINT")
-    return dims.select("table_name", "rows", "status",
-                       F.lit(0).cast("bigint").alias("violations")).unionByName(fact_row)
+
+    places = model.first_places(facts, "id").checkpoint()
+    model.first_valid_departments(places).write.parquet(table_path(edition, "department"))
+    department = spark.read.parquet(table_path(edition, "department"))
+    model.first_valid_municipalities(places, department).write.parquet(
+        table_path(edition, "municipality"))
+    municipality = spark.read.parquet(table_path(edition, "municipality"))
+
+    loadable, rejected = split_loadable(facts.select(*load.FACT_COLUMNS), municipality)
+    rejected.write.parquet(table_path(edition, "rejected"))
+    load.load_with_retry(loadable.withColumn("batch_id", load.batch_of("id")),
+                         municipality.select("id"), table_path(edition, "daily_record"),
+                         f"{edition}/load", fail_once, fail_always)
+    load.add_facts(spark.read.parquet(f"{edition}/load/rejects/rows"),
+                   table_path(edition, "rejected"))
+    load.publish_edition(spark, root, edition)
+
+    rows = spark.createDataFrame([], REFRESH_DDL)
+    for name in ("department", "municipality", "daily_record", "rejected"):
+        table = spark.read.parquet(table_path(edition, name))
+        rows = rows.unionByName(table.withColumn("table_name", F.lit(name)),
+                                allowMissingColumns=True)
+    return rows
+
+
+ETL_FULL_REFRESH_SQL = f"""WITH {COMBINED_CTE},
+dept AS (
+  SELECT department_id AS id, arg_min(department_name, load_pos) AS name FROM combined
+  WHERE department_id IS NOT NULL AND department_name <> '0' AND length(department_name) <= 255
+  GROUP BY department_id),
+muni AS (
+  SELECT municipality_id AS id, arg_min(municipality_name, load_pos) AS name,
+         arg_min(population, load_pos) AS population,
+         arg_min(department_id, load_pos) AS department_id
+  FROM combined
+  WHERE municipality_id IS NOT NULL AND municipality_name <> '0'
+    AND length(municipality_name) <= 255 AND population IS NOT NULL
+    AND department_id IN (SELECT id FROM dept)
+  GROUP BY municipality_id),
+fact AS (
+  SELECT *, cases BETWEEN -2147483648 AND 2147483647
+        AND deaths BETWEEN -2147483648 AND 2147483647
+        AND (municipality_id IS NULL OR municipality_id IN (SELECT id FROM muni)) AS fits
+  FROM combined)
+SELECT 'department' AS table_name, id, name, NULL AS population, NULL AS department_id,
+       NULL AS report_date, NULL AS cases, NULL AS deaths, NULL AS municipality_id FROM dept
+UNION ALL
+SELECT 'municipality', id, name, population, department_id, NULL, NULL, NULL, NULL FROM muni
+UNION ALL
+SELECT CASE WHEN fits THEN 'daily_record' ELSE 'rejected' END, load_pos, NULL, NULL, NULL,
+       report_date, cases, deaths, municipality_id FROM fact"""

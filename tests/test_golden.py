@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import stats
+from tallyspark.operators.load import current_edition
 from tallyspark.plans import feeds, loading, rankings, statistics, warehouse
 from tallyspark.sources.feeds import MUNICIPAL_ID_COLUMNS, read_csv_feed
 
@@ -48,8 +49,9 @@ def golden(spark, tmp_path_factory):
                               wide_id_columns=MUNICIPAL_ID_COLUMNS)
     municipal.drop("_corrupt_record").write.parquet(str(feeds_dir / "municipal_feed.parquet"))
     out = base / "warehouse"
-    status = loading.etl_full_refresh(spark, str(feeds_dir), root=str(out))
-    return str(feeds_dir), str(out), {r["table_name"]: r for r in status.collect()}
+    rows = loading.etl_full_refresh(spark, str(feeds_dir), root=str(out))
+    counts = {r["table_name"]: r["count"] for r in rows.groupBy("table_name").count().collect()}
+    return str(feeds_dir), current_edition(spark, str(out)), counts
 
 
 def test_csv_feed_keeps_file_order_and_text(spark, golden):
@@ -63,11 +65,8 @@ def test_csv_feed_keeps_file_order_and_text(spark, golden):
 
 
 def test_refresh_writes_validated_tables(golden):
-    _, _, status = golden
-    assert status["department"]["status"] == "written"
-    assert status["department"]["rows"] == 2
-    assert status["municipality"]["rows"] == 3
-    assert status["daily_record"]["rows"] == 12
+    _, _, counts = golden
+    assert counts == {"department": 2, "municipality": 3, "daily_record": 12}
 
 
 def test_dimensions_first_code_wins(spark, golden):

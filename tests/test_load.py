@@ -8,8 +8,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import duck_rows, same_rows, spark_rows
 from tallyspark.operators import load
-from tallyspark.plans import loading
+from tallyspark.plans import feeds, loading
 
 FACT_DDL = "id BIGINT, report_date DATE, cases BIGINT, deaths BIGINT, municipality_id BIGINT"
 
@@ -34,7 +35,8 @@ def test_batch_count(spark, n, batches):
 
 def test_batch_failing_once_is_reloaded(spark, tmp_path):
     outcome = load.load_with_retry(load.assign_batches(_facts(spark, 120)), _munis(spark),
-                                   str(tmp_path), fail_once=[2])
+                                   f"{tmp_path}/daily_record.parquet", f"{tmp_path}/run",
+                                   fail_once=[2])
     report = load.load_report(outcome).first().asDict()
     assert report == {"batches": 3, "loaded_first": 2, "failed_first": 1, "reloaded": 1,
                       "rejected": 0, "rows_loaded": 120, "rows_rejected": 0}
@@ -44,10 +46,11 @@ def test_batch_failing_once_is_reloaded(spark, tmp_path):
 
 def test_unknown_municipality_rejects_its_batch(spark, tmp_path):
     outcome = load.load_with_retry(load.assign_batches(_facts(spark, 120, unknown_at=60)),
-                                   _munis(spark), str(tmp_path))
+                                   _munis(spark), f"{tmp_path}/daily_record.parquet",
+                                   f"{tmp_path}/run")
     report = load.load_report(outcome).first()
     assert (report["rows_loaded"], report["rows_rejected"], report["rejected"]) == (70, 50, 1)
-    rejected = spark.read.parquet(f"{tmp_path}/rejects/rows")
+    rejected = spark.read.parquet(f"{tmp_path}/run/rejects/rows")
     assert rejected.count() == 50
     assert spark.read.parquet(f"{tmp_path}/daily_record.parquet").count() == 70
 
@@ -60,17 +63,37 @@ def test_out_of_range_counts_fail(spark, tmp_path):
     assert status == {1: "failed", 2: "loaded"}
 
 
-def test_resume_writes_each_batch_once(spark, tmp_path):
+def test_resume_completes_a_half_written_batch(spark, tmp_path):
     batched = load.assign_batches(_facts(spark, 120))
     target = f"{tmp_path}/target"
-    batched.where("batch_id = 2").write.parquet(target)  # a run that stopped after batch 2
-    out = load.resume_load(batched, target, f"{tmp_path}/status")
-    assert out.count() == 120 and out.select("id").distinct().count() == 120
-    again = load.resume_load(batched, target, f"{tmp_path}/status")
-    assert again.count() == 120
-    status = spark.read.parquet(f"{tmp_path}/status")
-    committed = status.where("status = 'committed'").select("batch_id").distinct().collect()
-    assert sorted(r[0] for r in committed) == [1, 3]
+    # A run that wrote batch 1, reported it, and stopped half-way through batch 2.
+    batched.where("id <= 70").select(*load.FACT_COLUMNS).write.parquet(target)
+    for _ in range(2):
+        out = load.resume_load(batched, target, f"{tmp_path}/status", committed=[1])
+        assert sorted(map(tuple, out.select("id", "batch_id").collect())) == [
+            (i, (i - 1) // 50 + 1) for i in range(1, 121)]
+    status = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/status").collect()))
+    assert status == [(1, 50, "skipped"), (2, 50, "committed"), (3, 20, "committed")]
+
+
+def test_resume_repairs_a_batch_wrongly_reported_as_done(spark, tmp_path):
+    batched = load.assign_batches(_facts(spark, 60))
+    out = load.resume_load(batched, f"{tmp_path}/target", f"{tmp_path}/status", committed=[2])
+    assert out.count() == 60
+    status = {r["batch_id"]: r["status"] for r in spark.read.parquet(f"{tmp_path}/status").collect()}
+    assert status == {1: "committed", 2: "repaired"}
+
+
+def test_second_load_into_a_created_table_adds_nothing(spark, tmp_path):
+    load.create_tables(spark, str(tmp_path))
+    target = f"{tmp_path}/daily_record.parquet"
+    for run in ("first", "second"):
+        load.load_with_retry(load.assign_batches(_facts(spark, 120)), _munis(spark), target,
+                             f"{tmp_path}/{run}", fail_once=[1])
+        loaded = spark.read.parquet(target)
+        assert loaded.count() == 120 and loaded.columns == load.FACT_COLUMNS
+    assert load.resume_load(load.assign_batches(_facts(spark, 130)), target,
+                            f"{tmp_path}/status").count() == 130
 
 
 def test_dimension_conflict_keeps_old_tables(spark, tmp_path):
@@ -97,20 +120,41 @@ def test_department_conflict_writes_nothing(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
-def test_refresh_with_invalid_dimensions_touches_nothing(spark, small_dir, tmp_path):
-    # The small feed holds a municipality without population and a name over
-    # 255 characters, so the refresh must stop before writing anything.
+def test_refresh_loads_or_rejects_every_fact(spark, small_dir, tmp_path):
     root = str(tmp_path)
-    load.create_tables(spark, root)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in tmp_path.iterdir()}
-    status = {r["table_name"]: r
-              for r in loading.etl_full_refresh(spark, small_dir, root=root).collect()}
-    assert status["municipality"]["status"] == "rejected"
-    assert status["municipality"]["violations"] == 2
-    assert status["department"]["status"] == "skipped"
-    assert status["daily_record"]["status"] == "skipped"
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in tmp_path.iterdir()}
-    assert after == before
+    out = loading.etl_full_refresh(spark, small_dir, root=root, fail_once=[1], fail_always=[3])
+    edition = load.current_edition(spark, root)
+    tables = {n: spark.read.parquet(f"{edition}/{n}.parquet")
+              for n in ("department", "municipality", "daily_record", "rejected", "feed_rejects")}
+    facts = feeds.assign_record_ids(spark, small_dir)
+    placed = tables["daily_record"].union(tables["rejected"].select(*load.FACT_COLUMNS))
+    assert placed.exceptAll(facts).isEmpty() and facts.exceptAll(placed).isEmpty()
+    assert tables["rejected"].where("id BETWEEN 101 AND 150").count() == 50
+    assert tables["daily_record"].where("id <= 50").count() > 0
+    assert same_rows(spark_rows(tables["feed_rejects"]),
+                     duck_rows(small_dir, feeds.QUARANTINE_REJECTS_SQL))
+    assert out.count() == sum(tables[n].count() for n in tables if n != "feed_rejects")
+
+
+def test_failed_refresh_keeps_the_current_tables(spark, small_dir, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    loading.etl_full_refresh(spark, small_dir, root=root)
+    before = load.current_edition(spark, root)
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped while loading")
+
+    monkeypatch.setattr(load, "load_with_retry", stop)
+    with pytest.raises(RuntimeError):
+        loading.etl_full_refresh(spark, small_dir, root=root)
+    assert load.current_edition(spark, root) == before
+
+
+def test_cleaning_writes_both_kinds_of_reject(spark, small_dir, tmp_path):
+    path = f"{tmp_path}/rejects"
+    feeds.clean_municipal_feed(spark, small_dir, rejects=path)
+    assert same_rows(spark_rows(spark.read.parquet(path)),
+                     duck_rows(small_dir, feeds.QUARANTINE_REJECTS_SQL))
 
 
 def test_create_tables_is_idempotent(spark, tmp_path):
