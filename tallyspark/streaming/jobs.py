@@ -1,22 +1,23 @@
 """Structured Streaming jobs over arriving feed lines and stored facts.
 
-Each job reads a table's files as a stream (new files are new arrivals),
-keeps its progress in a checkpoint folder, and writes its result through a
-sink that is safe to replay:
-
-* aggregations run in ``complete`` mode and overwrite their result table on
-  every micro-batch, so a replayed batch rewrites the same rows;
-* arriving facts go to the file sink, whose commit log admits each batch
-  exactly once.
-
-A restart with the same checkpoint therefore neither loses nor double-counts
-a line. Lateness never drops data: there is no watermark, and the state is
-one row per group key, which is bounded by departments x dates or by
-country codes.
+Each job reads a table's files as a stream (new files are new arrivals) and
+keeps its progress and results in one folder. Called again with that folder,
+it goes on where it stopped, and no line is lost or counted twice:
+
+* counts and sums are added up per micro-batch and appended with the number of
+  the micro-batch and of the attempt. A micro-batch that a crash made Spark
+  repeat has two attempts, and only the last one counts;
+* country-level facts go to the file sink, whose commit log admits each
+  micro-batch once.
+
+Late rows count like any others, and no state is kept between micro-batches.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,57 +33,66 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` arriving in ``data_dir``.
 
-    Files named ``<name>*.parquet`` (``daily_record.parquet``,
-    ``daily_record-7.parquet``, ...) are the table's arrivals; the schema is
-    taken from the files present when the stream starts.
+    ``<name>*.parquet`` (``daily_record.parquet``, ``daily_record-7.parquet``,
+    ...) are the table's arrivals, each a file or a folder of files; the schema
+    is taken from what is present when the stream starts.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
-def _overwrite_into(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _run(query_writer, progress: str) -> None:
+    query = (query_writer.option("checkpointLocation", f"{progress}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _batch_sums(arrivals: DataFrame, summarise: Callable[[DataFrame], DataFrame],
+                progress: str) -> DataFrame:
+    """Summarise every micro-batch that has arrived since the last call, and
+    return the summaries of all of them, each once."""
+    path = f"{progress}/sums"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (summarise(batch).select("*", F.lit(batch_id).cast("bigint").alias("_batch"),
+                                 F.lit(time.time_ns()).alias("_attempt"))
+         .write.mode("append").parquet(path))
 
+    _run(arrivals.writeStream.foreachBatch(write), progress)
+    sums = arrivals.sparkSession.read.parquet(path)
+    last = sums.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
+    return sums.join(last, ["_batch", "_attempt"], "left_semi").drop("_batch", "_attempt")
 
-def run_department_daily_cases(spark: SparkSession, data_dir: str, checkpoint: str,
-                               output: str) -> DataFrame:
-    """Process every arrived fact file: records and cases per department name
-    and report date, joining streamed facts to the static dimensions.
+
+def stream_department_daily_cases(spark: SparkSession, data_dir: str,
+                                  progress: str | None = None) -> DataFrame:
+    """Records and cases per department name and report date, maintained from
+    streamed facts joined to the static dimensions.
 
     Facts without a municipality are ignored. Late rows count in their own
-    date. Returns the current result table.
+    date. Each micro-batch is summed per municipality and date before names
+    are joined, so a municipality with most of the facts is a few rows there.
     """
-    facts = table_stream(spark, data_dir, "daily_record")
-    # Streaming plans run without adaptive execution, so a shuffle join could
-    # not split the hot capital key; the dimensions are broadcast once their
-    # size is checked.
-    located = model.located_records(
-        facts, model.bounded_broadcast(read_table(spark, data_dir, "municipality")),
-        model.bounded_broadcast(read_table(spark, data_dir, "department")))
-    totals = located.groupBy("department_name", "report_date").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"))
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite_into(output)),
-         checkpoint)
-    return spark.read.parquet(output).select(
-        "department_name", "report_date", F.col("records").cast("bigint"),
-        F.col("cases").cast("bigint"))
-
-
-def stream_department_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and cases per department and date, maintained from streamed facts."""
-    root = new_work_dir(spark, "stream_department_daily_cases")
-    return run_department_daily_cases(spark, data_dir, f"{root}/checkpoint", f"{root}/result")
+    municipality = read_table(spark, data_dir, "municipality").select(
+        F.col("id").alias("municipality_id"), "department_id")
+    department = read_table(spark, data_dir, "department").select(
+        F.col("id").alias("department_id"), F.col("name").alias("department_name"))
+
+    def per_department(facts: DataFrame) -> DataFrame:
+        places = (facts.where(F.col("municipality_id").isNotNull())
+                  .groupBy("municipality_id", "report_date")
+                  .agg(F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases")))
+        return (places.join(municipality, "municipality_id").join(department, "department_id")
+                .groupBy("department_name", "report_date")
+                .agg(F.sum("records").alias("records"), F.sum("cases").alias("cases")))
+
+    progress = progress or new_work_dir(spark, "stream_department_daily_cases")
+    sums = _batch_sums(table_stream(spark, data_dir, "daily_record"), per_department, progress)
+    return sums.groupBy("department_name", "report_date").agg(
+        F.sum("records").alias("records"), F.sum("cases").alias("cases"))
 
 
 STREAM_DEPARTMENT_DAILY_CASES_SQL = """
@@ -93,30 +103,22 @@ JOIN department d ON m.department_id = d.id
 GROUP BY d.name, r.report_date"""
 
 
-def run_national_running_total(spark: SparkSession, data_dir: str, checkpoint: str,
-                               facts_path: str) -> DataFrame:
-    """Append every arrived country-level fact to ``facts_path`` exactly once,
-    then return the running death totals over all facts received so far.
+def stream_national_running_total(spark: SparkSession, data_dir: str,
+                                  progress: str | None = None) -> DataFrame:
+    """National running death total, kept current as country-level facts arrive.
 
     A late fact (earlier date) changes the total of every later-dated fact,
-    so totals are derived from the received facts, ordered by report_date
+    so totals are derived from all received facts, ordered by report_date
     then id, rather than emitted once per arrival.
     """
-    facts = table_stream(spark, data_dir, "daily_record")
-    national = (facts.where(F.col("municipality_id").isNull())
-                .select("id", "report_date", "deaths"))
-    _run(national.writeStream.format("parquet").option("path", facts_path), checkpoint)
-    received = spark.read.parquet(facts_path)
-    return model.with_national_cum_deaths(received).select(
+    progress = progress or new_work_dir(spark, "stream_national_running_total")
+    national = (table_stream(spark, data_dir, "daily_record")
+                .where(F.col("municipality_id").isNull()).select("id", "report_date", "deaths"))
+    _run(national.writeStream.format("parquet").option("path", f"{progress}/facts"), progress)
+    return model.with_national_cum_deaths(spark.read.parquet(f"{progress}/facts")).select(
         "id", "report_date", "deaths", "cum_deaths")
 
 
-def stream_national_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National running death total, kept current as country-level facts arrive."""
-    root = new_work_dir(spark, "stream_national_running_total")
-    return run_national_running_total(spark, data_dir, f"{root}/checkpoint", f"{root}/facts")
-
-
 STREAM_NATIONAL_RUNNING_TOTAL_SQL = """
 SELECT id, report_date, deaths,
        CAST(sum(deaths) OVER (ORDER BY report_date, id
@@ -124,29 +126,26 @@ SELECT id, report_date, deaths,
 FROM daily_record WHERE municipality_id IS NULL"""
 
 
-def run_country_feed_quality(spark: SparkSession, data_dir: str, checkpoint: str,
-                             output: str) -> DataFrame:
-    """Per country code of the arrived national-feed lines: line count,
-    unreadable dates, blank or junk counts and the last line number."""
-    lines = table_stream(spark, data_dir, "country_feed")
+def stream_country_feed_quality(spark: SparkSession, data_dir: str,
+                                progress: str | None = None) -> DataFrame:
+    """Data-quality counters of the national feed, maintained as lines arrive:
+    per country code the line count, unreadable dates, blank or junk counts and
+    the last line number."""
     bad_count = (integer_text(F.col("new_cases")).isNull()
                  | integer_text(F.col("new_deaths")).isNull())
-    quality = lines.groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(repair_date(F.col("date_reported")).isNull()).alias("bad_dates"),
-        F.count_if(bad_count).alias("bad_counts"),
-        F.max("line_no").alias("last_line"))
-    _run(quality.writeStream.outputMode("complete").foreachBatch(_overwrite_into(output)),
-         checkpoint)
-    return spark.read.parquet(output).select(
-        "country_code", *[F.col(c).cast("bigint") for c in
-                          ("lines", "bad_dates", "bad_counts", "last_line")])
-
-
-def stream_country_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data-quality counters of the national feed, maintained as lines arrive."""
-    root = new_work_dir(spark, "stream_country_feed_quality")
-    return run_country_feed_quality(spark, data_dir, f"{root}/checkpoint", f"{root}/result")
+
+    def per_country(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("country_code").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(repair_date(F.col("date_reported")).isNull()).alias("bad_dates"),
+            F.count_if(bad_count).alias("bad_counts"),
+            F.max("line_no").alias("last_line"))
+
+    progress = progress or new_work_dir(spark, "stream_country_feed_quality")
+    sums = _batch_sums(table_stream(spark, data_dir, "country_feed"), per_country, progress)
+    return sums.groupBy("country_code").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "bad_dates", "bad_counts")],
+        F.max("last_line").alias("last_line"))
 
 
 STREAM_COUNTRY_FEED_QUALITY_SQL = f"""

@@ -46,31 +46,43 @@ def test_department_cases_survive_restart(spark, small_dir, tmp_path):
     inbox.mkdir()
     _static_tables(small_dir, inbox)
     folders = _split(spark, small_dir, tmp_path / "split", "daily_record", "id", 3)
-    # Facts arrive in reverse id order, so later batches hold earlier dates.
-    _arrive(folders[2], inbox, "daily_record", 0)
-    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
-    first = jobs.run_department_daily_cases(spark, str(inbox), ckpt, out)
+    # Facts arrive in reverse id order, so later batches hold earlier dates. The
+    # first ones come as a folder, as Spark writes tables; the others as files.
+    shutil.copytree(folders[2], inbox / "daily_record.parquet")
+    progress = str(tmp_path / "progress")
+    first = jobs.stream_department_daily_cases(spark, str(inbox), progress)
     assert first.count() > 0
     _arrive(folders[1], inbox, "daily_record", 1)
-    _arrive(folders[0], inbox, "daily_record", 2)
-    jobs.run_department_daily_cases(spark, str(inbox), ckpt, out)
-    final = jobs.run_department_daily_cases(spark, str(inbox), ckpt, out)  # restart, no news
+    shutil.copy(next(folders[0].glob("part-*.parquet")), inbox / "daily_record.parquet")
+    jobs.stream_department_daily_cases(spark, str(inbox), progress)
+    final = jobs.stream_department_daily_cases(spark, str(inbox), progress)  # restart, no news
     want = duck_rows(small_dir, f"""WITH {LOCATED_CTE}
         SELECT department_name, report_date, count(*), CAST(sum(cases) AS BIGINT)
         FROM located GROUP BY ALL""")
     assert same_rows(spark_rows(final), want)
 
 
+def test_repeated_batch_counts_once(spark, small_dir, tmp_path):
+    progress = tmp_path / "progress"
+    want = spark_rows(jobs.stream_country_feed_quality(spark, small_dir, str(progress)))
+    # As after a crash between writing a micro-batch and noting that it is done.
+    for note in (progress / "checkpoint" / "commits").iterdir():
+        note.unlink()
+    again = jobs.stream_country_feed_quality(spark, small_dir, str(progress))
+    assert spark.read.parquet(str(progress / "sums")).select("_attempt").distinct().count() == 2
+    assert same_rows(spark_rows(again), want)
+
+
 def test_national_running_total_reflects_late_facts(spark, small_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     folders = _split(spark, small_dir, tmp_path / "split", "daily_record", "id", 2)
     _arrive(folders[1], inbox, "daily_record", 0)
-    ckpt, facts = str(tmp_path / "ckpt"), str(tmp_path / "facts")
-    jobs.run_national_running_total(spark, str(inbox), ckpt, facts)
+    progress = str(tmp_path / "progress")
+    jobs.stream_national_running_total(spark, str(inbox), progress)
     _arrive(folders[0], inbox, "daily_record", 1)
-    jobs.run_national_running_total(spark, str(inbox), ckpt, facts)
-    final = jobs.run_national_running_total(spark, str(inbox), ckpt, facts)
+    jobs.stream_national_running_total(spark, str(inbox), progress)
+    final = jobs.stream_national_running_total(spark, str(inbox), progress)
     want = duck_rows(small_dir, """SELECT id, report_date, deaths,
         CAST(sum(deaths) OVER (ORDER BY report_date, id) AS BIGINT)
         FROM daily_record WHERE municipality_id IS NULL""")
@@ -81,13 +93,11 @@ def test_country_feed_quality_counts_each_line_once(spark, small_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     folders = _split(spark, small_dir, tmp_path / "split", "country_feed", "line_no", 2)
-    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    progress = str(tmp_path / "progress")
     _arrive(folders[0], inbox, "country_feed", 0)
-    jobs.run_country_feed_quality(spark, str(inbox), ckpt, out)
+    jobs.stream_country_feed_quality(spark, str(inbox), progress)
     _arrive(folders[1], inbox, "country_feed", 1)
-    jobs.run_country_feed_quality(spark, str(inbox), ckpt, out)
-    final = jobs.run_country_feed_quality(spark, str(inbox), ckpt, out)
-    got = {r["country_code"]: r["lines"] for r in final.collect()}
-    want = {r[0]: r[1] for r in duck_rows(
-        small_dir, "SELECT country_code, count(*) FROM country_feed GROUP BY 1")}
-    assert got == want
+    jobs.stream_country_feed_quality(spark, str(inbox), progress)
+    final = jobs.stream_country_feed_quality(spark, str(inbox), progress)
+    assert same_rows(spark_rows(final),
+                     duck_rows(small_dir, jobs.STREAM_COUNTRY_FEED_QUALITY_SQL))
