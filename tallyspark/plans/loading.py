@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.numbers import fits_int32
 from tallyspark.operators import load, model
 from tallyspark.operators import feeds as clean
+from tallyspark.operators.ordered import with_positions
 from tallyspark.plans.feeds import COMBINED_CTE, write_rejects
 from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
@@ -211,7 +212,7 @@ def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None
     return rows
 
 
-ETL_FULL_REFRESH_SQL = f"""WITH {COMBINED_CTE},
+_REFRESH_CTE = f"""{COMBINED_CTE},
 dept AS (
   SELECT department_id AS id, arg_min(department_name, load_pos) AS name FROM combined
   WHERE department_id IS NOT NULL AND department_name <> '0' AND length(department_name) <= 255
@@ -224,7 +225,9 @@ muni AS (
   WHERE municipality_id IS NOT NULL AND municipality_name <> '0'
     AND length(municipality_name) <= 255 AND population IS NOT NULL
     AND department_id IN (SELECT id FROM dept)
-  GROUP BY municipality_id),
+  GROUP BY municipality_id)"""
+
+ETL_FULL_REFRESH_SQL = f"""WITH {_REFRESH_CTE},
 fact AS (
   SELECT *, cases BETWEEN -2147483648 AND 2147483647
         AND deaths BETWEEN -2147483648 AND 2147483647
@@ -237,3 +240,65 @@ SELECT 'municipality', id, name, population, department_id, NULL, NULL, NULL, NU
 UNION ALL
 SELECT CASE WHEN fits THEN 'daily_record' ELSE 'rejected' END, load_pos, NULL, NULL, NULL,
        report_date, cases, deaths, municipality_id FROM fact"""
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the stored tables up to date with a new edition of the feeds.
+
+    A fact of the feeds replaces every stored fact of its date and municipality
+    (or of its date and no municipality); the others stay. Stored departments
+    and municipalities stay as they are, and missing ones are added as a full
+    refresh would build them.
+
+    The updated tables and the ``rejected`` facts go to a new folder under
+    ``root``, which becomes the current edition when it is complete. Returns
+    the facts afterwards with their ``origin``: ``stored``, or ``feed`` for new
+    ones, whose ids follow the largest stored id in load order.
+    """
+    root = root or new_work_dir(spark, "incremental_refresh")
+    edition = new_run_dir(root)
+    stored = read_stored_tables(spark, data_dir)
+    facts = clean.with_load_positions(clean.combine_feeds(
+        spark, source.read_country_feed(spark, data_dir),
+        source.read_municipal_feed(spark, data_dir)), "id")
+
+    places = model.first_places(facts, "id").checkpoint()
+    department = model.first_valid_departments(places)
+    for name, kept, built in (
+            ("department", stored.department, department),
+            ("municipality", stored.municipality,
+             model.first_valid_municipalities(places, department))):
+        kept.unionByName(built.join(kept.select("id"), "id", "left_anti")).write.parquet(
+            table_path(edition, name))
+    municipality = spark.read.parquet(table_path(edition, "municipality"))
+
+    fresh, rejected = split_loadable(facts.select(*load.FACT_COLUMNS), municipality)
+    rejected.write.parquet(table_path(edition, "rejected"))
+    last = stored.daily_record.agg(F.max("id")).first()[0] or 0
+    fresh = (with_positions(fresh, "_pos", ["id"])
+             .withColumn("id", F.col("_pos") + F.lit(last)).drop("_pos"))
+    renewed = fresh.select(F.col("report_date").alias("_date"),
+                           F.col("municipality_id").alias("_place")).distinct()
+    kept = stored.daily_record.select(*load.FACT_COLUMNS).join(
+        renewed, F.col("report_date").eqNullSafe(F.col("_date"))
+        & F.col("municipality_id").eqNullSafe(F.col("_place")), "left_anti")
+    kept.unionByName(fresh).write.parquet(table_path(edition, "daily_record"))
+    load.publish_edition(spark, root, edition)
+    return spark.read.parquet(table_path(edition, "daily_record")).withColumn(
+        "origin", F.when(F.col("id") > last, F.lit("feed")).otherwise(F.lit("stored")))
+
+
+INCREMENTAL_REFRESH_SQL = f"""WITH {_REFRESH_CTE},
+fresh AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM daily_record)
+         + row_number() OVER (ORDER BY load_pos) AS id,
+         report_date, cases, deaths, municipality_id
+  FROM combined
+  WHERE cases BETWEEN -2147483648 AND 2147483647 AND deaths BETWEEN -2147483648 AND 2147483647
+    AND (municipality_id IS NULL OR municipality_id IN (SELECT id FROM muni)
+         OR municipality_id IN (SELECT id FROM municipality)))
+SELECT id, report_date, cases, deaths, municipality_id, 'stored' AS origin FROM daily_record r
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.report_date = r.report_date
+                  AND f.municipality_id IS NOT DISTINCT FROM r.municipality_id)
+UNION ALL
+SELECT id, report_date, cases, deaths, municipality_id, 'feed' FROM fresh"""

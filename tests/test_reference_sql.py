@@ -14,6 +14,7 @@ MODULES = [
     "tallyspark.plans.rankings",
     "tallyspark.plans.statistics",
     "tallyspark.plans.loading",
+    "tallyspark.plans.series",
     "tallyspark.streaming.jobs",
 ]
 
