@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import nan_to_null
 from tallyspark.operators.ordered import with_running_sums
+from tallyspark.session import checkpoint_root
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -47,9 +48,14 @@ def long_values(df: DataFrame, subjects: Mapping[str, str | Column],
 
 
 def value_counts(long: DataFrame) -> DataFrame:
-    """``(subject, value, cnt)`` over non-null values."""
+    """``(subject, value, cnt)`` over non-null values.
+
+    Quantiles, fences and histograms each read the counts several times, so
+    they are checkpointed: the rows themselves are read once.
+    """
+    checkpoint_root(long.sparkSession)
     return (long.where(F.col("value").isNotNull())
-            .groupBy("subject", "value").agg(F.count(F.lit(1)).alias("cnt")))
+            .groupBy("subject", "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint())
 
 
 def exact_quantiles(counts: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:

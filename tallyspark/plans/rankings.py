@@ -196,9 +196,13 @@ def comparison_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panels_from(located: DataFrame, national: DataFrame) -> DataFrame:
-    """The six panels from a located frame and a national frame with ``cum_deaths``."""
+    """The six panels from a located frame and a national frame with ``cum_deaths``.
+
+    The measures of each key column, one row per name, are computed once and
+    kept for the three panels that rank them.
+    """
     measures = {
-        key: model.merged_measures(located, national, key)
+        key: model.merged_measures(located, national, key).checkpoint()
         for key in ("municipality_name", "department_name")
     }
     parts = []

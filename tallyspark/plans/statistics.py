@@ -224,19 +224,21 @@ def scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     national = _national_cum(spark, data_dir)
     located = _located(spark, data_dir)
-    loc_per_date = located.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_loc"))
-    loc_pop = (located.where(F.col("population").isNotNull())
-               .groupBy("report_date", "population").agg(F.count(F.lit(1)).alias("n_loc")))
+    # The facts are read once; every pair starts from these counts.
+    counts = located.groupBy("report_date", "population").agg(
+        F.count(F.lit(1)).alias("n_loc")).checkpoint()
+    loc_per_date = counts.groupBy("report_date").agg(F.sum("n_loc").alias("n_loc"))
+    loc_pop = counts.where(F.col("population").isNotNull())
     nat = national.where(F.col("deaths").isNotNull()).select("report_date", "deaths", "cum_deaths")
     parts = []
-    dc = (nat.join(model.bounded_broadcast(loc_per_date), "report_date")
+    dc = (nat.join(loc_per_date, "report_date")
           .groupBy(F.col("deaths").alias("x"), F.col("cum_deaths").alias("y"))
           .agg(F.sum("n_loc").alias("points")))
     parts.append(dc.select(F.lit("deaths~cum_deaths").alias("pair"), "x", "y", "points"))
     for name, xcol in (("deaths~population", "deaths"), ("cum_deaths~population", "cum_deaths")):
         per = (nat.where(F.col(xcol).isNotNull()).groupBy("report_date", xcol)
                .agg(F.count(F.lit(1)).alias("n_nat")))
-        joined = loc_pop.join(model.bounded_broadcast(per), "report_date")
+        joined = loc_pop.join(per, "report_date")
         pts = (joined.groupBy(F.col(xcol).alias("x"), F.col("population").alias("y"))
                .agg(F.sum(F.col("n_nat") * F.col("n_loc")).alias("points")))
         parts.append(pts.select(F.lit(name).alias("pair"), "x", "y", "points"))

@@ -181,3 +181,19 @@ def test_rejects_and_tail(spark, golden):
                for r in feeds.combined_profile(spark, feeds_dir).collect()}
     assert profile["municipality_id"] == (7, 12)
     assert profile["cases"] == (12, 12)
+
+
+def test_reports(spark, golden):
+    _, out, _ = golden
+    one = {(r["section"], r["subject"], r["item"], r["metric"]): r["value"]
+           for r in statistics.univariate_report(spark, out).collect()}
+    assert one[("describe", "located.cases", None, "mean")] == 8.0
+    assert one[("iqr", "national.cases", None, "upper")] == 45.0
+    assert one[("histogram", "located.cases", "0", "count")] == 4
+    assert one[("frequency", "located.department_name", "NORTE", "records")] == 5
+    many = {(r["section"], r["subject"], r["item"], r["metric"]): r["value"]
+            for r in statistics.multivariate_report(spark, out).collect()}
+    assert many[("panel", "population_by_municipality", "ALFA", "value")] == pytest.approx(
+        10000 / 3, abs=1e-9)
+    assert many[("panel", "cum_deaths_by_department", "NORTE", "value")] == 34
+    assert many[("correlation", "spearman", "deaths~cum_deaths", "r")] == pytest.approx(0.9)
