@@ -5,9 +5,9 @@ national numbers (ddd-dd-dddd), access keys and passwords, and names after a
 form of address. A surrogate follows from a secret key and the value, so a
 value has one surrogate in the whole corpus and references stay intact. It
 keeps the format: digits stay digits, letters keep their case, separators stay
-in place, and so do country codes and the labels of secrets. E-mail addresses move to a reserved domain and IPv4 addresses to a
-reserved range. A name keeps its form of address, gender, script and number of
-words.
+in place, and so do country codes and the labels of secrets. E-mail addresses
+move to a reserved domain and IPv4 addresses to a reserved range. A name
+keeps its form of address, gender, script and number of words.
 
 Two different values never share a surrogate, and none equals a value found in
 the corpus: all surrogates are checked against each other and against the
@@ -48,11 +48,16 @@ SYLLABLES_IN_NAME = 5
 
 _TITLE = f"(?:{'|'.join(MALE + FEMALE)})\\.? "
 _WORD = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-_LABEL = r"(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
-# Kinds of values in order of precedence.
+# A label may end a longer word, as in DB_PASSWORD, and be quoted, as in JSON.
+_LABEL = (r"(?:password|passwd|pwd|secret(?:[_-]?access)?(?:[_-]?key)?|token|api[_-]?key)"
+          r"\\?[\"']?\s*+[=:]{1,2}>?\s*+")
+# A secret ends at its closing quote or, without one, at white space or any quote.
+_SECRET = (r"(?:\"(?=[^\"\n]*[\p{L}\p{N}])(?:[^\"\\\n]|\\.){6,}+(?=\")"
+           r"|'(?=[^'\n]*[\p{L}\p{N}])(?:[^'\\\n]|\\.){6,}+(?=')"
+           r"|\\?[\"']?(?=[^\s\"'\p{L}\p{N}]*+[\p{L}\p{N}])[^\s\"']{6,}+)")
+# Kinds of values besides secrets, in order of precedence.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": rf"(?i:{_LABEL})[^\s\"']{{6,200}}",
     "key": r"AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "national": r"\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -61,8 +66,10 @@ PATTERNS = {
     "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
     "name": rf"{_TITLE}{_WORD}(?: {_WORD})?",
 }
-# A value starts where a word could, which spares most places the closer look.
-ANY_VALUE = rf"(?<![A-Za-z0-9_.%+@-])(?:{'|'.join(PATTERNS.values())})"
+# A value starts where a word could, which spares most places the closer look;
+# only the label of a secret may start inside a word.
+ANY_VALUE = (rf"(?<![A-Za-z0-9_.%+@-])(?:{'|'.join(PATTERNS.values())})"
+             rf"|(?=[PpSsTtAa])(?i:{_LABEL}){_SECRET}")
 
 _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -78,7 +85,7 @@ def entity_kind(value: Column) -> Column:
     kind = F.lit("name")
     for name, pattern in reversed(list(PATTERNS.items())[:-1]):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
-    return kind
+    return F.when(value.rlike(f"^(?i:{_LABEL})"), F.lit("secret")).otherwise(kind)
 
 
 def _pick(options: tuple[str, ...] | str, *seed: Column) -> Column:
@@ -91,16 +98,17 @@ def _pick(options: tuple[str, ...] | str, *seed: Column) -> Column:
 
 def _reshuffled(body: Column, seed: Column) -> Column:
     """Other digits and letters in place of those of a value."""
-    letters = F.when(body.rlike("^[0-9a-f]+$"), F.lit("abcdef")).otherwise(F.lit(_LOWER))
+    def shuffled(letters: Column) -> Column:
+        def other(char: Column, at: Column) -> Column:
+            place = F.pmod(F.xxhash64(seed, at), F.length(letters)).cast("int") + 1
+            letter = F.substring(letters, place, F.lit(1))
+            return (F.when(char.rlike(r"\p{N}"), _pick(_DIGITS, seed, at))
+                    .when(char.rlike(r"\p{Lu}"), F.upper(letter))
+                    .when(char.rlike(r"\p{L}"), letter).otherwise(char))
 
-    def other(char: Column, at: Column) -> Column:
-        place = F.pmod(F.xxhash64(seed, at), F.length(letters)).cast("int") + 1
-        letter = F.substring(letters, place, F.lit(1))
-        return (F.when(char.rlike("[0-9]"), _pick(_DIGITS, seed, at))
-                .when(char.rlike("[a-z]"), letter)
-                .when(char.rlike("[A-Z]"), F.upper(letter)).otherwise(char))
+        return F.array_join(F.transform(F.split(body, ""), other), "")
 
-    return F.array_join(F.transform(F.split(body, ""), other), "")
+    return let(F.when(body.rlike("^[0-9a-f]+$"), F.lit("abcdef")).otherwise(F.lit(_LOWER)), shuffled)
 
 
 def _name(value: Column, seed: Column) -> Column:
@@ -128,12 +136,14 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
             _reshuffled(F.substring_index(value, "@", 1), seed), F.lit("@"),
             _reshuffled(F.regexp_extract(value, "@([^.]+)", 1), F.reverse(seed)),
             F.when(attempt > 0, attempt.cast("string")).otherwise(""), F.lit(".example.org"))
-        label = F.regexp_extract(value, rf"^(?i:{_LABEL})|^AKIA|^\+\d{{1,3}}(?=[ .(-])", 0)
+        label = F.regexp_extract(value, rf"^(?i:{_LABEL})\\?[\"']?|^AKIA|^\+\d{{1,3}}(?=[ .(-])", 0)
         labelled = F.concat(label, _reshuffled(
             F.substring(value, F.length(label) + 1, F.length(value)), seed))
+        # A secret with few letters and digits has few others of its form.
+        secret = F.concat(labelled, F.when(attempt > 0, attempt.cast("string")).otherwise(""))
         return let(entity_kind(value), lambda kind: (
             F.when(kind == "email", mail).when(kind == "ip", ip)
-            .when(kind.isin("secret", "key", "phone"), labelled)
+            .when(kind == "secret", secret).when(kind.isin("key", "phone"), labelled)
             .when(kind == "name", _name(value, seed)).otherwise(_reshuffled(value, seed))))
 
     return let(F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), value), 256), draw)

@@ -192,6 +192,22 @@ def test_surrogates_keep_kind_and_identity(documents):
     assert "ann.lee" not in got[1]["text"] and got[1]["text"].startswith("Mail ")
 
 
+def test_secrets_are_replaced_whole(documents):
+    # All secrets here are made up.
+    secrets = ["eyJ" + "hbGciOi.J9_x" * 400, "pl9kd7vw2q", "hunter2hunter2", "zq81mmx0", 'two words\\"more', "Пароль99"]
+    forms = ["token = \"{}\"", "DB_PASSWORD={} x", '{{"password": "{}", "id": 7}}', "GITHUB_TOKEN={}", 'secret: "{}".',
+             "dbPassword => '{}';"]
+    rows = [(i, f.format(s)) for i, (f, s) in enumerate(zip(forms, secrets))]
+    rows += [(70, "password: ********"), (71, "the secret is out: token by token"), (72, "token=" + "a" * 100_000)]
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(documents(rows), "k").collect()}
+    for i, (form, secret) in enumerate(zip(forms, secrets)):
+        before, after = form.format("\0").split("\0")
+        text = got[i]["text"]
+        assert text.startswith(before) and text.endswith(after) and len(text) == len(rows[i][1])
+        assert not any(part in text for part in (secret[:6], secret[-6:]))
+    assert got[70]["text"] == rows[-3][1] and got[71]["text"] == rows[-2][1] and "aaaaaa" not in got[72]["text"]
+
+
 def test_colliding_surrogates_are_drawn_again(documents):
     rows = [(i, f"{a}@{b}.example x") for i, (a, b) in enumerate((a, b) for a in "abcdefghijklm" for b in "abcdefghijklm")]
     got = surrogates.replace_personal_data(documents(rows), "k").select("surrogates").collect()
