@@ -47,7 +47,10 @@ SYLLABLES = {
 SYLLABLES_IN_NAME = 5
 
 _TITLE = f"(?:{'|'.join(MALE + FEMALE)})\\.? "
-_WORD = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+# A word of a name is taken to its end: McDonald, O'Brien, Jean-Luc, or an initial.
+_WORD = (rf"(?!{_TITLE})\p{{Lu}}(?:\.(?= ?\p{{Lu}})|[\p{{L}}\p{{M}}]*+"
+         r"(?:(?:-|['’](?=\p{L}{2}))[\p{L}\p{M}]++)*+)")
+_PARTICLE = r"(?:von|van|vom|zu|zur|de|der|den|des|del|della|di|da|do|dos|du|la|las|los|le|al|el|bin|ibn|ben|ter|ten)"
 # A label may end a longer word, as in DB_PASSWORD, and be quoted, as in JSON.
 _LABEL = (r"(?:password|passwd|pwd|secret(?:[_-]?access)?(?:[_-]?key)?|token|api[_-]?key)"
           r"\\?[\"']?\s*+[=:]{1,2}>?\s*+")
@@ -64,7 +67,7 @@ PATTERNS = {
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}[.-](?=\d{3}[.-]))"
              r"(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"{_TITLE}{_WORD}(?: {_WORD})?",
+    "name": rf"{_TITLE}(?:{_PARTICLE} )*+{_WORD}(?: (?:{_PARTICLE} )*+{_WORD})*+",
 }
 # A value starts where a word could, which spares most places the closer look;
 # only the label of a secret may start inside a word.
@@ -114,17 +117,21 @@ def _reshuffled(body: Column, seed: Column) -> Column:
 def _name(value: Column, seed: Column) -> Column:
     """Another name after the same form of address."""
     title = F.regexp_extract(value, f"^{_TITLE}", 0)
-    words = F.size(F.split(F.regexp_replace(value, f"^{_TITLE}", ""), " "))
+    words = F.split(F.regexp_replace(value, f"^{_TITLE}", ""), " ")
     male = value.rlike(f"^(?:{'|'.join(MALE)})\\b")
-    built = {}
-    for script, parts in SYLLABLES.items():
-        surname = F.initcap(F.concat(*[
-            _pick(parts, seed, F.lit(i)) for i in range(SYLLABLES_IN_NAME)]))
-        given = F.when(male, _pick(GIVEN["m", script], seed)).otherwise(
-            _pick(GIVEN["f", script], seed))
-        built[script] = F.when(words > 1, F.concat_ws(" ", given, surname)).otherwise(surname)
-    return F.concat(title, F.when(value.rlike(r"\p{IsCyrillic}\S*$"), built["cyrillic"])
-                    .otherwise(built["latin"]))
+
+    def other(word: Column, at: Column) -> Column:
+        built = {}
+        for script, parts in SYLLABLES.items():
+            surname = F.initcap(F.concat(*[
+                _pick(parts, seed, at, F.lit(i)) for i in range(SYLLABLES_IN_NAME)]))
+            given = F.when(male, _pick(GIVEN["m", script], seed)).otherwise(
+                _pick(GIVEN["f", script], seed))
+            built[script] = F.when((at == 0) & (F.size(words) > 1), given).otherwise(surname)
+        return F.when(word.rlike(f"^{_PARTICLE}$"), word).when(
+            word.rlike(r"\p{IsCyrillic}"), built["cyrillic"]).otherwise(built["latin"])
+
+    return F.concat(title, F.array_join(F.transform(words, other), " "))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:

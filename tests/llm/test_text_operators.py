@@ -208,6 +208,20 @@ def test_secrets_are_replaced_whole(documents):
     assert got[70]["text"] == rows[-3][1] and got[71]["text"] == rows[-2][1] and "aaaaaa" not in got[72]["text"]
 
 
+def test_names_are_replaced_whole(documents):
+    # All names here are made up.
+    names = ["Señor Gabriel García Márquez", "Mr McDonald", "Mr O'Brien", "Mrs Ann-Marie D’Arcy", "Herr Otto von Neudorf",
+             "Mr John F. Kenley", "Sir A. B. Colm", "Frau Größe", "Господин Иван Петров"]
+    rows = [(i, f"So {name}'s house. It stood") for i, name in enumerate(names)]
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(documents(rows), "k").collect()}
+    for i, name in enumerate(names):
+        title, *words = name.split()
+        [other] = got[i]["surrogates"]
+        assert got[i]["text"] == f"So {other}'s house. It stood" and other.startswith(f"{title} ")
+        assert len(other.split()) == len(name.split())
+        assert not {w for w in words if w != "von"} & set(other.split())
+
+
 def test_colliding_surrogates_are_drawn_again(documents):
     rows = [(i, f"{a}@{b}.example x") for i, (a, b) in enumerate((a, b) for a in "abcdefghijklm" for b in "abcdefghijklm")]
     got = surrogates.replace_personal_data(documents(rows), "k").select("surrogates").collect()
