@@ -9,6 +9,10 @@ in place, and so do country codes and the labels of secrets. E-mail addresses
 move to a reserved domain and IPv4 addresses to a reserved range. A name
 keeps its form of address, gender, script and number of words.
 
+Surnames and given names have surrogates of their own, whatever the title or
+case they come with, so "Mr John Smith" and "Mr. Smith" stay one family. In a
+text that holds such a name, the surname alone is replaced too.
+
 Two different values never share a surrogate, and none equals a value found in
 the corpus: all surrogates are checked against each other and against the
 values, and the few that collide are drawn again until none does.
@@ -18,6 +22,8 @@ Everything runs as Spark expressions. Null and empty texts stay as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +80,8 @@ PATTERNS = {
 ANY_VALUE = (rf"(?<![A-Za-z0-9_.%+@-])(?:{'|'.join(PATTERNS.values())})"
              rf"|(?=[PpSsTtAa])(?i:{_LABEL}){_SECRET}")
 
+# Attempts for names are kept by surname and by person.
+_SURNAME, _PERSON = "surname ", "person "
 _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -83,6 +91,19 @@ def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0))
 
 
+def with_mentions(text: Column) -> Column:
+    """``ANY_VALUE``, and for a text that holds names also their surnames on their own."""
+    names = F.filter(entities(text), lambda value: value.rlike(f"^{_TITLE}"))
+    surnames = F.filter(F.flatten(F.transform(names, lambda name: let(_name_words(name), _surnames))),
+                        lambda word: F.length(word) > 1)
+    spelt = F.array_distinct(F.flatten(F.transform(surnames, lambda word: F.array(
+        word, F.upper(word), F.when(word == F.upper(word), F.initcap(word)).otherwise(word)))))
+    # In falling order, a longer surname comes before its own beginning.
+    return let(spelt, lambda words: F.when(F.size(words) > 0, F.concat(
+        F.lit(rf"{ANY_VALUE}|(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:"), F.array_join(F.sort_array(words, False), "|"),
+        F.lit(r")(?![\p{L}\p{M}\p{N}_])"))).otherwise(F.lit(ANY_VALUE)))
+
+
 def entity_kind(value: Column) -> Column:
     """The kind of a found value."""
     kind = F.lit("name")
@@ -114,29 +135,101 @@ def _reshuffled(body: Column, seed: Column) -> Column:
     return let(F.when(body.rlike("^[0-9a-f]+$"), F.lit("abcdef")).otherwise(F.lit(_LOWER)), shuffled)
 
 
-def _name(value: Column, seed: Column) -> Column:
-    """Another name after the same form of address."""
-    title = F.regexp_extract(value, f"^{_TITLE}", 0)
-    words = F.split(F.regexp_replace(value, f"^{_TITLE}", ""), " ")
-    male = value.rlike(f"^(?:{'|'.join(MALE)})\\b")
+def _name_words(name: Column) -> Column:
+    """The words of a name after its form of address, if it has one."""
+    return F.split(F.regexp_replace(name, f"^{_TITLE}", ""), " ")
+
+
+def _is_given(word: Column, at: Column, words: Column) -> Column:
+    """Whether a word is an initial or the first of several, but no particle."""
+    return word.rlike(r"^\p{L}\.$") | (
+        (at == 0) & (F.size(words) > 1) & ~word.rlike(f"^{_PARTICLE}$"))
+
+
+def _surnames(words: Column) -> Column:
+    return F.filter(words, lambda word, at: ~_is_given(word, at, words) & ~word.rlike(f"^{_PARTICLE}$"))
+
+
+def _is_male(name: Column) -> Column:
+    return name.rlike(f"^(?:{'|'.join(MALE)})\\b")
+
+
+def _person(name: Column) -> Column:
+    """Gender, given names and surnames of a name, in lower case."""
+    return let(_name_words(name), lambda words: F.concat(
+        F.lit(_PERSON), F.when(_is_male(name), "m|").otherwise("f|"),
+        F.lower(F.array_join(F.filter(words, lambda w, at: _is_given(w, at, words)), " ")), F.lit("|"),
+        F.lower(F.array_join(_surnames(words), " "))))
+
+
+def _seed(key: str, attempt: Column, value: Column) -> Column:
+    return F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), value), 256)
+
+
+def _by_script(word: Column, build: Callable[[str], Column]) -> Column:
+    return F.when(word.rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
+
+
+def _other_surname(word: Column, key: str, attempt: Column) -> Column:
+    """The surname that stands for another one, however that is spelt."""
+    return let(_seed(key, attempt, F.lower(word)), lambda seed: _by_script(word, lambda script: F.initcap(
+        F.concat(*[_pick(SYLLABLES[script], seed, F.lit(i)) for i in range(SYLLABLES_IN_NAME)]))))
+
+
+def _other_given(word: Column, male: Column, key: str, attempt: Column) -> Column:
+    """The given name or initial for another one. Each attempt joins one more to it."""
+    initial = word.rlike(r"^\p{L}\.$")
+
+    def names(script: str) -> Column:
+        m, f = (F.array(*map(F.lit, GIVEN[gender, script])) for gender in "mf")
+        return F.transform(F.when(male, m).otherwise(f), lambda name: F.when(
+            initial, F.concat(F.substring(name, 1, 1), F.lit("."))).otherwise(name))
+
+    def pick(i: Column) -> Column:
+        # No name stands for itself.
+        return let(F.filter(_by_script(word, names), lambda name: F.lower(name) != F.lower(word)), lambda left: F.get(
+            left, F.pmod(F.xxhash64(_seed(key, i, F.lower(word))), F.size(left)).cast("int")))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), attempt), pick), "-")
+
+
+def _name(name: Column, key: str, attempt_of: Callable[[Column], Column]) -> Column:
+    """Another name after the same form of address, word by word."""
+    def replaced(words: Column) -> Column:
+        def other(word: Column, at: Column) -> Column:
+            surname = _other_surname(word, key, attempt_of(F.concat(F.lit(_SURNAME), F.lower(word))))
+            shouted = (F.length(word) > 1) & (word == F.upper(word))
+            return (F.when(_is_given(word, at, words), _other_given(
+                        word, _is_male(name), key, attempt_of(_person(name))))
+                    .when(word.rlike(f"^{_PARTICLE}$"), word)
+                    .when(shouted, F.upper(surname)).otherwise(surname))
+
+        return F.array_join(F.transform(words, other), " ")
+
+    return F.concat(F.regexp_extract(name, f"^{_TITLE}", 0), let(_name_words(name), replaced))
+
+
+def drawn_parts(value: Column) -> Column:
+    """What gets a surrogate of its own: a value or, of a name, the surnames and the person."""
+    surnames = F.transform(let(_name_words(value), _surnames), lambda w: F.concat(F.lit(_SURNAME), F.lower(w)))
+    return F.when(value.rlike(f"^{_TITLE}"), F.concat(surnames, F.array(_person(value)))).otherwise(F.array(value))
 
-    def other(word: Column, at: Column) -> Column:
-        built = {}
-        for script, parts in SYLLABLES.items():
-            surname = F.initcap(F.concat(*[
-                _pick(parts, seed, at, F.lit(i)) for i in range(SYLLABLES_IN_NAME)]))
-            given = F.when(male, _pick(GIVEN["m", script], seed)).otherwise(
-                _pick(GIVEN["f", script], seed))
-            built[script] = F.when((at == 0) & (F.size(words) > 1), given).otherwise(surname)
-        return F.when(word.rlike(f"^{_PARTICLE}$"), word).when(
-            word.rlike(r"\p{IsCyrillic}"), built["cyrillic"]).otherwise(built["latin"])
 
-    return F.concat(title, F.array_join(F.transform(words, other), " "))
+def draw_part(part: Column, key: str, attempt: Column) -> Column:
+    """The surrogate of a part. Those of persons differ if their given names or surnames do."""
+    surname = F.concat(F.lit(_SURNAME), F.lower(_other_surname(
+        F.substring(part, F.lit(len(_SURNAME) + 1), F.length(part)), key, attempt)))
+    given = F.transform(F.split(F.split_part(part, F.lit("|"), F.lit(2)), " "), lambda word: F.when(
+        word == "", word).otherwise(_other_given(word, part.startswith(f"{_PERSON}m"), key, attempt)))
+    person = F.concat_ws("|", F.lit("drawn"), F.split_part(part, F.lit("|"), F.lit(1)),
+                         F.array_join(given, " "), F.split_part(part, F.lit("|"), F.lit(3)))
+    return (F.when(part.startswith(_SURNAME), surname).when(part.startswith(_PERSON), person)
+            .otherwise(surrogate(part, key, lambda _: attempt)))
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of a value. Each attempt gives another one."""
-    def draw(seed: Column) -> Column:
+def surrogate(value: Column, key: str, attempt_of: Callable[[Column], Column]) -> Column:
+    """The surrogate of a value. Each attempt, told by the value or part of a name, gives another one."""
+    def draw(seed: Column, attempt: Column) -> Column:
         ip = F.concat_ws(".", (F.pmod(F.xxhash64(seed), F.lit(16)) + 240).cast("string"), *[
             F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(256)).cast("string") for i in range(3)])
         mail = F.concat(
@@ -151,21 +244,23 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         return let(entity_kind(value), lambda kind: (
             F.when(kind == "email", mail).when(kind == "ip", ip)
             .when(kind == "secret", secret).when(kind.isin("key", "phone"), labelled)
-            .when(kind == "name", _name(value, seed)).otherwise(_reshuffled(value, seed))))
+            .when(kind == "name", _name(value, key, attempt_of)).otherwise(_reshuffled(value, seed))))
 
-    return let(F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), value), 256), draw)
+    return let(attempt_of(value), lambda attempt: let(
+        _seed(key, attempt, value), lambda seed: draw(seed, attempt)))
 
 
 def redrawn_values(docs: DataFrame, key: str) -> DataFrame:
-    """Values whose first surrogate collides, with the attempt that does not.
+    """Values and parts of names whose first surrogate collides, with the attempt that does not.
 
     A surrogate that several values share stays with the smallest of them.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "surrogates")
-    values = docs.select(F.explode(entities(F.col("text"))).alias("value")).distinct()
+    values = docs.select(F.explode(entities(F.col("text"))).alias("found")).distinct().select(
+        F.explode(drawn_parts(F.col("found"))).alias("value")).distinct()
     values.select("value", F.lit(0).alias("attempt"),
-                  surrogate(F.col("value"), key, F.lit(0)).alias("surrogate")
+                  draw_part(F.col("value"), key, F.lit(0)).alias("surrogate")
                   ).write.parquet(f"{path}/0")
     turn = 0
     while True:
@@ -178,7 +273,7 @@ def redrawn_values(docs: DataFrame, key: str) -> DataFrame:
             return drawn.where("attempt > 0").select("value", "attempt")
         attempt = F.col("attempt") + clash.cast("int")
         checked.select("value", attempt.alias("attempt"), F.when(
-            clash, surrogate(F.col("value"), key, attempt)).otherwise(F.col("surrogate"))
+            clash, draw_part(F.col("value"), key, attempt)).otherwise(F.col("surrogate"))
             .alias("surrogate")).write.parquet(f"{path}/{turn + 1}")
         turn += 1
 
@@ -192,20 +287,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text, attempts = F.col("text"), F.lit(None).cast("map<string,int>")
     marked = docs.withColumn("redrawn", attempts)
     if not redrawn.isEmpty():
-        found = docs.select(F.col("doc_id").alias("of"), F.explode(entities(text)).alias("value"))
+        found = docs.select(F.col("doc_id").alias("of"), F.explode(F.flatten(
+            F.transform(entities(text), drawn_parts))).alias("value"))
         attempts = (found.join(redrawn, "value").distinct().groupBy("of").agg(
             F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("redrawn")))
         marked = docs.join(attempts, docs["doc_id"].eqNullSafe(attempts["of"]), "left").drop("of")
 
     def other(value: Column) -> Column:
-        return surrogate(value, key, F.coalesce(F.col("redrawn")[value], F.lit(0)))
+        return surrogate(value, key, lambda part: F.coalesce(F.col("redrawn")[part], F.lit(0)))
 
-    marked = marked.withColumn("surrogates", F.transform(entities(text), other))
-    between = F.split(text, ANY_VALUE, -1)
+    marked = marked.withColumn("pattern", with_mentions(text))
+    marked = marked.withColumn("surrogates", F.transform(
+        F.regexp_extract_all(text, F.col("pattern"), F.lit(0)), other))
+    between = F.split(text, F.col("pattern"), -1)
     filled = F.array_join(F.zip_with(
         between, F.col("surrogates"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return marked.withColumn(
-        "text", F.when(F.size("surrogates") > 0, filled).otherwise(text)).drop("redrawn")
+        "text", F.when(F.size("surrogates") > 0, filled).otherwise(text)).drop("redrawn", "pattern")
 
 
 def surrogate_corpus(spark: SparkSession, data_dir: str, key: str = "replace this key") -> DataFrame:

@@ -222,6 +222,20 @@ def test_names_are_replaced_whole(documents):
         assert not {w for w in words if w != "von"} & set(other.split())
 
 
+def test_mentions_of_a_person_agree(documents):
+    # All names here are made up. More given names than surrogates for them share a surname.
+    given = [f"{a}{b}" for a in ("Jo", "Ka", "Lu", "Mi") for b in ("rin", "sten", "vo", "zel", "min")]
+    rows = [(1, "Mr John Smith met Mr Smith. Mr. SMITH left; Smith stayed, Smithson and smith too."), (2, "Smith alone"),
+            *[(i + 10, f"Mr {name} Smith") for i, name in enumerate(given)]]
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(documents(rows), "k").collect()}
+    full, short, loud, plain = got[1]["surrogates"]
+    assert short == f"Mr {plain}" and full.split()[2] == plain != "Smith" and loud == f"Mr. {plain.upper()}"
+    assert got[1]["text"] == f"{full} met {short}. {loud} left; {plain} stayed, Smithson and smith too."
+    assert got[2]["text"] == "Smith alone"
+    others = {got[i + 10]["text"] for i in range(len(given))} | {full}
+    assert len(others) == len(given) + 1 and {o.split()[2] for o in others} == {plain}
+
+
 def test_colliding_surrogates_are_drawn_again(documents):
     rows = [(i, f"{a}@{b}.example x") for i, (a, b) in enumerate((a, b) for a in "abcdefghijklm" for b in "abcdefghijklm")]
     got = surrogates.replace_personal_data(documents(rows), "k").select("surrogates").collect()
