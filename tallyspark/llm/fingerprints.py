@@ -9,7 +9,9 @@ can be added or taken away without the rest of the text.
 The first four lanes sum 60-bit hashes of the paragraph; they decide equality.
 Further lanes hold one bit from each clause of the paragraph. Their sums differ
 little between documents that share most clauses and independently otherwise,
-which gives an estimate of likeness with an error of about a tenth.
+which gives an estimate of likeness with an error of about a tenth. Clauses end
+at punctuation and after some words or characters, chosen by their hash, so a
+text without punctuation has clauses too and an edit changes only those near it.
 
 Everything runs as Spark expressions. A null text counts as an empty one, which
 has one empty paragraph.
@@ -32,7 +34,12 @@ SEEDS = 2
 _EXACT = 2**EXACT_BITS - 1
 _ONES = sum(1 << STRIDE * i for i in range(PER_NUMBER))
 _COUNTERS = (2**(STRIDE - 1) - 1) * _ONES
-_CLAUSE_ENDS = r"[.,;:!?|\n]+"
+# Punctuation of any script, but no marks that stand inside words.
+_CLAUSE_ENDS = r"[\p{Po}|\n&&[^'’\"#%&*/@\\]]+"
+# One word in so many ends a clause too. Longer words are taken by character.
+WORDS_TO_END = 8
+LONGEST_WORD = 20
+LONGEST_CLAUSE = 64
 
 
 def _sum(values: Column, keep: int) -> Column:
@@ -54,6 +61,21 @@ def _count_bits(hashes: Column) -> Column:
     return F.array(*[_sum(shifted(by), _COUNTERS) for by in range(STRIDE)])
 
 
+def _clauses(text: Column) -> Column:
+    """Short pieces of a text that end where its punctuation or words tell, not at a distance."""
+    def marked(unit: Column, gap: str) -> Column:
+        ends = F.pmod(F.xxhash64(unit), F.lit(WORDS_TO_END)) == 0
+        return F.concat(unit, F.when(ends, F.lit(f"{gap}\n")).otherwise(F.lit(gap)))
+
+    def word(w: Column) -> Column:
+        return F.when(w.isin("", "\n"), w).when(F.length(w) > LONGEST_WORD, F.array_join(
+            F.transform(F.split(w, ""), lambda c: marked(c, "")), "")).otherwise(marked(w, " "))
+
+    words = F.split(F.regexp_replace(text, _CLAUSE_ENDS, " \n "), " ")
+    return F.regexp_extract_all(
+        F.array_join(F.transform(words, word), ""), F.lit(rf"[^\n]{{1,{LONGEST_CLAUSE}}}"), F.lit(0))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of numbers."""
     text = F.coalesce(text, F.lit(""))
@@ -66,8 +88,7 @@ def fingerprint(text: Column) -> Column:
         return F.concat(F.array(F.size(clauses).cast("bigint")), *[
             let(_hashes(clauses, i, -1), _count_bits) for i in range(SEEDS)])
 
-    clauses = F.filter(F.transform(F.split(text, _CLAUSE_ENDS, -1), F.trim), lambda c: c != "")
-    return F.concat(let(F.split(text, "\n", -1), exact), let(clauses, counters))
+    return F.concat(let(F.split(text, "\n", -1), exact), let(_clauses(text), counters))
 
 
 def _moduli(at: Column) -> Column:

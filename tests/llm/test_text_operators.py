@@ -267,6 +267,19 @@ def test_fingerprints_add_up(spark):
     assert all(r["same"] and r["sum"] and r["rest"] and r["other"] and r["like"] == 1.0 for r in got)
 
 
+def test_likeness_needs_no_punctuation(spark):
+    # Made-up texts: words alone, signs without spaces, clauses with wide punctuation, and one word repeated.
+    signs = ["".join(chr(0x4E00 + r) for r in random.Random(s).choices(range(3000), k=400))
+             for s in (1, 2)]
+    wide = ["。".join(t[i:i + 9] for i in range(0, 400, 9)) for t in signs]
+    pairs = [(prose(200, 1), prose(200, 2)), tuple(signs), tuple(wide), ("spam " * 100, prose(80, 3))]
+    rows = [(a, a[:len(a) // 2] + b[len(b) // 2:], b) for a, b in pairs]
+    a, half, b = (fingerprints.fingerprint(F.col(x)) for x in "abc")
+    got = spark.createDataFrame(rows, "a string, b string, c string").select(
+        fingerprints.likeness(a, half).alias("half"), fingerprints.likeness(a, b).alias("other")).collect()
+    assert all(r["half"] > 0.25 and r["other"] < 0.35 and r["half"] > r["other"] for r in got), got
+
+
 def test_empty_tables(documents):
     none = documents([(1, "x")]).where("doc_id < 0")
     frames = [compression.judge_documents(none), transducer.encode_documents(none), longest_match.count_documents(none),
