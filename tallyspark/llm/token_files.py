@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -42,16 +43,32 @@ LEAST_USES = 32
 WORTHWHILE = 0.02
 
 # Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 
-SPACES = "\t-\r \x85\xa0  -     　"
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԯ"
 # Parts of a text that the vocabulary's own splitting never joins: a new part begins
 # where space follows something else, or where a sign that is no letter ends a word.
 _PARTS = re.compile(f"[{SPACES}]*[{LETTERS}]+(?=[\x00-@])|[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 
 
+# Byte-level vocabularies write printable bytes as the Latin-1 signs of their numbers, and
+# the others, in order, as the signs from 256 on.
+BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+# White space other than single blanks and line feeds, which :func:`split_text` leaves to _PARTS.
+_OTHER_SPACE = re.compile("[\0\t\x0b-\r" + SPACES[4:] + "]")
+_RUNS = ("  ", " \n", "\n ", "\n\n")
+
+
+def split_text(text: str) -> list[str]:
+    """Parts of a text that can be encoded one by one; a blank belongs to the part after it."""
+    if any(run in text for run in _RUNS) or _OTHER_SPACE.search(text):
+        return _PARTS.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
 class TextEncoder:
     """Encodes texts part by part, remembering the ids of the parts it has met."""
 
@@ -59,22 +76,42 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         # Control strings inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
-    def encode_parts(self, parts: Iterable[str]) -> Iterator[bytes]:
-        """Ids of each part, two bytes each."""
-        for found in self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False):
-            yield np.array(found.ids, "<u2").tobytes()
+    def spell(self, word: str) -> bytes:
+        """Ids of a word, two bytes each.
+
+        Words of letters alone, perhaps after a blank, go straight to the merges;
+        only others need the tokenizer's own splitting.
+        """
+        if word.removeprefix(" ").isalpha():
+            signs = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return array("H", [token.id for token in self.merges.tokenize(signs)]).tobytes()
+        return array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def learn(self, parts: Iterable[str]) -> None:
+        """Find and remember the ids of new parts.
+
+        A word and the signs after it are looked up apart, so each word is
+        encoded once, whatever follows it.
+        """
+        known = self.known
+        for part in parts:
+            words = _PARTS.findall(part)
+            for word in words:
+                if word not in known:
+                    known[word] = self.spell(word)
+            known[part] = b"".join(map(known.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text and the end id, two bytes each."""
-        parts = _PARTS.findall(text)
+        parts = split_text(text)
         new = set(parts).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set(parts)
-            self.known.update(zip(new, self.encode_parts(new)))
+        if new and len(self.known) >= REMEMBERED_WORDS:
+            self.known.clear()
+            new = set(parts)
+        self.learn(new)
         ids = b"".join(map(self.known.__getitem__, parts)) + END_ID.to_bytes(2, "little")
         for part in new:
             if len(part) > LONGEST_REMEMBERED:
@@ -104,10 +141,15 @@ class Grammar(NamedTuple):
         if start >= stop:
             return np.zeros(0, "<u4")
         first, last = np.searchsorted(ends, [start, stop - 1], side="right")
-        wanted = self.symbols[first:last + 1]
-        before = int(ends[first - 1]) if first else 0
+        wanted, before = self.symbols[first:last + 1], int(ends[first - 1]) if first else 0
         spelt = self._spell(np.unique(wanted).tolist())
-        found = np.frombuffer(b"".join(map(spelt.__getitem__, wanted.tolist())), "<u4")
+        place, names = np.zeros(SYMBOLS, np.int64), list(spelt)
+        place[names[1:]] = np.cumsum(self.lengths[names[:-1]])
+        # Where each id of a symbol stands in ``letters``: its place plus how far the symbol is read.
+        sizes = self.lengths[wanted]
+        begins = ends[first:last + 1] - before - sizes
+        letters = np.frombuffer(b"".join(spelt.values()), "<u4")
+        found = letters[np.repeat(place[wanted] - begins, sizes) + np.arange(ends[last] - before)]
         return found[start - before:stop - before]
 
     def _spell(self, symbols: list[int]) -> dict[int, bytes]:
