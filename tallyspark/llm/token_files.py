@@ -43,7 +43,7 @@ LEAST_USES = 32
 WORTHWHILE = 0.02
 
 # Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 LONGEST_REMEMBERED = 64
 
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -57,6 +57,7 @@ _PARTS = re.compile(f"[{SPACES}]*[{LETTERS}]+(?=[\x00-@])|[{SPACES}]*[^{SPACES}]
 # the others, in order, as the signs from 256 on.
 BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+BLANK = chr(BYTE_SIGNS[ord(" ")])
 # White space other than single blanks and line feeds, which :func:`split_text` leaves to _PARTS.
 _OTHER_SPACE = re.compile("[\0\t\x0b-\r" + SPACES[4:] + "]")
 _RUNS = ("  ", " \n", "\n ", "\n\n")
@@ -69,54 +70,44 @@ def split_text(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
-class TextEncoder:
-    """Encodes texts part by part, remembering the ids of the parts it has met."""
+class PartIds(dict):
+    """Ids of the parts of texts, two bytes each, worked out when first asked for."""
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         # Control strings inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-
-    def spell(self, word: str) -> bytes:
-        """Ids of a word, two bytes each.
-
-        Words of letters alone, perhaps after a blank, go straight to the merges;
-        only others need the tokenizer's own splitting.
-        """
-        if word.removeprefix(" ").isalpha():
-            signs = word.encode().decode("latin-1").translate(BYTE_SIGNS)
-            return array("H", [token.id for token in self.merges.tokenize(signs)]).tobytes()
-        return array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-
-    def learn(self, parts: Iterable[str]) -> None:
-        """Find and remember the ids of new parts.
-
-        A word and the signs after it are looked up apart, so each word is
-        encoded once, whatever follows it.
-        """
-        known = self.known
-        for part in parts:
+
+    def __missing__(self, part: str) -> bytes:
+        if part.removeprefix(" ").isalpha():
+            # Letters, perhaps after a blank, are one word: the merges can read it as it is.
+            signs = (part.replace(" ", BLANK) if part.isascii()
+                     else part.encode().decode("latin-1").translate(BYTE_SIGNS))
+            ids = array("H", [token.id for token in self.merges.tokenize(signs)]).tobytes()
+        else:
+            # A word and the signs after it are looked up apart, so each word is encoded once.
             words = _PARTS.findall(part)
-            for word in words:
-                if word not in known:
-                    known[word] = self.spell(word)
-            known[part] = b"".join(map(known.__getitem__, words))
+            ids = (b"".join(map(self.__getitem__, words)) if len(words) > 1 else
+                   array("H", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
+        if len(part) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
+class TextEncoder:
+    """Encodes texts part by part, remembering the parts it has met."""
+
+    def __init__(self, definition: str):
+        self.known = PartIds(definition)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text and the end id, two bytes each."""
-        parts = split_text(text)
-        new = set(parts).difference(self.known)
-        if new and len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-            new = set(parts)
-        self.learn(new)
-        ids = b"".join(map(self.known.__getitem__, parts)) + END_ID.to_bytes(2, "little")
-        for part in new:
-            if len(part) > LONGEST_REMEMBERED:
-                del self.known[part]
-        return ids
+        return (b"".join(map(self.known.__getitem__, split_text(text)))
+                + END_ID.to_bytes(2, "little"))
 
 
 @lru_cache(maxsize=2)
