@@ -157,6 +157,16 @@ def clean_municipal_feed(spark: SparkSession, wide: DataFrame) -> DataFrame:
     return rows.where(F.col("report_date").isNotNull() & F.col("cases").isNotNull())
 
 
+def line_facts(lines: DataFrame, headers: list[DateHeader]) -> DataFrame:
+    """Daily cases of wide lines that have a ``municipality_id``, with their load order."""
+    long = lines.select("line_no", "municipality_id", F.posexplode("cells").alias(HEADER_POS, "cell"))
+    return long.select(
+        "line_no", HEADER_POS, "municipality_id",
+        lookup([h.date for h in headers], HEADER_POS).cast("date").alias("report_date"),
+        integer_text(F.col("cell")).alias("cases"), F.lit(0).cast("bigint").alias("deaths"),
+    ).dropna(subset=["report_date", "cases"])
+
+
 REJECT_COLUMNS = ["line_no", "date_header", "reason", "departamento", "municipio",
                   "codigo_municipio"]
 

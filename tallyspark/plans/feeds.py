@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import repair_date
 from tallyspark.functions.numbers import integer_text
-from tallyspark.operators import constraints
+from tallyspark.operators import constraints, intake, model, recovery
 from tallyspark.operators import feeds as clean
-from tallyspark.operators import model
+from tallyspark.operators.ordered import with_positions
 from tallyspark.operators.reshape import filter_by_type, unpivot_columns
 from tallyspark.operators.stats import frame_profile
 from tallyspark.plans.sqltext import sql_date, sql_header, sql_int
 from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
-from tallyspark.sources.tables import read_table
+from tallyspark.sources.tables import read_stored_tables, read_table, table_path
 
 _IDS = "line_no, departamento, codigo_departamento, municipio, codigo_municipio, poblacion"
 _DATE_COLUMNS = f"COLUMNS(* EXCLUDE ({_IDS}))"
@@ -449,3 +449,117 @@ SELECT m.id AS municipality_id, m.name, m.population AS stored_population, feed.
        feed.feed_lines, feed.first_line
 FROM municipality m JOIN feed ON m.id = feed.id
 WHERE m.population <> feed.feed_population"""
+
+
+def take_in_files(files: DataFrame, root: str) -> DataFrame:
+    """Write the feed tables of raw CSV files to ``root``, and return the files' records.
+
+    ``root`` gets ``country_feed`` and ``municipal_feed``, which every feed job
+    reads, ``corrupt_records`` with the raw text of records that have too many
+    cells, and ``records``, the staged input of all three.
+    """
+    staged = table_path(root, "records")
+    intake.file_records(files).write.parquet(staged)
+    records = files.sparkSession.read.parquet(staged)
+    for feed, table in (("national", "country_feed"), ("municipal", "municipal_feed")):
+        intake.feed_table(records, feed).write.parquet(table_path(root, table))
+    (records.where(F.col("corrupt_record").isNotNull())
+     .select("file_id", "line_no", "feed", "corrupt_record")
+     .write.parquet(table_path(root, "corrupt_records")))
+    return records
+
+
+def csv_feed_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read the raw CSV files of both feeds into the feed tables.
+
+    Quoted cells may hold commas, quotes and line breaks. The tables go to the
+    new folder ``root``, by default in the shared work folder. Returns every cell
+    with its file, line and header, and every record with too many cells as
+    ``corrupt_record``.
+    """
+    root = root or new_work_dir(spark, "csv_feed_intake")
+    return intake.record_cells(take_in_files(read_table(spark, data_dir, "feed_file"), root))
+
+
+# Text between quotes, every second part, loses its separators until cells are found.
+CSV_FEED_INTAKE_SQL = """
+WITH parts AS (SELECT file_id, feed, string_split(content, '"') AS parts FROM feed_file),
+hidden AS (
+  SELECT file_id, feed, array_to_string(list_transform(parts, lambda p, i:
+           CASE WHEN i % 2 = 0 THEN translate(p, chr(10) || ',', chr(1) || chr(2)) ELSE p END),
+         '"') AS content FROM parts),
+records AS (
+  SELECT file_id, feed, list_filter(string_split(content, chr(10)), lambda r: r <> '') AS records
+  FROM hidden),
+lines AS (
+  SELECT file_id, feed, string_split(records[1], ',') AS header,
+         unnest(records) AS record, generate_subscripts(records, 1) AS line_no FROM records),
+cells AS (SELECT *, string_split(record, ',') AS cells FROM lines WHERE line_no > 1),
+long AS (
+  SELECT file_id, line_no, feed, unnest(header) AS h, generate_subscripts(header, 1) AS place, cells
+  FROM cells WHERE len(cells) <= len(header)),
+shown AS (
+  SELECT file_id, line_no, feed, translate(h, chr(1) || chr(2), chr(10) || ',') AS h,
+         translate(cells[place], chr(1) || chr(2), chr(10) || ',') AS cell FROM long)
+SELECT file_id, line_no,
+       CASE WHEN h LIKE '"%' THEN replace(h[2:-2], '""', '"') ELSE h END AS column_name, feed,
+       nullif(CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END, '')
+         AS cell, CAST(NULL AS VARCHAR) AS corrupt_record FROM shown
+UNION ALL
+SELECT file_id, line_no, NULL, feed, NULL, translate(record, chr(1) || chr(2), chr(10) || ',')
+FROM cells WHERE len(cells) > len(header)"""
+
+
+def recover_municipality_codes(spark: SparkSession, data_dir: str,
+                               recovered: str | None = None) -> DataFrame:
+    """Codes for municipal feed lines that were rejected for want of one.
+
+    A line gets the code of the stored municipality whose name and department
+    it carries, if there is just one, no line of the feed has that code and no
+    other line could claim it. The daily cases of these lines are written to
+    the new table ``recovered``, ready to load: their ids follow the stored ones.
+
+    Returns every rejected line with its number of candidates and its code.
+    """
+    wide, stored = source.read_municipal_feed(spark, data_dir), read_stored_tables(spark, data_dir)
+    cleaned = clean.municipal_lines(spark, wide)
+    code = integer_text(F.col("codigo_municipio"))
+    places = stored.municipality.join(
+        stored.department.select(F.col("id").alias("department_id"),
+                                 F.col("name").alias("department")),
+        "department_id").select("id", "name", "department")
+    claimed = recovery.claim_codes(
+        cleaned.lines.where(code.isNull()),
+        places.join(wide.select(code.alias("id")).distinct(), "id", "left_anti"))
+    root = new_work_dir(spark, "recover_municipality_codes")
+    claimed.write.parquet(table_path(root, "claimed"))
+    claimed = spark.read.parquet(table_path(root, "claimed"))
+
+    last = stored.daily_record.agg(F.max("id")).first()[0] or 0
+    facts = clean.line_facts(claimed.where(F.col("municipality_id").isNotNull()), cleaned.headers)
+    (with_positions(facts, "_pos", [clean.HEADER_POS, "line_no"])
+     .select((F.col("_pos") + last).alias("id"), "report_date", "cases", "deaths",
+             "municipality_id")
+     .write.parquet(recovered or table_path(root, "recovered")))
+    return claimed.select("line_no", "departamento", "municipio", "candidates", "municipality_id")
+
+
+def _sql_name(name: str) -> str:
+    return f"lower(regexp_replace({name}, '^\\s+|\\s+$', '', 'g'))"
+
+
+RECOVER_MUNICIPALITY_CODES_SQL = f"""WITH {_MUNICIPAL_LINES_CTE},
+free AS (
+  SELECT m.id, {_sql_name('m.name')} AS name, {_sql_name('d.name')} AS department
+  FROM municipality m JOIN department d ON d.id = m.department_id
+  WHERE m.id NOT IN (SELECT {sql_int('codigo_municipio')} FROM municipal_feed
+                     WHERE {sql_int('codigo_municipio')} IS NOT NULL)),
+pairs AS (
+  SELECT l.line_no, l.departamento, l.municipio, f.id,
+         count(*) OVER (PARTITION BY f.id) AS claims
+  FROM lines l LEFT JOIN free f ON f.name = {_sql_name('l.municipio')}
+                               AND f.department = {_sql_name('l.departamento')}
+  WHERE {sql_int('codigo_municipio')} IS NULL)
+SELECT line_no, departamento, municipio, count(id) AS candidates,
+       CASE WHEN count(id) = 1 AND max(claims) = 1 THEN max(id) END AS municipality_id
+FROM pairs GROUP BY line_no, departamento, municipio"""

@@ -17,10 +17,10 @@ from tallyspark.functions.numbers import fits_int32
 from tallyspark.operators import load, model
 from tallyspark.operators import feeds as clean
 from tallyspark.operators.ordered import with_positions
-from tallyspark.plans.feeds import COMBINED_CTE, write_rejects
+from tallyspark.plans.feeds import COMBINED_CTE, take_in_files, write_rejects
 from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
-from tallyspark.sources.tables import read_stored_tables, table_path
+from tallyspark.sources.tables import read_stored_tables, read_table, table_path
 
 
 def new_run_dir(root: str) -> str:
@@ -242,7 +242,13 @@ SELECT CASE WHEN fits THEN 'daily_record' ELSE 'rejected' END, load_pos, NULL, N
        report_date, cases, deaths, municipality_id FROM fact"""
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def largest_id(spark: SparkSession, folder: str) -> int:
+    """The largest id of the stored facts, or 0 without any."""
+    return read_table(spark, folder, "daily_record").agg(F.max("id")).first()[0] or 0
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                        stored_dir: str | None = None) -> DataFrame:
     """Bring the stored tables up to date with a new edition of the feeds.
 
     A fact of the feeds replaces every stored fact of its date and municipality
@@ -250,6 +256,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     and municipalities stay as they are, and missing ones are added as a full
     refresh would build them.
 
+    Stored tables are those the last refresh into ``root`` left. The first one
+    starts from the tables in ``stored_dir``, by default those beside the feeds.
     The updated tables and the ``rejected`` facts go to a new folder under
     ``root``, which becomes the current edition when it is complete. Returns
     the facts afterwards with their ``origin``: ``stored``, or ``feed`` for new
@@ -257,7 +265,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     """
     root = root or new_work_dir(spark, "incremental_refresh")
     edition = new_run_dir(root)
-    stored = read_stored_tables(spark, data_dir)
+    stored_dir = load.current_edition(spark, root) or stored_dir or data_dir
+    stored = read_stored_tables(spark, stored_dir)
     facts = clean.with_load_positions(clean.combine_feeds(
         spark, source.read_country_feed(spark, data_dir),
         source.read_municipal_feed(spark, data_dir)), "id")
@@ -274,7 +283,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
 
     fresh, rejected = split_loadable(facts.select(*load.FACT_COLUMNS), municipality)
     rejected.write.parquet(table_path(edition, "rejected"))
-    last = stored.daily_record.agg(F.max("id")).first()[0] or 0
+    last = largest_id(spark, stored_dir)
     fresh = (with_positions(fresh, "_pos", ["id"])
              .withColumn("id", F.col("_pos") + F.lit(last)).drop("_pos"))
     renewed = fresh.select(F.col("report_date").alias("_date"),
@@ -302,3 +311,21 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.report_date = r.report_date
                   AND f.municipality_id IS NOT DISTINCT FROM r.municipality_id)
 UNION ALL
 SELECT id, report_date, cases, deaths, municipality_id, 'feed' FROM fresh"""
+
+
+def successive_refreshes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the stored tables with the raw CSV files, then with the feed tables.
+
+    Each refresh starts from the tables that the one before it left. Returns the
+    facts at the end with the ``edition`` that brought them: 0 for those stored
+    from the start, 1 for the files, 2 for the feed tables.
+    """
+    root = root or new_work_dir(spark, "successive_refreshes")
+    files = f"{new_run_dir(root)}/files"
+    take_in_files(read_table(spark, data_dir, "feed_file"), files)
+    before = [largest_id(spark, load.current_edition(spark, root) or data_dir)]
+    incremental_refresh(spark, files, root, stored_dir=data_dir)
+    before.append(largest_id(spark, load.current_edition(spark, root)))
+    facts = incremental_refresh(spark, data_dir, root).drop("origin")
+    return facts.withColumn("edition", sum(
+        (F.col("id") > last).cast("bigint") for last in before))

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import repair_date
 from tallyspark.functions.numbers import integer_text
+from tallyspark.operators import trends
+from tallyspark.operators.outbreaks import (
+    OUTBREAK_GAP_DAYS,
+    case_days,
+    count_overlaps,
+    split_outbreaks,
+)
 from tallyspark.plans.sqltext import sql_date, sql_int
+from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
 from tallyspark.sources.tables import read_stored_tables
 
 MAX_LAG_DAYS = 28
-OUTBREAK_GAP_DAYS = 14
 
 
 def country_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,18 +123,7 @@ def municipality_outbreaks(spark: SparkSession, data_dir: str,
     than ``gap_days`` apart.
     """
     t = read_stored_tables(spark, data_dir)
-    days = (t.daily_record.where(F.col("municipality_id").isNotNull())
-            .groupBy("municipality_id", "report_date").agg(F.sum("cases").alias("cases"))
-            .where("cases > 0"))
-    # One row per date is left, so a municipality's window holds days, not facts.
-    by_date = Window.partitionBy("municipality_id").orderBy("report_date")
-    apart = F.datediff("report_date", F.lag("report_date").over(by_date))
-    numbered = (days.withColumn("starts", F.coalesce(apart > gap_days, F.lit(True)).cast("bigint"))
-                .withColumn("outbreak", F.sum("starts").over(by_date)))
-    outbreaks = numbered.groupBy("municipality_id", "outbreak").agg(
-        F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
-        F.count(F.lit(1)).alias("case_days"), F.sum("cases").alias("total"),
-        F.min(F.struct((-F.col("cases")).alias("less"), "report_date")).alias("peak"))
+    outbreaks = split_outbreaks(case_days(t.daily_record), gap_days)
     places = t.municipality.select(
         F.col("id").alias("municipality_id"), F.col("name").alias("municipality_name"),
         "population", "department_id").join(
@@ -135,9 +131,9 @@ def municipality_outbreaks(spark: SparkSession, data_dir: str,
                             F.col("name").alias("department_name")), "department_id")
     return outbreaks.join(places, "municipality_id").select(
         "municipality_id", "outbreak", "municipality_name", "department_name", "first_date",
-        "last_date", "case_days", F.col("total").alias("cases"),
+        "last_date", "case_days", "cases",
         F.col("peak.report_date").alias("peak_date"), (-F.col("peak.less")).alias("peak_cases"),
-        F.when(F.col("population") != 0, F.col("total") * 100000.0 / F.col("population"))
+        F.when(F.col("population") != 0, F.col("cases") * 100000.0 / F.col("population"))
         .alias("per_100k"))
 
 
@@ -159,3 +155,58 @@ SELECT n.municipality_id, n.outbreak, m.name AS municipality_name, d.name AS dep
 FROM numbered n JOIN municipality m ON m.id = n.municipality_id
 JOIN department d ON d.id = m.department_id
 GROUP BY n.municipality_id, n.outbreak, m.name, d.name, m.population"""
+
+
+def overlapping_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outbreak, how many others ran at the same time in its department.
+
+    An outbreak runs from its first to its last day with cases, the days between
+    included. Tells lone outbreaks from shared waves, and which came first.
+    """
+    t = read_stored_tables(spark, data_dir)
+    places = t.municipality.join(
+        t.department.select(F.col("id").alias("department_id")), "department_id").select(
+        F.col("id").alias("municipality_id"), "department_id")
+    outbreaks = split_outbreaks(case_days(t.daily_record)).join(places, "municipality_id").select(
+        "municipality_id", "outbreak", "department_id", "first_date", "last_date")
+    path = f"{new_work_dir(spark, 'overlapping_outbreaks')}/outbreaks"
+    outbreaks.write.parquet(path)
+    return count_overlaps(spark.read.parquet(path)).select(
+        *outbreaks.columns, "overlaps", "municipalities", "started_before", "started_same_day")
+
+
+OVERLAPPING_OUTBREAKS_SQL = f"""WITH outbreaks AS ({MUNICIPALITY_OUTBREAKS_SQL}),
+placed AS (
+  SELECT o.municipality_id, o.outbreak, m.department_id, o.first_date, o.last_date
+  FROM outbreaks o JOIN municipality m ON m.id = o.municipality_id)
+SELECT a.municipality_id, a.outbreak, a.department_id, a.first_date, a.last_date,
+       count(b.outbreak) AS overlaps, count(DISTINCT b.municipality_id) AS municipalities,
+       count(*) FILTER (WHERE b.first_date < a.first_date) AS started_before,
+       count(*) FILTER (WHERE b.first_date = a.first_date) AS started_same_day
+FROM placed a LEFT JOIN placed b ON b.department_id = a.department_id
+  AND b.municipality_id <> a.municipality_id
+  AND b.first_date <= a.last_date AND b.last_date >= a.first_date
+GROUP BY ALL"""
+
+
+def country_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases of steady growth, decline or standstill in each country's daily cases.
+
+    Days with negative cases are left out. See
+    :func:`tallyspark.operators.trends.split_phases` for what makes a phase.
+    """
+    days = country_daily_series(spark, data_dir).where("cases >= 0").select(
+        "country_code", "report_date", "cases")
+    return trends.split_phases(days)
+
+
+def country_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast daily cases grew or shrank in each country and month.
+
+    ``growth`` is the daily change of the logarithm of expected cases, with its
+    standard error. Negative daily cases count as 0.
+    """
+    days = country_daily_series(spark, data_dir).select(
+        "country_code", F.trunc("report_date", "month").alias("month"),
+        F.dayofmonth("report_date").alias("day"), F.greatest("cases", F.lit(0)).alias("cases"))
+    return trends.growth_rates(days, ["country_code", "month"])

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.csvtext import count_quotes, hide_quoted, show_quoted, split_cells
 from tallyspark.functions.dates import header_text, repair_date
 from tallyspark.sources.tables import table_path
 
@@ -111,48 +112,71 @@ def date_headers(spark: SparkSession, wide: DataFrame) -> list[DateHeader]:
     return [DateHeader(r["column"], r["text"], r["position"], r["date"]) for r in by_position]
 
 
+def column_name(header: str) -> str:
+    """Table column of a header cell: in lower case, a date such as ``6/1/20`` as ``d_6_1_20``."""
+    return f"d_{header.replace('/', '_')}" if "/" in header else header.lower()
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of CSV files, however large: ``record`` with quoted separators
+    hidden, ``line_no`` in file order, and ``is_header``.
+
+    Files are read line by line, in as many splits as Spark likes. A line begins
+    a record if the number of quotes before it is even; the lines after it, up to
+    the next such one, are joined to it. Each file's first record is its header
+    and has no number. Empty lines between records are skipped.
+    """
+    from tallyspark.operators.ordered import with_running_sums
+
+    place = ["_file", "_block", "_row"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), count_quotes(F.col("value")).alias("_quotes"))
+    empty = F.col("value").isin("", "\r")
+    first = lines.where(~empty).groupBy("_file").agg(
+        F.min(F.struct("_block", "_row")).alias("_first"))
+    counted = with_running_sums(lines, {"_before": "_quotes"}, place).join(first, "_file")
+    begins = (F.col("_before") - F.col("_quotes")) % 2 == 0
+    told = counted.where(~begins | ~empty).withColumns({
+        "_begins": begins, "is_header": F.struct("_block", "_row") == F.col("_first")})
+    numbered = with_running_sums(told, {
+        "_record": F.col("_begins").cast("bigint"),
+        "line_no": (F.col("_begins") & ~F.col("is_header")).cast("bigint")}, place)
+    parts = F.array_sort(F.collect_list(F.struct("_block", "_row", "value")))
+    return numbered.groupBy("_record").agg(
+        F.max("line_no").alias("line_no"), F.bool_or("is_header").alias("is_header"),
+        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("text")).select(
+        "line_no", "is_header", hide_quoted(F.regexp_replace("text", "\r$", "")).alias("record"))
+
+
 def read_csv_feed(spark: SparkSession, path: str, *, null_tokens: Sequence[str] = (),
                   keep_text: Sequence[str] = (), wide_id_columns: Sequence[str] | None = None
                   ) -> DataFrame:
-    """Read a raw CSV feed with a header, every column as text.
+    """Read raw CSV files with one common header, every column as text.
 
+    * Quoted cells may hold commas, quotes and line breaks.
     * Empty fields become null; each of ``null_tokens`` also becomes null
       except in ``keep_text`` columns (``NA`` is a country code).
-    * Lines that carry more fields than the header are kept whole in
-      ``_corrupt_record`` rather than silently cut.
-    * ``line_no`` numbers lines in file order (1-based), from the file path,
-      the split offset and the row order within a split, so it is exact
-      however many splits the file is read in.
+    * Records with more fields than the header are kept whole in
+      ``_corrupt_record``, without cells.
+    * ``line_no`` numbers records in file order from 1.
     * For a wide feed, pass ``wide_id_columns``: every other header (a date
       such as ``6/1/20``) is renamed to its column form ``d_6_1_20``.
     """
-    from tallyspark.operators.ordered import with_positions
-
-    header = spark.read.option("header", True).csv(path).columns
-    schema = ", ".join(f"`{c}` STRING" for c in header) + ", _corrupt_record STRING"
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("escape", '"')
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .schema(schema)
-        .csv(path)
-    )
-    keyed = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    numbered = with_positions(keyed, POSITION_COLUMN, ["_file", "_block", "_row"])
-    tokens = list(null_tokens)
-    cells = []
-    for c in header:
-        cell = F.col(f"`{c}`")
-        if tokens and c not in keep_text:
+    records = csv_records(spark, path).withColumn("cells", split_cells(F.col("record")))
+    headers = records.where("is_header").select("cells").distinct().limit(2).collect()
+    if len(headers) != 1:
+        raise ValueError(f"{'no' if not headers else 'different'} headers in {path}")
+    header, tokens = headers[0]["cells"], list(null_tokens)
+    sound = F.size("cells") <= len(header)
+    columns = []
+    for i, name in enumerate(header):
+        cell = F.when(sound, F.get("cells", F.lit(i)))
+        if tokens and name not in keep_text:
             cell = F.when(~cell.isin(tokens), cell)
-        alias = c
-        if wide_id_columns is not None and c not in wide_id_columns:
-            alias = "d_" + c.replace("/", "_")
-        cells.append(cell.alias(alias))
-    return numbered.select(F.col(POSITION_COLUMN), *cells, "_corrupt_record")
+        wide = wide_id_columns is not None and name not in wide_id_columns
+        columns.append(cell.alias(column_name(name) if wide else name))
+    return records.where("not is_header").select(
+        POSITION_COLUMN, *columns,
+        F.when(~sound, show_quoted(F.col("record"))).alias("_corrupt_record"))

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("country_feed", "municipal_feed", "department", "municipality", "daily_record")
+TABLES = ("country_feed", "municipal_feed", "feed_file", "department", "municipality",
+          "daily_record")
 
 
 def _norm(value):
@@ -21,10 +22,12 @@ def _norm(value):
     return value
 
 
-def duck_rows(data_dir: str, sql: str) -> list[tuple]:
+def duck_rows(data_dir: str, sql: str, other: dict[str, str] | None = None) -> list[tuple]:
+    """Rows of a query over the tables of a folder; ``other`` gives paths to use instead."""
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        path = (other or {}).get(name, f"{data_dir}/{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 

@@ -15,6 +15,7 @@ MODULES = [
     "tallyspark.plans.statistics",
     "tallyspark.plans.loading",
     "tallyspark.plans.series",
+    "tallyspark.plans.reports",
     "tallyspark.streaming.jobs",
 ]
 

@@ -101,3 +101,48 @@ def test_country_feed_quality_counts_each_line_once(spark, small_dir, tmp_path):
     final = jobs.stream_country_feed_quality(spark, str(inbox), progress)
     assert same_rows(spark_rows(final),
                      duck_rows(small_dir, jobs.STREAM_COUNTRY_FEED_QUALITY_SQL))
+
+
+def _arrivals(spark, src_dir, tmp_path, table, key, parts, job):
+    """Let a table arrive in parts, the last ids first, one call of ``job`` for each."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    _static_tables(src_dir, inbox)
+    progress = str(tmp_path / "progress")
+    for n, folder in enumerate(reversed(_split(spark, src_dir, tmp_path / "split", table, key, parts))):
+        _arrive(folder, inbox, table, n)
+        job(spark, str(inbox), progress)
+    return job(spark, str(inbox), progress), progress  # restart, no news
+
+
+def test_feed_lines_are_taken_in_once(spark, odd_dir, tmp_path):
+    final, progress = _arrivals(spark, odd_dir, tmp_path, "country_feed", "line_no", 3,
+                                jobs.stream_feed_intake)
+    want = duck_rows(odd_dir, jobs.STREAM_FEED_INTAKE_SQL)
+    assert same_rows(spark_rows(final), want)
+    written = spark.read.parquet(f"{progress}/lines").groupBy("accepted").count().collect()
+    assert {r["accepted"]: r["count"] for r in written} == {
+        str(ok).lower(): sum(r[-1] == ok for r in want) for ok in {r[-1] for r in want}}
+
+
+def test_outbreak_alerts_do_not_depend_on_arrival(spark, odd_dir, tmp_path):
+    final, progress = _arrivals(spark, odd_dir, tmp_path, "daily_record", "id", 3,
+                                jobs.stream_outbreak_alerts)
+    assert same_rows(spark_rows(final), duck_rows(odd_dir, jobs.STREAM_OUTBREAK_ALERTS_SQL))
+    # The last event of each outbreak tells what holds in the end.
+    last = spark.read.parquet(f"{progress}/alerts").groupBy("municipality_id", "first_date").agg(
+        F.max_by(F.struct("last_date", "cases", "over", "event"), "_batch").alias("l")).select(
+        "municipality_id", "first_date", "l.*").where("event <> 'withdrawn'").drop("event")
+    assert same_rows(spark_rows(last.join(final, ["municipality_id", "first_date"], "left_semi")),
+                     spark_rows(final.drop("municipality_name")))
+
+
+def test_alerts_are_corrected(spark):
+    # Made-up outbreaks: one goes on, one ends, one is gone, one is new, one stays as it was.
+    columns = "municipality_id bigint, first_date string, last_date string, cases bigint, over boolean"
+    before = [(1, "a", "b", 5, False), (2, "a", "b", 5, False), (3, "a", "b", 5, True), (5, "a", "b", 1, False)]
+    after = [(1, "a", "c", 9, False), (2, "a", "b", 5, True), (4, "a", "a", 1, False), (5, "a", "b", 1, False)]
+    events = jobs.outbreak_events(spark.createDataFrame(after, columns),
+                                  spark.createDataFrame(before, columns)).collect()
+    assert {r["municipality_id"]: r["event"] for r in events} == {
+        1: "corrected", 2: "over", 3: "withdrawn", 4: "began"}
