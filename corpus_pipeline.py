@@ -18,8 +18,8 @@ from tallyspark.llm.transducer import encode_documents
 from tallyspark.session import new_work_dir
 from tallyspark.sources.tables import read_table
 
-# Secret behind the surrogates; set your own and keep it, so that later runs agree.
-SURROGATE_KEY = "replace this key"
+# Secret behind the surrogates. Without one, each run draws its own; set and keep one if runs must agree.
+SURROGATE_KEY: str | None = None
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

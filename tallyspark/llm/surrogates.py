@@ -22,6 +22,7 @@ Everything runs as Spark expressions. Null and empty texts stay as they are.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,14 @@ from tallyspark.sources.tables import read_table
 # Forms of address, by the gender they tell.
 MALE = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
+# These tell none; given names after them are taken from the women's.
+EITHER = ("Dr", "Prof", "Professor", "Doctor")
+# Words that end a name in a headline, and offices that follow a form of address.
+NO_NAMES = ("An", "And", "As", "At", "But", "By", "For", "From", "He", "Her", "His", "If", "In", "Into",
+            "Is", "It", "Its", "Of", "On", "Or", "Our", "She", "So", "That", "The", "Their", "They", "This",
+            "To", "Was", "We", "Were", "With", "You", "Ambassador", "Chair", "Chairman", "Chairwoman",
+            "Director", "Governor", "Judge", "Justice", "Mayor", "Minister", "President", "Secretary",
+            "Senator", "Speaker")
 # Given names by gender and script.
 GIVEN = {
     ("m", "latin"): ("Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leon", "Marco",
@@ -51,10 +60,14 @@ SYLLABLES = {
                  "фед", "хол", "чер", "шу"),
 }
 SYLLABLES_IN_NAME = 5
+# After so many collisions a kind of value counts as crowded, and its surrogates grow longer.
+CROWDED = 6
 
-_TITLE = f"(?:{'|'.join(MALE + FEMALE)})\\.? "
+_TITLE = f"(?:{'|'.join(MALE + FEMALE + EITHER)})\\.? "
 # A word of a name is taken to its end: McDonald, O'Brien, Jean-Luc, or an initial.
-_WORD = (rf"(?!{_TITLE})\p{{Lu}}(?:\.(?= ?\p{{Lu}})|[\p{{L}}\p{{M}}]*+"
+# "A" ends a name too, unless it is an initial.
+_NO_NAME = rf"(?:A(?!\.)|{'|'.join(NO_NAMES)})(?![\p{{L}}\p{{M}}'’-])"
+_WORD = (rf"(?!{_TITLE}|{_NO_NAME})\p{{Lu}}(?:\.(?= ?\p{{Lu}})|[\p{{L}}\p{{M}}]*+"
          r"(?:(?:-|['’](?=\p{L}{2}))[\p{L}\p{M}]++)*+)")
 _PARTICLE = r"(?:von|van|vom|zu|zur|de|der|den|des|del|della|di|da|do|dos|du|la|las|los|le|al|el|bin|ibn|ben|ter|ten)"
 # A label may end a longer word, as in DB_PASSWORD, and be quoted, as in JSON.
@@ -92,7 +105,11 @@ def entities(text: Column) -> Column:
 
 
 def with_mentions(text: Column) -> Column:
-    """``ANY_VALUE``, and for a text that holds names also their surnames on their own."""
+    """``ANY_VALUE``, and for a text that holds names also their surnames on their own.
+
+    After "The" or before another capital word, as in "The White House", such a
+    word belongs to another name and stays.
+    """
     names = F.filter(entities(text), lambda value: value.rlike(f"^{_TITLE}"))
     surnames = F.filter(F.flatten(F.transform(names, lambda name: let(_name_words(name), _surnames))),
                         lambda word: F.length(word) > 1)
@@ -100,8 +117,8 @@ def with_mentions(text: Column) -> Column:
         word, F.upper(word), F.when(word == F.upper(word), F.initcap(word)).otherwise(word)))))
     # In falling order, a longer surname comes before its own beginning.
     return let(spelt, lambda words: F.when(F.size(words) > 0, F.concat(
-        F.lit(rf"{ANY_VALUE}|(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:"), F.array_join(F.sort_array(words, False), "|"),
-        F.lit(r")(?![\p{L}\p{M}\p{N}_])"))).otherwise(F.lit(ANY_VALUE)))
+        F.lit(rf"{ANY_VALUE}|(?<![\p{{L}}\p{{M}}\p{{N}}_]|The )(?:"), F.array_join(F.sort_array(words, False), "|"),
+        F.lit(r")(?![\p{L}\p{M}\p{N}_]| \p{Lu}\p{Ll})"))).otherwise(F.lit(ANY_VALUE)))
 
 
 def entity_kind(value: Column) -> Column:
@@ -173,7 +190,10 @@ def _by_script(word: Column, build: Callable[[str], Column]) -> Column:
 def _other_surname(word: Column, key: str, attempt: Column) -> Column:
     """The surname that stands for another one, however that is spelt."""
     return let(_seed(key, attempt, F.lower(word)), lambda seed: _by_script(word, lambda script: F.initcap(
-        F.concat(*[_pick(SYLLABLES[script], seed, F.lit(i)) for i in range(SYLLABLES_IN_NAME)]))))
+        F.concat(*[_pick(SYLLABLES[script], seed, F.lit(i)) for i in range(SYLLABLES_IN_NAME)],
+                 F.when(attempt < CROWDED, "").otherwise(F.array_join(F.transform(
+                     F.sequence(F.lit(1), F.floor(attempt / CROWDED)),
+                     lambda i: _pick(SYLLABLES[script], seed, -i)), ""))))))
 
 
 def _other_given(word: Column, male: Column, key: str, attempt: Column) -> Column:
@@ -241,10 +261,16 @@ def surrogate(value: Column, key: str, attempt_of: Callable[[Column], Column]) -
             F.substring(value, F.length(label) + 1, F.length(value)), seed))
         # A secret with few letters and digits has few others of its form.
         secret = F.concat(labelled, F.when(attempt > 0, attempt.cast("string")).otherwise(""))
+        # So has a short number; an address leaves the reserved range for that of version 6.
+        more = F.when(attempt < CROWDED, "").otherwise(attempt.cast("string"))
+        wide_ip = F.concat(F.lit("2001:db8::"), F.regexp_replace(
+            F.substring(F.sha2(seed, 256), 1, 16), "(.{4})(?!$)", "$1:"))
         return let(entity_kind(value), lambda kind: (
-            F.when(kind == "email", mail).when(kind == "ip", ip)
-            .when(kind == "secret", secret).when(kind.isin("key", "phone"), labelled)
-            .when(kind == "name", _name(value, key, attempt_of)).otherwise(_reshuffled(value, seed))))
+            F.when(kind == "email", mail)
+            .when(kind == "ip", F.when(attempt < CROWDED, ip).otherwise(wide_ip))
+            .when(kind == "secret", secret).when(kind.isin("key", "phone"), F.concat(labelled, more))
+            .when(kind == "name", _name(value, key, attempt_of))
+            .otherwise(F.concat(_reshuffled(value, seed), more))))
 
     return let(attempt_of(value), lambda attempt: let(
         _seed(key, attempt, value), lambda seed: draw(seed, attempt)))
@@ -278,35 +304,48 @@ def redrawn_values(docs: DataFrame, key: str) -> DataFrame:
         turn += 1
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as no column of the documents needs."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Documents with surrogates in their ``text``; all other columns stay.
 
-    The values' surrogates are listed in ``surrogates``, in order of the text.
+    The values' surrogates are listed in ``surrogates``, in order of the text; a
+    column of that name is replaced. Keep the ``key`` secret, and use it again for
+    equal surrogates in a later run. Without one, a new key is drawn, which
+    nobody learns.
     """
+    key = key or secrets.token_hex(32)
     redrawn = redrawn_values(docs, key)
+    redraws, owner, pattern = (free_name(docs, n) for n in ("redrawn", "of", "pattern"))
     text, attempts = F.col("text"), F.lit(None).cast("map<string,int>")
-    marked = docs.withColumn("redrawn", attempts)
+    marked = docs.withColumn(redraws, attempts)
     if not redrawn.isEmpty():
-        found = docs.select(F.col("doc_id").alias("of"), F.explode(F.flatten(
+        found = docs.select(F.col("doc_id").alias(owner), F.explode(F.flatten(
             F.transform(entities(text), drawn_parts))).alias("value"))
-        attempts = (found.join(redrawn, "value").distinct().groupBy("of").agg(
-            F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("redrawn")))
-        marked = docs.join(attempts, docs["doc_id"].eqNullSafe(attempts["of"]), "left").drop("of")
+        attempts = (found.join(redrawn, "value").distinct().groupBy(owner).agg(
+            F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias(redraws)))
+        marked = docs.join(attempts, docs["doc_id"].eqNullSafe(attempts[owner]), "left").drop(owner)
 
     def other(value: Column) -> Column:
-        return surrogate(value, key, lambda part: F.coalesce(F.col("redrawn")[part], F.lit(0)))
+        return surrogate(value, key, lambda part: F.coalesce(F.col(redraws)[part], F.lit(0)))
 
-    marked = marked.withColumn("pattern", with_mentions(text))
+    marked = marked.withColumn(pattern, with_mentions(text))
     marked = marked.withColumn("surrogates", F.transform(
-        F.regexp_extract_all(text, F.col("pattern"), F.lit(0)), other))
-    between = F.split(text, F.col("pattern"), -1)
+        F.regexp_extract_all(text, F.col(pattern), F.lit(0)), other))
+    between = F.split(text, F.col(pattern), -1)
     filled = F.array_join(F.zip_with(
         between, F.col("surrogates"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return marked.withColumn(
-        "text", F.when(F.size("surrogates") > 0, filled).otherwise(text)).drop("redrawn", "pattern")
+        "text", F.when(F.size("surrogates") > 0, filled).otherwise(text)).drop(redraws, pattern)
 
 
-def surrogate_corpus(spark: SparkSession, data_dir: str, key: str = "replace this key") -> DataFrame:
+def surrogate_corpus(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """The corpus with surrogates for personal data, and how many each document has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_personal_data(docs, key).select(

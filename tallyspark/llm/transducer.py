@@ -60,6 +60,7 @@ class PieceTransducer:
         # A line feed outside every longer piece ends a word as a space does.
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if "\n" in inner
                                 else f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+        self.widest = max(len(p) for p in self.ids if not p.strip(SPACE)) if SPACE in self.ids else 0
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[str, bool], list[tuple[str, float, float]]] = {}
         self.known: dict[str, bytes] = {}
@@ -159,7 +160,48 @@ class PieceTransducer:
                 path = path[1:]
             else:
                 run = run[1:]
-        return [self.ids[p] for p in merge(run, self.ranks)] + path
+        return [self.ids[SPACE * size] for size, count in self.merge_spaces(len(run))
+                for _ in range(count)] + path
+
+    def merge_spaces(self, length: int) -> list[tuple[int, int]]:
+        """What merging makes of a run of spaces: sizes of pieces, and how many of each follow.
+
+        Equal neighbours merge from the left, all at one rank, so a run of equal
+        pieces is halved in one step unless a piece just made would merge first.
+        If that gives a widest piece, which never merges, before untouched spaces,
+        these go the same way.
+        """
+        def rank(*sizes: int) -> float:
+            return self.ranks.get(SPACE * sum(sizes), inf) if sum(sizes) <= self.widest else inf
+
+        runs = [(1, length)] if length else []
+        while True:
+            options = [(rank(size, size), 2 * i) for i, (size, count) in enumerate(runs) if count > 1]
+            options += [(rank(a, b), 2 * i + 1) for i, ((a, _), (b, _)) in enumerate(zip(runs, runs[1:]))]
+            lowest, place = min(options, default=(inf, 0))
+            if lowest == inf:
+                return runs
+            i, border = divmod(place, 2)
+            size, count = runs[i]
+            if border:
+                other, more = runs[i + 1]
+                new = [(size, count - 1), (size + other, 1), (other, more - 1)]
+                runs[i:i + 2] = new
+            else:
+                sooner = min(rank(2 * size, size), rank(2 * size, 2 * size),
+                             rank(runs[i - 1][0], 2 * size) if i else inf) <= lowest
+                pairs = 1 if sooner else count // 2
+                runs[i:i + 1] = [(2 * size, pairs), (size, count - 2 * pairs)]
+            joined: list[tuple[int, int]] = []
+            for size, count in runs:
+                if joined and joined[-1][0] == size:
+                    joined[-1] = (size, joined[-1][1] + count)
+                elif count:
+                    joined.append((size, count))
+            runs = joined
+            if len(runs) == 2 and runs[0][0] == self.widest and runs[1][0] == 1:
+                same = max(runs[1][1] // self.widest - 2, 0)
+                runs = [(self.widest, runs[0][1] + same), (1, runs[1][1] - same * self.widest)]
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a text as 32-bit integers; an empty text has none."""

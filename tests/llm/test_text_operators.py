@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -57,12 +59,20 @@ def test_encoding_equals_the_tokenizer(pieces):
     library = sentencepiece.SentencePieceProcessor(model_file=vocabulary.model_path())
     parts = ["the", "th", " ", "  ", "\n", "\t", "é", "漢", "😀", "ing", "<s>", "<0x0A>", "1", ".", "ou", "▁"]
     texts = ["".join(random.Random(s).choices(parts, k=s % 25)) for s in range(3000)]
-    for text in [*texts, prose(300, 2), " " * 40]:
+    runs = [f"{end}{' ' * n}{end}" for n in [*range(1, 300), 1999, 2000] for end in ("", "b")]
+    for text in [*texts, prose(300, 2), *runs]:
         ids = np.frombuffer(machine.encode(text), np.int32).tolist()
         assert ids == library.encode(text), text
         assert machine.decode(ids) == text.replace("▁", " ")
 
 
+def test_a_million_spaces_take_no_time(pieces):
+    machine = transducer.PieceTransducer(pieces)
+    begin = time.perf_counter()
+    ids = np.frombuffer(machine.encode("a" + " " * 1_000_000 + "b"), np.int32)
+    assert machine.decode(ids.tolist()) == "a" + " " * 1_000_000 + "b" and time.perf_counter() - begin < 10
+
+
 def test_lightest_path_of_a_unigram_vocabulary():
     pieces = (*[None] * 256, "▁", "a", "b", "ab", "▁a", "ba", "▁ab")
     scores = (*[0.0] * 256, -1.5, -2.0, -2.5, -3.0, -2.2, -2.6, -5.5)
@@ -236,6 +246,28 @@ def test_mentions_of_a_person_agree(documents):
     assert len(others) == len(given) + 1 and {o.split()[2] for o in others} == {plain}
 
 
+def test_other_words_are_no_names(spark, documents):
+    # All names here are made up.
+    rows = [(1, "Mr Smith Goes To Washington. To be sure, To Let."), (2, "Mr President, The White House is near Mr White. White left."),
+            (3, "Dr. Jane Rowan and Prof. Rowan met.")]
+    docs = documents(rows).selectExpr("*", "7 AS pattern", "8 AS redrawn", "9 AS of")
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs).collect()}
+    assert got[1]["text"].endswith(" To Washington. To be sure, To Let.") and "Smith" not in got[1]["text"]
+    assert got[2]["text"].startswith("Mr President, The White House is near Mr ") and got[2]["text"].count("White") == 1
+    assert "Rowan" not in got[3]["text"] and got[3]["text"].startswith("Dr. ") and " and Prof. " in got[3]["text"]
+    assert all((r["pattern"], r["redrawn"], r["of"]) == (7, 8, 9) for r in got.values())
+
+
+def test_crowded_forms_grow(spark):
+    # Made-up values. After many collisions surrogates grow, so a form with few values can't run out.
+    values = ["(55) 12 34", "123-45-6789", "4000 1234 5678 9010", "surname smith", "10.1.2.3"]
+    first, late = (surrogates.draw_part(F.col("v"), "k", F.lit(n)) for n in (0, surrogates.CROWDED))
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(
+        "v", first.alias("first"), late.alias("late")).collect()
+    longer = f"surname (?:{'|'.join(surrogates.SYLLABLES['latin'])}){{{surrogates.SYLLABLES_IN_NAME + 1}}}"
+    assert all(re.fullmatch(longer, r["late"]) or len(r["late"]) > len(r["first"]) for r in got), got
+
+
 def test_colliding_surrogates_are_drawn_again(documents):
     rows = [(i, f"{a}@{b}.example x") for i, (a, b) in enumerate((a, b) for a in "abcdefghijklm" for b in "abcdefghijklm")]
     got = surrogates.replace_personal_data(documents(rows), "k").select("surrogates").collect()
