@@ -12,7 +12,10 @@ that a reader can tell them apart and restore the text exactly.
 
 Turns are taken by ``turn``, nulls first; ties follow role and text. A null
 role or text counts as an empty one. A turn longer than the budget stands
-alone in a window that is too long: no text is cut.
+alone in a window that is too long: no text is cut. The system turn is left out
+of a window in which it leaves no room for the turn that opens it.
+
+Tokens are those of the piece encoder, with all line breaks and blanks.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.longest_match import count_pieces
+from tallyspark.llm.transducer import encode_text
 from tallyspark.llm.vocabulary import read_vocabulary
 
 BUDGET_TOKENS = 2048
@@ -82,11 +85,12 @@ def cut_windows(turns: Iterator[Turn], budget: int, history: int
     for number, turn in enumerate(turns):
         if window and used + turn.tokens > budget:
             yield window, repeated
-            room = min(history, budget - turn.tokens - sum(t.tokens for t in system))
+            lead = system if turn.tokens + sum(t.tokens for t in system) <= budget else []
+            room = min(history, budget - turn.tokens - sum(t.tokens for t in lead))
             while before and kept > room:
                 kept -= before.popleft().tokens
-            window = [*system, *before]
-            repeated, used = len(window), kept + sum(t.tokens for t in system)
+            window = [*lead, *before]
+            repeated, used = len(window), kept + sum(t.tokens for t in lead)
         window.append(turn)
         used += turn.tokens
         if number == 0 and turn.role == "system":
@@ -143,7 +147,7 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = H
 
     Returns one row per window: ``conv_id``, its number, its turns, how many of
     them only repeat earlier ones, its tokens, the formatted text and the
-    spans to learn. Tokens are word pieces plus a few for the marks.
+    spans to learn. Tokens are those of the texts plus a few for the marks.
 
     Rows are shuffled by conversation and sorted, then read as a stream, so a
     conversation of any length needs the memory of one window.
@@ -155,8 +159,7 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = H
                .sortWithinPartitions("conv_id", "turn", "role", "text"))
     counted = ordered.select(
         "conv_id", "role", "text",
-        (count_pieces(F.col("text"), read_vocabulary(model))["n_tokens"] + MARK_TOKENS)
-        .alias("tokens"))
+        (F.size(encode_text(F.col("text"), read_vocabulary(model))) + MARK_TOKENS).alias("tokens"))
 
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:

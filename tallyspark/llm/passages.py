@@ -1,14 +1,19 @@
 """Remove passages that other documents contain already.
 
-Texts are cut into variable chunks where a gear rolling hash of the last 16
-bytes is small. A cut depends on those bytes alone, so text inserted earlier
-moves the chunks but leaves them equal. Chunks are compared by digest: the
-document with the smallest id keeps a chunk, later ones lose it.
-
-A single short chunk proves little, so only runs of repeated chunks of at
-least 100 bytes are removed. At both ends of a repeated passage, the part up
-to the first common cut stays. Chunks are 32 bytes long on average, which
-leaves whole ones inside any passage of 50 words.
+Texts are cut into variable chunks with a gear rolling hash of the last 16
+bytes: of any ``REACH`` places in a row, the one with the smallest hash is a
+cut. A cut depends on the text around it alone, so text inserted earlier moves
+the chunks but leaves them equal, and no stretch of ``REACH`` bytes is without
+one.
+
+A single chunk proves little. So each chunk is compared together with those
+after it, up to ``RUN_BYTES`` at least: such a run counts as repeated if one
+earlier document, or the text itself further up, holds the whole of it. The
+document with the smallest id keeps a run, later ones lose it. Overlapping
+runs are removed together if they span ``LEAST_REMOVED`` bytes.
+
+A shared passage of at least ``sure_bytes()``, which 50 words of prose exceed,
+is always found. At both of its ends, the part up to a common cut stays.
 """
 
 from __future__ import annotations
@@ -21,60 +26,89 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources.tables import read_table
 
-MEAN_BYTES = 32
-LONGEST_BYTES = 512
+HASHED_BYTES = 16
+REACH = 48
+RUN_BYTES = 64
 LEAST_REMOVED = 100
 
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 
 
-def cut_chunks(raw: bytes, mean: int = MEAN_BYTES, longest: int = LONGEST_BYTES) -> np.ndarray:
+def sure_bytes() -> int:
+    """Length from which a shared passage is found wherever its cuts fall."""
+    return HASHED_BYTES - 1 + 2 * REACH + RUN_BYTES + LEAST_REMOVED
+
+
+def cut_chunks(raw: bytes, reach: int = REACH) -> np.ndarray:
     """Borders of the chunks of a text, its ends included; characters stay whole."""
     data = np.frombuffer(raw, np.uint8)
     rolled = _GEAR[data]
     for step in (1, 2, 4, 8):
         rolled[step:] += rolled[:-step] << np.uint32(step)
-    small = rolled < 2**32 // mean
-    # Equal bytes in a row would cut everywhere: only the first such place counts.
-    small[1:] &= ~small[:-1]
-    cuts = np.flatnonzero(small) + 1
-    cuts = np.concatenate([[0], cuts[cuts < len(data)], [len(data)]])
-    wide = np.flatnonzero(np.diff(cuts) > longest)
-    if len(wide):
-        cuts = np.unique(np.concatenate(
-            [cuts, *(np.arange(cuts[i], cuts[i + 1], longest) for i in wide)]))
-    inside = cuts[1:-1]
-    return np.concatenate([[0], inside[(data[inside] & 0xC0) != 0x80], [len(data)]])
-
-
-def chunk_digests(raw: bytes, cuts: np.ndarray) -> np.ndarray:
-    """One 64-bit digest for each chunk."""
-    places = cuts.tolist()
-    return np.fromiter(
-        (xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(places, places[1:])),
-        np.uint64, len(places) - 1).view(np.int64)
-
-
-def repeated_spans(digests: np.ndarray, cuts: np.ndarray, elsewhere: np.ndarray,
-                   least: int = LEAST_REMOVED) -> list[tuple[int, int]]:
-    """Byte spans of long runs of chunks that occur elsewhere, or earlier in the same text."""
+    least = rolled.astype(np.uint64) << np.uint64(32) | np.arange(len(data), dtype=np.uint64)
+    width = 1
+    while width < reach:
+        step = min(width, reach - width)
+        least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
+        width += step
+    places = (least & np.uint64(2**32 - 1)).astype(np.int64) + 1
+    cuts = places[np.flatnonzero(np.diff(places, prepend=-1))]
+    # Text that repeats itself at short range has equal hashes everywhere: one cut per reach is enough.
+    order = np.arange(len(cuts))
+    alike = (np.diff(cuts, prepend=-reach) < reach) & (np.diff(rolled[cuts - 1], prepend=0) == 0)
+    stretch = (cuts - cuts[np.maximum.accumulate(np.where(alike, 0, order))]) // reach if len(cuts) else cuts
+    cuts = cuts[~alike | (np.diff(stretch, prepend=0) != 0)]
+    cuts = cuts[cuts < len(data)]
+    return np.concatenate([[0], cuts[(data[cuts] & 0xC0) != 0x80], [len(data)]])
+
+
+def run_ends(cuts: np.ndarray, least: int = RUN_BYTES) -> np.ndarray:
+    """For each chunk, the end of the shortest run from it on that has ``least`` bytes.
+
+    Runs at the end of a text that are too short have none, so there are fewer ends than chunks.
+    """
+    ends = np.searchsorted(cuts, cuts[:-1] + least)
+    return cuts[ends[ends < len(cuts)]]
+
+
+def run_digests(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit digest for each run."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())),
+                       np.uint64, len(ends)).view(np.int64)
+
+
+def repeated_spans(raw: bytes, elsewhere: np.ndarray, least: int = LEAST_REMOVED
+                   ) -> list[tuple[int, int]]:
+    """Byte spans covered by runs that occur elsewhere, or earlier in the same text."""
+    cuts = cut_chunks(raw)
+    ends = run_ends(cuts)
+    starts = cuts[:len(ends)]
+    digests = run_digests(raw, starts, ends)
     again = np.ones(len(digests), bool)
     again[np.unique(digests, return_index=True)[1]] = False
     again |= np.isin(digests, elsewhere)
-    edges = np.flatnonzero(np.diff(again, prepend=False, append=False))
-    return [(a, b) for a, b in zip(cuts[edges[::2]].tolist(), cuts[edges[1::2]].tolist())
-            if b - a >= least]
+    spans: list[tuple[int, int]] = []
+    for a, b in zip(starts[again].tolist(), ends[again].tolist()):
+        if spans and a < spans[-1][1]:
+            spans[-1] = (spans[-1][0], b)
+        else:
+            spans.append((a, b))
+    return [(a, b) for a, b in spans if b - a >= least]
 
 
-def text_chunks(text: Column) -> Column:
-    """Distinct chunk digests of a text; none for a null or empty one."""
+def text_runs(text: Column) -> Column:
+    """Distinct digests of the runs of a text; none for a null or short one."""
 
     @F.arrow_udf("array<bigint>")
     def cut(texts: pa.Array) -> pa.Array:
-        found = [np.unique(chunk_digests(raw, cut_chunks(raw))) if raw else np.empty(0, np.int64)
-                 for raw in texts.cast(pa.binary()).to_pylist()]
+        found = []
+        for raw in texts.cast(pa.binary()).to_pylist():
+            cuts = cut_chunks(raw or b"")
+            ends = run_ends(cuts)
+            found.append(np.unique(run_digests(raw or b"", cuts[:len(ends)], ends)))
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+        return pa.ListArray.from_arrays(
+            pa.array(offsets), pa.array(np.concatenate([*found, np.empty(0, np.int64)])))
 
     return cut(text)
 
@@ -91,8 +125,7 @@ def remove_spans(text: Column, elsewhere: Column) -> Column:
                 left.append(raw)
                 removed.append([])
                 continue
-            cuts = cut_chunks(raw)
-            spans = repeated_spans(chunk_digests(raw, cuts), cuts, values[a:b])
+            spans = repeated_spans(raw, values[a:b])
             starts, ends = [0, *(e for _, e in spans)], [*(s for s, _ in spans), len(raw)]
             left.append(b"".join(raw[s:e] for s, e in zip(starts, ends)))
             removed.append([raw[s:e].decode() for s, e in spans])
@@ -112,10 +145,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     earlier documents. A full copy of an earlier document ends up empty.
     """
     docs = docs.select("doc_id", "text")
-    chunks = docs.select("doc_id", F.explode(text_chunks(F.col("text"))).alias("digest"))
-    holders = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    runs = docs.select("doc_id", F.explode(text_runs(F.col("text"))).alias("digest"))
+    holders = (runs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                .where("first < last").select("digest", "first"))
-    later = (chunks.join(holders, "digest").where("doc_id > first")
+    later = (runs.join(holders, "digest").where("doc_id > first")
              .groupBy("doc_id").agg(F.collect_set("digest").alias("elsewhere")))
     nothing = F.array().cast("array<bigint>")
     cleaned = docs.join(later, "doc_id", "left").select(

@@ -328,8 +328,12 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     if not redrawn.isEmpty():
         found = docs.select(F.col("doc_id").alias(owner), F.explode(F.flatten(
             F.transform(entities(text), drawn_parts))).alias("value"))
-        attempts = (found.join(redrawn, "value").distinct().groupBy(owner).agg(
-            F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias(redraws)))
+        # Written first, so that Spark knows its size and need not shuffle texts for a few redraws.
+        path = f"{new_work_dir(docs.sparkSession, 'surrogates')}/attempts"
+        (found.join(redrawn, "value").distinct().groupBy(owner).agg(
+            F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias(redraws))
+         .write.parquet(path))
+        attempts = docs.sparkSession.read.parquet(path)
         marked = docs.join(attempts, docs["doc_id"].eqNullSafe(attempts[owner]), "left").drop(owner)
 
     def other(value: Column) -> Column:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from math import inf
 
@@ -33,10 +34,34 @@ from tallyspark.llm.vocabulary import SPACE, Vocabulary, merge, read_vocabulary
 from tallyspark.sources.tables import read_table
 
 # Paths a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 64
 
 
+class KnownPaths(dict):
+    """Piece ids of words, found when first asked for and kept for short words.
+
+    No piece reads across two characters that are neighbours in none. So a last
+    sign such as a comma is looked up apart, and its word is searched once.
+    """
+
+    def __init__(self, find: Callable[[str], list[int]], neighbours: set[str]):
+        super().__init__()
+        self.find, self.neighbours = find, neighbours
+
+    def __missing__(self, word: str) -> bytes:
+        if (1 < len(word) <= LONGEST_REMEMBERED and word[-1] != SPACE
+                and word[-2:] not in self.neighbours):
+            path = self[word[:-1]] + self[word[-1]]
+        else:
+            path = array("i", self.find(word)).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = path
+        return path
+
+
 class PieceTransducer:
     """The composed machine of one vocabulary."""
 
@@ -58,12 +83,13 @@ class PieceTransducer:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece reads on past the end of a word")
         # A line feed outside every longer piece ends a word as a space does.
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if "\n" in inner
-                                else f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+        self.lines_apart = "\n" not in inner
+        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+" if self.lines_apart
+                                else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.widest = max(len(p) for p in self.ids if not p.strip(SPACE)) if SPACE in self.ids else 0
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[str, bool], list[tuple[str, float, float]]] = {}
-        self.known: dict[str, bytes] = {}
+        self.known = KnownPaths(self.shortest_path, {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)})
         # Bytes of each piece for decoding, the space marks read as spaces.
         self.output = [(p or "").replace(SPACE, " ").encode() for p in self.pieces]
         for value, number in enumerate(self.byte_ids):
@@ -205,19 +231,16 @@ class PieceTransducer:
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a text as 32-bit integers; an empty text has none."""
-        if not text:
-            return b""
-        known = self.known
-        return b"".join([known.get(w) or self._learn(w)
-                         for w in self.words.findall(SPACE + text.replace(" ", SPACE))])
-
-    def _learn(self, word: str) -> bytes:
-        path = array("i", self.shortest_path(word)).tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            self.known[word] = path
-        return path
+        return b"".join(map(self.known.__getitem__, self.split(text))) if text else b""
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, each with the space marks before it."""
+        marked = SPACE + text.replace(" ", SPACE)
+        if SPACE * 2 in marked or "\0" in marked:
+            return self.words.findall(marked)
+        # Without runs of spaces, plain splits find the same words sooner.
+        marked = marked.replace(SPACE, f"\0{SPACE}")
+        return (marked.replace("\n", "\0\n\0") if self.lines_apart else marked).split("\0")
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; broken bytes become replacement characters."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -49,6 +50,17 @@ def test_quality_rules(documents):
         i for i, _ in rows if got[i]["kept"]]
 
 
+def test_bands_reject_what_the_word_rule_keeps(documents):
+    # Made-up junk with many different words: encoded bytes, and phrases that differ in a number only.
+    code = base64.b64encode(random.Random(1).randbytes(9000)).decode()
+    rows = [(1, " ".join(code[i:i + 64] for i in range(0, len(code), 64))),
+            (2, " ".join(f"shipped box {random.Random(i).randrange(10**4)}" for i in range(300))),
+            *[(10 + n, prose(n, n)) for n in (60, 150, 400, 900, 3000)]]
+    got = {r["doc_id"]: r for r in compression.judge_documents(documents(rows)).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if not r["kept"]} == {1, 2}
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return vocabulary.read_vocabulary()
@@ -120,8 +132,13 @@ def test_chats_are_read_back_whole(spark):
              for c in range(12) for t, r in enumerate(["system", *["user", "assistant"] * rnd.randrange(6)])]
     table = spark.createDataFrame([*turns, (50, None, None, None)], "conv_id bigint, turn int, role string, text string")
     windows = chat.chat_windows(table, budget=200, history=60)
-    assert windows.where("n_tokens > 200 and n_turns - n_repeated > 1").isEmpty()
-    assert windows.where("window > 0 and formatted not like '<s>system%'").isEmpty()
+    assert windows.where("n_tokens > 200 and n_turns > 1").isEmpty()
+    # Only a system turn that leaves no room for the window's first new turn is left out.
+    own = {(r["conv_id"], r["window"]): r for r in windows.collect()}
+    for (conv, number), r in own.items():
+        if number and not r["formatted"].startswith("<s>system"):
+            system = own[conv, 0]
+            assert r["n_repeated"] == 0 and (system["n_turns"] > 1 or system["n_tokens"] + r["n_tokens"] > 200)
     got = {r["conv_id"]: r for r in chat.window_digests(windows).collect()}
     for conv in range(12):
         own = [(r, x or "") for c, _, r, x in turns if c == conv]
@@ -187,6 +204,20 @@ def test_shared_passages_stay_once(documents):
     assert got[90]["text"] is None and got[91]["text"] == ""
 
 
+def test_every_shared_passage_is_found_and_none_invented(documents):
+    shared = [prose(60, 900 + i) for i in range(200)]
+    assert min(len(p) for p in shared) >= passages.sure_bytes()
+    rows = [(i, f"{prose(10 + i % 30, i)} {p} {prose(20, 300 + i)}") for i, p in enumerate(shared)]
+    rows += [(1000 + i, f"{prose(15, 600 + i)} {p}{prose(25, 1500 + i)}") for i, p in enumerate(shared)]
+    # Short phrases in a row, each from another document, are no passage.
+    rows.append((3000, " ".join(p[40 * (i % 3):40 * (i % 3) + 50] for i, p in enumerate(shared))))
+    got = {r["doc_id"]: r for r in passages.remove_repeated_passages(documents(rows)).collect()}
+    assert all(got[1000 + i]["repeats"] and not got[i]["repeats"] for i in range(len(shared)))
+    assert not got[3000]["repeats"]
+    for r in got.values():
+        assert all(any(p in text for i, text in rows if i < r["doc_id"]) for p in r["passages"])
+
+
 def test_surrogates_keep_kind_and_identity(documents):
     # All personal data here is made up.
     text = "Mail ann.lee@site.example or +1 (555) 555-0101, card 4000 1234 5678 9010, from 10.1.2.3. Mrs Ann Lee"
@@ -288,6 +319,20 @@ def test_fitted_cells_meet_their_totals(documents):
     assert not any(r["kept"] for r in mixed if r["doc_id"] in (5090, 5091, 5092))
 
 
+def test_given_shares_are_met_or_reported(documents):
+    rows = [(i, prose(20, i)) for i in range(6000)]
+    docs = documents(rows).withColumn("size", F.when(F.col("doc_id") % 10 == 0, "rare").otherwise("common"))
+    sides = {"size": F.col("size"), "half": F.col("doc_id") % 2}
+    # "rare" has a tenth of the documents, all of them in half 0, and can give a fifth of half the corpus.
+    got = mixing.mix_documents(docs, sides, {}, 0.5, {"size": {"rare": 0.19, "common": 0.81}, "half": {"0": 0.3, "1": 0.7}})
+    kept = got.where("kept").collect()
+    assert sum(r["size"] == "rare" for r in kept) / len(kept) == pytest.approx(0.19, abs=0.02)
+    assert sum(r["doc_id"] % 2 for r in kept) / len(kept) == pytest.approx(0.7, abs=0.02)
+    assert got.agg(F.max("unmet")).first()[0] <= mixing.TOLERANCE
+    far = mixing.mix_documents(docs, sides, {}, 0.5, {"size": {"rare": 0.5, "common": 0.5}})
+    assert far.where("size = 'rare'").agg(F.min("unmet")).first()[0] > 0.5
+
+
 def test_fingerprints_add_up(spark):
     rows = [("a b. c\nd", "d\na b. c", "x, y\n\nz"), ("", "", "q"), (None, "", "é\né"), ("p\np", "p\np", "p")]
     table = spark.createDataFrame(rows, "a string, b string, c string")
