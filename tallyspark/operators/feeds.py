@@ -24,6 +24,7 @@ from tallyspark.operators.reshape import (
     canonicalize_ids,
     conform,
     distinct_first,
+    drop_columns,
     drop_nulls,
     filter_equals,
     filter_sentinel,
@@ -60,8 +61,8 @@ def clean_country_feed(feed: DataFrame, country: str = TARGET_COUNTRY,
     Lines with a null date or count after coercion fall out; negative counts
     stay. ``line_no`` (first line of each kept triple) is carried for load order.
     """
-    kept = distinct_first(filter_equals(feed, "country_code", country),
-                          ["date_reported", "new_cases", "new_deaths"], "line_no")
+    own = drop_columns(filter_equals(feed, "country_code", country), "country_code")
+    kept = distinct_first(own, ["date_reported", "new_cases", "new_deaths"], "line_no")
     typed = kept.select(
         "line_no",
         repair_date(F.col("date_reported")).alias("report_date"),
@@ -115,15 +116,17 @@ def first_department_codes(lines: DataFrame) -> DataFrame:
             .select(F.col("departamento").alias("department_name"), "first_code", "codes_seen"))
 
 
-def clean_municipal_feed(spark: SparkSession, wide: DataFrame) -> DataFrame:
+def clean_municipal_feed(spark: SparkSession, wide: DataFrame,
+                         cleaned: MunicipalLines | None = None) -> DataFrame:
     """Long daily municipal case rows in the combined schema, with canonical
     department codes, plus the load-order columns.
 
     One row per kept line and valid date header whose cell reads as an
     integer; deaths are 0. Headers with an impossible date are skipped here
-    and reported by :func:`municipal_rejects`.
+    and reported by :func:`municipal_rejects`. ``cleaned`` are the feed's lines if
+    the caller has them already.
     """
-    cleaned = municipal_lines(spark, wide)
+    cleaned = cleaned or municipal_lines(spark, wide)
     lines = cleaned.lines
     firsts = first_value_per_key(
         lines.select("line_no", "departamento",
@@ -171,7 +174,8 @@ REJECT_COLUMNS = ["line_no", "date_header", "reason", "departamento", "municipio
                   "codigo_municipio"]
 
 
-def municipal_rejects(spark: SparkSession, wide: DataFrame) -> DataFrame:
+def municipal_rejects(spark: SparkSession, wide: DataFrame,
+                      cleaned: MunicipalLines | None = None) -> DataFrame:
     """Municipal data that cannot load, one row per reject.
 
     * ``no_municipality_code``: a kept line whose municipality code is not an
@@ -180,7 +184,7 @@ def municipal_rejects(spark: SparkSession, wide: DataFrame) -> DataFrame:
       impossible.
     Each row carries the line's raw identifying text.
     """
-    cleaned = municipal_lines(spark, wide)
+    cleaned = cleaned or municipal_lines(spark, wide)
     lines = cleaned.lines
     code = integer_text(F.col("codigo_municipio"))
     ident = [F.col("departamento"), F.col("municipio"), F.col("codigo_municipio")]
@@ -200,10 +204,11 @@ def municipal_rejects(spark: SparkSession, wide: DataFrame) -> DataFrame:
 
 
 def combine_feeds(spark: SparkSession, country_feed: DataFrame, wide: DataFrame,
-                  country: str = TARGET_COUNTRY, year: int = TARGET_YEAR) -> DataFrame:
+                  country: str = TARGET_COUNTRY, year: int = TARGET_YEAR,
+                  cleaned: MunicipalLines | None = None) -> DataFrame:
     """Cleaned municipal rows, then cleaned national rows, in the combined
     schema plus the load-order columns (no positions assigned yet)."""
-    municipal = clean_municipal_feed(spark, wide)
+    municipal = clean_municipal_feed(spark, wide, cleaned)
     national = clean_country_feed(country_feed, country, year)
     national_rows = conform(national, f"{COMBINED_DDL}, {LINE_NO} BIGINT", {}).select(
         "*", F.lit(1).alias(FEED_RANK), F.lit(0).alias(HEADER_POS),

@@ -19,25 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.constraints import NAME_LIMIT
 from tallyspark.operators.ordered import with_running_sums
+from tallyspark.operators.reshape import select_rename
 
 LOCATED_ORDER = ["report_date", "municipality_id", "id"]
 NATIONAL_ORDER = ["report_date", "id"]
 
-# Row bound under which a per-date national table is broadcast to the
-# located side; above it the join is left to the planner.
-BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it to at most ``max_rows`` rows.
-
-    The count stops at ``max_rows + 1`` rows, so a large input is not read
-    in full just to learn that it is too large. Larger inputs are returned
-    unhinted, so Spark chooses a shuffle join and adaptive execution splits
-    skewed partitions.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def located_records(daily_record: DataFrame, municipality: DataFrame,
                     department: DataFrame) -> DataFrame:
@@ -89,15 +75,13 @@ def merged_by_date(located: DataFrame, national_cum: DataFrame) -> DataFrame:
 
     A date with two national rows doubles its located rows; located dates
     without a national row drop out. Deaths and their running total come
-    from the national fact. National facts number one per day, so the
-    national side is broadcast after a size check.
+    from the national fact.
     """
-    nat = national_cum.select(
-        F.col("id").alias("national_id"), "report_date",
-        F.col("deaths").alias("deaths"), "cum_deaths")
+    nat = select_rename(national_cum, {"id": "national_id", "report_date": "report_date",
+                                       "deaths": "deaths", "cum_deaths": "cum_deaths"})
     loc = located.select(F.col("id").alias("located_id"), "report_date", "population",
                          "municipality_name", "department_name")
-    return (loc.join(bounded_broadcast(nat), "report_date")
+    return (loc.join(nat, "report_date")
             .select("located_id", "national_id", "report_date", "deaths", "population",
                     "municipality_name", "department_name", "cum_deaths"))
 
@@ -123,7 +107,7 @@ def merged_measures(located: DataFrame, national_cum: DataFrame, key: str) -> Da
                F.count(F.lit(1)).alias("n_loc"),
                F.sum(F.col("population").cast("decimal(38,0)")).alias("pop_sum"),
                F.count("population").alias("pop_n")))
-    paired = loc.join(bounded_broadcast(per_date), "report_date")
+    paired = loc.join(per_date, "report_date")
     return paired.groupBy(key).agg(
         F.sum(F.col("n_loc") * F.col("n_nat")).alias("merged_rows"),
         F.sum(F.col("n_loc") * F.col("nat_deaths")).alias("deaths"),

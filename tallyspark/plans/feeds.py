@@ -76,9 +76,18 @@ SELECT {_IDS}, {sql_header('col')} AS date_header, cell
 FROM (FROM municipal_feed UNPIVOT INCLUDE NULLS (cell FOR col IN ({_DATE_COLUMNS})))"""
 
 
-def write_rejects(spark: SparkSession, wide: DataFrame, path: str) -> None:
+def write_rejects(spark: SparkSession, wide: DataFrame, path: str,
+                  cleaned: clean.MunicipalLines | None = None) -> None:
     """Write the municipal data that cannot load, with reasons, to a new table."""
-    clean.municipal_rejects(spark, wide).select(*clean.REJECT_COLUMNS).write.parquet(path)
+    clean.municipal_rejects(spark, wide, cleaned).select(*clean.REJECT_COLUMNS).write.parquet(path)
+
+
+def staged_lines(spark: SparkSession, wide: DataFrame) -> clean.MunicipalLines:
+    """The municipal feed's distinct lines, written once for what loads and what doesn't."""
+    cleaned = clean.municipal_lines(spark, wide)
+    path = f"{new_work_dir(spark, 'municipal_lines')}/lines"
+    cleaned.lines.write.parquet(path)
+    return cleaned._replace(lines=spark.read.parquet(path))
 
 
 def clean_country_feed(spark: SparkSession, data_dir: str, country: str = clean.TARGET_COUNTRY,
@@ -110,8 +119,9 @@ def clean_municipal_feed(spark: SparkSession, data_dir: str,
     written to the new table ``rejects``, by default in the shared work folder.
     """
     wide = source.read_municipal_feed(spark, data_dir)
-    write_rejects(spark, wide, rejects or f"{new_work_dir(spark, 'municipal_feed')}/rejects")
-    return clean.clean_municipal_feed(spark, wide).select(*clean.COMBINED_COLUMNS)
+    cleaned = staged_lines(spark, wide)
+    write_rejects(spark, wide, rejects or f"{new_work_dir(spark, 'municipal_feed')}/rejects", cleaned)
+    return clean.clean_municipal_feed(spark, wide, cleaned).select(*clean.COMBINED_COLUMNS)
 
 
 _MUNICIPAL_LINES_CTE = f"""dedup AS (

@@ -17,7 +17,7 @@ from tallyspark.functions.numbers import fits_int32
 from tallyspark.operators import load, model
 from tallyspark.operators import feeds as clean
 from tallyspark.operators.ordered import with_positions
-from tallyspark.plans.feeds import COMBINED_CTE, take_in_files, write_rejects
+from tallyspark.plans.feeds import COMBINED_CTE, staged_lines, take_in_files, write_rejects
 from tallyspark.session import new_work_dir
 from tallyspark.sources import feeds as source
 from tallyspark.sources.tables import read_stored_tables, read_table, table_path
@@ -39,6 +39,7 @@ def batched_fact_load(spark: SparkSession, data_dir: str, fail: Iterable[int] =
     batches are set aside whole. Returns ``(batch_id, rows, status)``."""
     t = read_stored_tables(spark, data_dir)
     root = root or new_work_dir(spark, "batched_fact_load")
+    load.create_tables(spark, root)
     status = load.first_pass(_batched(spark, data_dir), t.municipality.select("id"),
                              table_path(root, "daily_record"), f"{new_run_dir(root)}/aside", fail)
     return status.select("batch_id", F.col("rows").cast("bigint"), "status")
@@ -65,6 +66,7 @@ def retry_failed_batches(spark: SparkSession, data_dir: str, fail_once: Iterable
     final_status)``."""
     t = read_stored_tables(spark, data_dir)
     root = root or new_work_dir(spark, "retry_failed_batches")
+    load.create_tables(spark, root)
     outcome = load.load_with_retry(_batched(spark, data_dir), t.municipality.select("id"),
                                    table_path(root, "daily_record"), new_run_dir(root),
                                    fail_once, fail_always)
@@ -183,9 +185,10 @@ def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or new_work_dir(spark, "etl_full_refresh")
     edition = new_run_dir(root)
     wide = source.read_municipal_feed(spark, data_dir)
-    write_rejects(spark, wide, table_path(edition, "feed_rejects"))
+    cleaned = staged_lines(spark, wide)
+    write_rejects(spark, wide, table_path(edition, "feed_rejects"), cleaned)
     combined = clean.combine_feeds(spark, source.read_country_feed(spark, data_dir), wide,
-                                   country, year)
+                                   country, year, cleaned)
     facts = clean.with_load_positions(combined, "id")
 
     places = model.first_places(facts, "id").checkpoint()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import model
 from tallyspark.operators.constraints import union_all
+from tallyspark.operators.ordered import sort_rows
 from tallyspark.operators.rankings import rank_by_value, ranked_totals
 from tallyspark.plans.sqltext import LOCATED_CTE, MERGED_PRELUDE
 from tallyspark.plans.warehouse import _located, _national_cum
@@ -25,13 +26,13 @@ TOP_K = 10
 
 
 def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Located records and cases per department, ranked by records."""
+    """Located records and cases per department, ranked and sorted by records."""
     totals = (_located(spark, data_dir).groupBy("department_name")
               .agg(F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"))
               .where(F.col("department_name").isNotNull()))
-    ranked = rank_by_value(totals, "department_name", "records")
-    return ranked.select("department_name", F.col("records").cast("bigint"),
-                         F.col("cases").cast("bigint"), "rank")
+    ranked = rank_by_value(totals, "department_name", "records").select(
+        "department_name", F.col("records").cast("bigint"), F.col("cases").cast("bigint"), "rank")
+    return sort_rows(ranked, "records", descending=True, tie_breakers=["department_name"])
 
 
 DEPARTMENT_OVERVIEW_SQL = f"""WITH {LOCATED_CTE}

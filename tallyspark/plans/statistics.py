@@ -18,6 +18,7 @@ from tallyspark.operators import model, stats
 from tallyspark.operators.constraints import union_all
 from tallyspark.operators.rankings import value_counts_ranked
 from tallyspark.plans.rankings import TOP_K, panels_from
+from tallyspark.operators.reshape import drop_columns, select_numeric
 from tallyspark.plans.sqltext import LOCATED_CTE, MERGED_PRELUDE, NATIONAL_CUM_CTE
 from tallyspark.plans.warehouse import _located, _national_cum
 
@@ -257,9 +258,15 @@ SELECT 'cum_deaths~population', cum_deaths, population, count(*) FROM merged
 WHERE cum_deaths IS NOT NULL AND population IS NOT NULL GROUP BY cum_deaths, population"""
 
 
+def _measures(national: DataFrame) -> DataFrame:
+    """The numeric columns of the national frame, its id left out."""
+    return select_numeric(drop_columns(national, "id"))
+
+
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson r of every pair of national cases, deaths and cumulative deaths."""
-    return stats.pearson_matrix(_national_cum(spark, data_dir), NATIONAL_COLUMNS)
+    """Pearson r of every pair of the national frame's numeric columns."""
+    measures = _measures(_national_cum(spark, data_dir))
+    return stats.pearson_matrix(measures, measures.columns)
 
 
 def _pairs_sql(columns: list[str], body) -> str:
@@ -278,8 +285,9 @@ PEARSON_MATRIX_SQL = f"WITH {NATIONAL_CUM_CTE}\n" + _pairs_sql(NATIONAL_COLUMNS,
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman rho of every pair of national cases, deaths and cumulative deaths."""
-    return stats.spearman_matrix(_national_cum(spark, data_dir), NATIONAL_COLUMNS)
+    """Spearman rho of every pair of the national frame's numeric columns."""
+    measures = _measures(_national_cum(spark, data_dir))
+    return stats.spearman_matrix(measures, measures.columns)
 
 
 def _spearman_cell(x: str, y: str) -> str:
@@ -297,11 +305,11 @@ SPEARMAN_MATRIX_SQL = f"WITH {NATIONAL_CUM_CTE}\n" + _pairs_sql(NATIONAL_COLUMNS
 
 def heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman cells of the national frame, rounded to two decimals."""
-    national = _national_cum(spark, data_dir)
+    measures = _measures(_national_cum(spark, data_dir))
     parts = [m.select(F.lit(method).alias("method"), "col_x", "col_y",
                       F.round("r", 2).alias("value"))
-             for method, m in (("pearson", stats.pearson_matrix(national, NATIONAL_COLUMNS)),
-                               ("spearman", stats.spearman_matrix(national, NATIONAL_COLUMNS)))]
+             for method, m in (("pearson", stats.pearson_matrix(measures, measures.columns)),
+                               ("spearman", stats.spearman_matrix(measures, measures.columns)))]
     return union_all(parts)
 
 

@@ -77,22 +77,6 @@ def test_merged_rankings_never_build_merged_rows(spark, small_dir):
     assert text.count("HashAggregate") >= 6
 
 
-def test_broadcast_only_within_the_row_bound(spark):
-    big = spark.range(0, 50).withColumnRenamed("id", "k")
-    facts = spark.range(0, 200).selectExpr("id % 50 AS k", "id")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        hinted = facts.join(model.bounded_broadcast(big, max_rows=50), "k")
-        unhinted = facts.join(model.bounded_broadcast(big, max_rows=49), "k")
-        assert "BroadcastHashJoin" in plan_text(hinted)
-        assert "BroadcastHashJoin" not in plan_text(unhinted)
-        assert hinted.count() == unhinted.count() == 200
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 def test_constraint_audit_reads_the_facts_at_most_twice(spark, small_dir):
     # One aggregation for duplicate ids, one pass for every row-level rule.
     text = plan_text(warehouse.stored_constraint_audit(spark, small_dir))

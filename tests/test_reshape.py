@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import reshape
+from tallyspark.operators.ordered import sort_rows
+from tallyspark.operators.reshape import select_rename
 from tallyspark.sources.feeds import read_country_feed, read_csv_feed, require_columns
 
 
@@ -110,3 +112,15 @@ def test_csv_line_numbers_follow_file_order_across_splits(spark, tmp_path):
     assert [r["line_no"] for r in rows] == list(range(1, 3001))
     assert [int(r["new_cases"]) for r in rows] == list(range(3000))
     assert rows[1]["country_code"] == "NA"
+
+
+def test_select_rename_keeps_order(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert select_rename(df, {"c": "x", "a": "c"}).first().asDict() == {"x": 3, "c": 1}
+
+
+def test_sort_rows_puts_nulls_last(spark):
+    df = spark.createDataFrame([(1, "b"), (None, "a"), (3, "d"), (1, "a")], "n int, k string")
+    down = sort_rows(df, "n", descending=True, tie_breakers=["k"]).collect()
+    assert [tuple(r) for r in down] == [(3, "d"), (1, "a"), (1, "b"), (None, "a")]
+    assert [r["n"] for r in sort_rows(df, "n").collect()] == [1, 1, 3, None]
