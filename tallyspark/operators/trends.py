@@ -137,8 +137,9 @@ def growth_rates(days: DataFrame, key: list[str]) -> DataFrame:
 
     def halve(bounds: Column, _: Column) -> Column:
         middle = (bounds["low"] + bounds["high"]) / 2
-        return F.when(expected(middle)["day"] < mean_day(middle), F.struct(middle.alias("low"), bounds["high"].alias("high"))
-                      ).otherwise(F.struct(bounds["low"].alias("low"), middle.alias("high")))
+        higher = F.struct(middle.alias("low"), bounds["high"].alias("high"))
+        lower = F.struct(bounds["low"].alias("low"), middle.alias("high"))
+        return F.when(expected(middle)["day"] < mean_day(middle), higher).otherwise(lower)
 
     start = F.struct(F.lit(-MOST_GROWTH).alias("low"), F.lit(MOST_GROWTH).alias("high"))
     found = F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), start, halve, lambda b: b["low"])
