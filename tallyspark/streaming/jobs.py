@@ -28,6 +28,7 @@ from tallyspark.functions.numbers import integer_text
 from tallyspark.operators import model
 from tallyspark.operators.load import read_if_present
 from tallyspark.operators.outbreaks import OUTBREAK_GAP_DAYS, case_days, split_outbreaks
+from tallyspark.operators.reshape import spread
 from tallyspark.plans.series import MUNICIPALITY_OUTBREAKS_SQL
 from tallyspark.plans.sqltext import sql_date, sql_int
 from tallyspark.session import new_work_dir
@@ -73,7 +74,8 @@ def _settled(spark: SparkSession, path: str, below: int | None = None) -> DataFr
         return None
     if below is not None:
         rows = rows.where(F.col("_batch") < below)
-    last = rows.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
+    # One row per micro-batch. A shuffle by these columns would bring all rows of one together.
+    last = F.broadcast(rows.groupBy("_batch").agg(F.max("_attempt").alias("_attempt")))
     return rows.join(last, ["_batch", "_attempt"], "left_semi").drop("_attempt")
 
 
@@ -230,8 +232,10 @@ ALERT_DDL = ("municipality_id bigint, first_date date, last_date date, cases big
 
 def _outbreaks_so_far(days: DataFrame) -> DataFrame:
     """Outbreaks by daily cases; ``over`` if a fact is dated later than one could go on."""
-    summed = days.groupBy("municipality_id", "report_date").agg(F.sum("cases").alias("cases"))
-    latest = summed.groupBy("municipality_id").agg(F.max("report_date").alias("latest"))
+    # A municipality has few days, so one shuffle by municipality serves every step.
+    summed = spread(days, "municipality_id").groupBy("municipality_id", "report_date").agg(
+        F.sum("cases").alias("cases"))
+    latest = days.groupBy("municipality_id").agg(F.max("report_date").alias("latest"))
     return split_outbreaks(summed).join(latest, "municipality_id").select(
         *OUTBREAK_KEY, "last_date", "cases",
         (F.datediff("latest", "last_date") > OUTBREAK_GAP_DAYS).alias("over"))
@@ -253,6 +257,13 @@ def outbreak_events(outbreaks: DataFrame, alerts: DataFrame) -> DataFrame:
         "event is not null")
 
 
+def holding_outbreaks(alerts: DataFrame) -> DataFrame:
+    """The outbreaks that hold after ``alerts``: the last event of each tells how it stands."""
+    last = F.max_by(F.struct("last_date", "cases", "over", "event"), "_batch").alias("last")
+    return alerts.groupBy(*OUTBREAK_KEY).agg(last).select(*OUTBREAK_KEY, "last.*").where(
+        "event <> 'withdrawn'")
+
+
 def stream_outbreak_alerts(spark: SparkSession, data_dir: str, progress: str | None = None
                            ) -> DataFrame:
     """Warn when the disease returns to a municipality and tell when an outbreak is over.
@@ -276,9 +287,7 @@ def stream_outbreak_alerts(spark: SparkSession, data_dir: str, progress: str | N
         alerts = _settled(session, log, batch_id)
         if alerts is None:
             alerts = session.createDataFrame([], ALERT_DDL)
-        holding = alerts.join(touched, "municipality_id", "left_semi").groupBy(*OUTBREAK_KEY).agg(
-            F.max_by(F.struct("last_date", "cases", "over", "event"), "_batch").alias("last")).select(
-            *OUTBREAK_KEY, "last.*").where("event <> 'withdrawn'")
+        holding = holding_outbreaks(alerts.join(touched, "municipality_id", "left_semi"))
         now = _outbreaks_so_far(days.join(touched, "municipality_id", "left_semi"))
         _append(outbreak_events(now, holding), log, batch_id)
 
@@ -287,7 +296,7 @@ def stream_outbreak_alerts(spark: SparkSession, data_dir: str, progress: str | N
         read_table(spark, data_dir, "department").select(F.col("id").alias("department_id")),
         "department_id").select(F.col("id").alias("municipality_id"),
                                 F.col("name").alias("municipality_name"))
-    return _outbreaks_so_far(_settled(spark, sums)).join(places, "municipality_id").select(
+    return holding_outbreaks(_settled(spark, log)).join(places, "municipality_id").select(
         *OUTBREAK_KEY, "last_date", "municipality_name", "cases", "over")
 
 

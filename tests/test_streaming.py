@@ -73,6 +73,18 @@ def test_repeated_batch_counts_once(spark, small_dir, tmp_path):
     assert same_rows(spark_rows(again), want)
 
 
+def test_a_large_batch_is_not_brought_to_one_task(spark, tmp_path):
+    path = str(tmp_path / "sums")
+    jobs._append(spark.range(1000).repartition(4), path, 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table above the limit
+    try:
+        plan = jobs._settled(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_national_running_total_reflects_late_facts(spark, small_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
