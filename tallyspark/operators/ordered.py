@@ -7,15 +7,15 @@ two-level prefix sum instead:
 
 1. Range-partition the rows on the full ordering key into ``B`` buckets
    (Spark samples the key to choose the bounds, so even one hot key with
-   many ids is split across buckets) and pin the assignment with a reliable
-   checkpoint, so every later branch of the plan sees the same buckets and a
-   lost executor only recomputes from the checkpoint.
+   many ids is split across buckets), sort each bucket and add up along it.
+   The rows are written with these sums to the shared work folder, so every
+   later branch of the plan sees the same buckets and reads only the columns
+   it needs.
 2. Total each bucket (``B`` rows), take an exclusive running sum of those
    totals, and broadcast that table; its size is ``B`` by construction.
-3. Add each bucket's offset to a window partitioned by the bucket.
+3. Add each bucket's offset to its rows. The rows are shuffled once.
 
-Spark chooses the number of buckets from the size of the input, so small and
-large inputs take the same path.
+``B`` is ``spark.sql.shuffle.partitions``, for small and large inputs alike.
 
 The caller must give a total order (end the key with a unique column);
 otherwise rows tied on the whole key are summed in an arbitrary order.
@@ -23,14 +23,19 @@ otherwise rows tied on the whole key are summed in an arbitrary order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyspark.session import checkpoint_root
+from tallyspark.session import checkpoint_root, new_work_dir
 
 _BUCKET = "_bucket"
+# monotonically_increasing_id() holds the partition above these bits, the row's place below.
+_ROW_BITS = 33
 
 
 def _as_col(c: str | Column) -> Column:
@@ -41,6 +46,24 @@ def _sort_keys(order_by: Sequence[str | Column]) -> list[Column]:
     return [_as_col(c) for c in order_by]
 
 
+def _in_buckets(df: DataFrame, order_by: Sequence[str | Column], buckets: int | None) -> DataFrame:
+    """Rows in as many ranges of ``order_by`` as there are shuffle partitions, each one sorted."""
+    keys = _sort_keys(order_by)
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys)
+
+
+def _with_bucket_sums(rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    """Write ``rows`` and read them again, with the ``sums`` over all earlier buckets."""
+    path = f"{new_work_dir(rows.sparkSession, 'in_order')}/rows"
+    rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = written.groupBy(_BUCKET).agg(*[v.alias(n) for n, v in sums.items()]).select(
+        _BUCKET, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(n) for n in sums])
+    return written.join(F.broadcast(offsets), _BUCKET)
+
+
 def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
                       order_by: Sequence[str | Column],
                       partition_by: Sequence[str] = (), *,
@@ -54,6 +77,36 @@ def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
     descending sort expressions of columns. ``buckets`` sets their number
     instead of leaving it to Spark.
     """
+    values = {f"_v{i}": _as_col(v) for i, v in enumerate(sums.values())}
+    # Sums have the type that Spark gives them, such as bigint for int.
+    types = [f.dataType for f in df.agg(*[F.sum(v) for v in values.values()]).schema]
+    if partition_by or not all(isinstance(t, (T.LongType, T.DoubleType)) for t in types):
+        return _running_sums_per_group(df, sums, order_by, partition_by, buckets)
+    ranged = _in_buckets(df, order_by, buckets).select(
+        "*", F.spark_partition_id().alias(_BUCKET),
+        *[_running_sum(F.coalesce(v.cast(t), F.lit(0).cast(t)), t).alias(n)
+          for (n, v), t in zip(values.items(), types)])
+    summed = _with_bucket_sums(ranged, {f"{n}_off": F.sum(v) for n, v in values.items()})
+    return summed.select(*[F.col(f"`{c}`") for c in df.columns], *[
+        (F.col(n) + F.col(f"{n}_off")).alias(name) for name, n in zip(sums, values)])
+
+
+def _running_sum(value: Column, data_type: T.DataType) -> Column:
+    """Running sum along the rows of a task, in the order they come in."""
+    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = None
+        for batch in batches:
+            total = pc.cumulative_sum_checked(batch, start=so_far)
+            so_far = total[-1] if len(total) else so_far
+            yield total
+
+    return F.arrow_udf(add_up, data_type).asNondeterministic()(value)
+
+
+def _running_sums_per_group(df: DataFrame, sums: Mapping[str, str | Column],
+                            order_by: Sequence[str | Column], partition_by: Sequence[str],
+                            buckets: int | None) -> DataFrame:
+    """Running sums that start anew in each group; a group may span many buckets."""
     values = {name: _as_col(expr) for name, expr in sums.items()}
     keys = _sort_keys(order_by)
     parts = list(partition_by)
@@ -73,13 +126,10 @@ def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
         _BUCKET, *parts,
         *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_off") for s in staged],
     )
-    if not parts:
-        # One row per bucket, and there are no more of them than shuffle partitions.
-        offsets = F.broadcast(offsets)
     within = (Window.partitionBy(_BUCKET, *parts).orderBy(*keys)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = ranged.join(offsets, [_BUCKET, *parts], "left")
-    result = out.select(
+    return out.select(
         *[F.col(c) for c in df.columns],
         *[
             (F.coalesce(F.col(f"{s}_off"), F.lit(0))
@@ -87,7 +137,6 @@ def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
             for n, s in zip(values.keys(), staged)
         ],
     )
-    return result
 
 
 def running_total(df: DataFrame, value: str, output: str,
@@ -103,11 +152,15 @@ def running_total(df: DataFrame, value: str, output: str,
 
 
 def with_positions(df: DataFrame, output: str, order_by: Sequence[str | Column],
-                   partition_by: Sequence[str] = (), **kwargs) -> DataFrame:
+                   *, buckets: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in ``order_by`` order without gaps (a row number)."""
-    return with_running_sums(
-        df, {output: F.lit(1).cast("bigint")}, order_by, partition_by, **kwargs
-    )
+    place = F.monotonically_increasing_id()
+    numbered = _in_buckets(df, order_by, buckets).select("*", place.alias("_place")).select(
+        "*", F.shiftright("_place", _ROW_BITS).alias(_BUCKET))
+    out = _with_bucket_sums(numbered, {"_before": F.count(F.lit(1))})
+    row = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    return out.select(*[F.col(f"`{c}`") for c in df.columns],
+                      (row + F.col("_before") + 1).alias(output))
 
 
 def rank_rows(df: DataFrame, order_by: Sequence[str | Column], output: str = "rank",

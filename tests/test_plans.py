@@ -61,10 +61,11 @@ def test_bucketed_running_sum_windows_by_bucket(spark, small_dir):
     out = with_running_sums(facts, {"cum": "cases"}, ["report_date", "municipality_id", "id"],
                             buckets=8)
     text = plan_text(out)
-    fact_windows = [line for line in text.splitlines()
-                    if "windowspecdefinition" in line and "_v0" in line and "_off" not in line]
-    assert fact_windows
-    assert all("windowspecdefinition(_bucket" in line for line in fact_windows)
+    windows = [line for line in text.splitlines() if "windowspecdefinition" in line]
+    assert windows
+    # Only the totals of the buckets are windowed; the facts are not shuffled a second time.
+    assert all("_off" in line and "windowspecdefinition(_bucket" in line for line in windows)
+    assert text.count("hashpartitioning(_bucket") == 1 and "SortMergeJoin" not in text
 
 
 def test_merged_rankings_never_build_merged_rows(spark, small_dir):
