@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.model import located_records, national_records
+from tallyspark.operators.reshape import spread
 from tallyspark.operators.sketches import range_quartiles, summarise_dates
 from tallyspark.plans.sqltext import LOCATED_CTE
 from tallyspark.session import new_work_dir
@@ -28,19 +29,21 @@ def case_report_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     up like the others.
     """
     t = read_stored_tables(spark, data_dir)
-    places = t.municipality.join(
+    places = t.municipality.select(F.col("id").alias("municipality_id"), "department_id",
+                                   F.col("name").alias("municipality_name")).join(
         t.department.select(F.col("id").alias("department_id"), F.col("name").alias("department_name")),
-        "department_id").select(F.col("id").alias("municipality_id"), "department_id",
-                                "department_name", F.col("name").alias("municipality_name"))
+        "department_id")
     own = Window.partitionBy("municipality_id")
     local = F.col("municipality_id").isNotNull()
-    days = (t.daily_record.groupBy("municipality_id", "report_date")
+    facts = t.daily_record.select("municipality_id", "report_date", "cases", "deaths")
+    days = (spread(facts, "municipality_id", "report_date").groupBy("municipality_id", "report_date")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"),
                  F.sum("deaths").alias("deaths"))
-            .join(places, "municipality_id", "left")
+            .join(places.select("municipality_id", "department_id"), "municipality_id", "left")
             .where(~local | F.col("department_id").isNotNull())
             .withColumn("month", F.trunc("report_date", "month")))
     # The window holds one row per date of a municipality.
+    days = spread(days, "municipality_id")
     first_in_month = F.min("report_date").over(own.partitionBy("municipality_id", "month"))
     first_of_all = F.min("report_date").over(own)
     days = days.withColumns({
@@ -55,22 +58,25 @@ def case_report_levels(spark: SparkSession, data_dir: str) -> DataFrame:
          ["national", "month", "report_date", "department_id", "municipality_id"]],
         "national", "month", "report_date", "department_id", "municipality_id").agg(
         depth.alias("depth"),
-        *[F.sum(c).alias(c) for c in ("records", "cases", "deaths", "new_in_month", "new_of_all")],
-        F.max("department_name").alias("department_name"),
-        F.max("municipality_name").alias("municipality_name")).where(
-        "not national or depth = 2")
+        *[F.sum(c).alias(c) for c in ("records", "cases", "deaths", "new_in_month", "new_of_all")]
+    ).where("not national or depth = 2")
     level = (F.when(F.col("national"), "national").when(F.col("depth") == 2, "local")
              .when(F.col("depth") == 1, "department").otherwise("municipality"))
-    name = F.when(F.col("depth") == 1, F.col("department_name")).when(
-        F.col("depth") == 0, F.col("municipality_name"))
-    levels = dated.select("*", level.alias("level"), name.alias("name"))
-
-    key = ["level", "department_id", "municipality_id", "name"]
+    levels = spread(dated.select("*", level.alias("level")), "municipality_id", "month")
+
+    # Names are joined to the finished rows, so no fact carries them.
+    names = places.groupBy("department_id").agg(F.max("department_name").alias("name")).select(
+        F.lit("department").alias("level"), "department_id", F.lit(0).alias("place"), "name").union(
+        places.groupBy("department_id", "municipality_id").agg(F.max("municipality_name").alias("name"))
+        .select(F.lit("municipality"), "department_id", "municipality_id", "name"))
+    key = ["level", "department_id", "municipality_id"]
     return levels.groupingSets([[*key, "month"], key], *key, "month").agg(
         *[F.sum(c).alias(c) for c in ("records", "cases", "deaths")],
         F.when(F.grouping("month") == 0, F.sum("new_in_month")).otherwise(F.sum("new_of_all"))
         .alias("municipalities"),
-        F.min(F.struct((-F.col("cases")).alias("less"), "report_date")).alias("peak")).select(
+        F.min(F.struct((-F.col("cases")).alias("less"), "report_date")).alias("peak")).withColumn(
+        "place", F.coalesce("municipality_id", F.lit(0))).join(
+        names, ["level", "department_id", "place"], "left").select(
         "level", "department_id", "municipality_id", "month", "name", "records", "cases", "deaths",
         "municipalities", F.col("peak.report_date").alias("peak_date"),
         (-F.col("peak.less")).alias("peak_cases"))

@@ -11,7 +11,7 @@ import pytest
 
 from tallyspark.operators import model
 from tallyspark.operators.ordered import with_running_sums
-from tallyspark.plans import feeds, rankings, statistics, warehouse
+from tallyspark.plans import feeds, rankings, reports, statistics, warehouse
 from tallyspark.sources.tables import read_stored_tables, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -68,6 +68,12 @@ def test_bucketed_running_sum_windows_by_bucket(spark, small_dir):
     assert text.count("hashpartitioning(_bucket") == 1 and "SortMergeJoin" not in text
 
 
+@pytest.mark.parametrize("job", [reports.case_report_levels], ids=lambda f: f.__name__)
+def test_facts_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
+    # Their number of tasks is fixed, so none is merged to hold millions of groups.
+    assert "REPARTITION_BY_NUM" in plan_text(job(spark, small_dir))
+
+
 def test_merged_rankings_never_build_merged_rows(spark, small_dir):
     t = read_stored_tables(spark, small_dir)
     located = model.located_records(t.daily_record, t.municipality, t.department)
