@@ -68,7 +68,9 @@ def test_bucketed_running_sum_windows_by_bucket(spark, small_dir):
     assert text.count("hashpartitioning(_bucket") == 1 and "SortMergeJoin" not in text
 
 
-@pytest.mark.parametrize("job", [reports.case_report_levels, warehouse.stored_table_profile], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [
+    reports.case_report_levels, warehouse.stored_table_profile, warehouse.monthly_department_summary,
+], ids=lambda f: f.__name__)
 def test_facts_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
     # Their number of tasks is fixed, so none is merged to hold millions of groups.
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, small_dir))
