@@ -164,6 +164,19 @@ def split_loadable(facts: DataFrame, municipality_ids: DataFrame) -> tuple[DataF
     return marked.where(fits).select(facts.columns), marked.where(~fits).select(facts.columns)
 
 
+def numbered_facts(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places that the combined rows describe, and their facts with ids in load order.
+
+    The facts are numbered without the descriptions, which are far longer.
+    """
+    # Only municipal rows describe places: by date column, then by line (fewer than 2^42).
+    seen = F.shiftleft(F.col(clean.HEADER_POS).cast("bigint"), 42) + F.col(clean.LINE_NO)
+    places = model.first_places(combined.withColumn("_seen", seen), "_seen").checkpoint()
+    facts = with_positions(combined.select(*clean.LOAD_ORDER, *load.FACT_COLUMNS[1:]), "id",
+                           clean.LOAD_ORDER)
+    return places, facts.select(*load.FACT_COLUMNS)
+
+
 def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                      fail_once: Iterable[int] = (), fail_always: Iterable[int] = (),
                      country: str = clean.TARGET_COUNTRY, year: int = clean.TARGET_YEAR
@@ -189,16 +202,15 @@ def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None
     write_rejects(spark, wide, table_path(edition, "feed_rejects"), cleaned)
     combined = clean.combine_feeds(spark, source.read_country_feed(spark, data_dir), wide,
                                    country, year, cleaned)
-    facts = clean.with_load_positions(combined, "id")
+    places, facts = numbered_facts(combined)
 
-    places = model.first_places(facts, "id").checkpoint()
     model.first_valid_departments(places).write.parquet(table_path(edition, "department"))
     department = spark.read.parquet(table_path(edition, "department"))
     model.first_valid_municipalities(places, department).write.parquet(
         table_path(edition, "municipality"))
     municipality = spark.read.parquet(table_path(edition, "municipality"))
 
-    loadable, rejected = split_loadable(facts.select(*load.FACT_COLUMNS), municipality)
+    loadable, rejected = split_loadable(facts, municipality)
     rejected.write.parquet(table_path(edition, "rejected"))
     load.load_with_retry(loadable.withColumn("batch_id", load.batch_of("id")),
                          municipality.select("id"), table_path(edition, "daily_record"),
@@ -270,11 +282,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     edition = new_run_dir(root)
     stored_dir = load.current_edition(spark, root) or stored_dir or data_dir
     stored = read_stored_tables(spark, stored_dir)
-    facts = clean.with_load_positions(clean.combine_feeds(
-        spark, source.read_country_feed(spark, data_dir),
-        source.read_municipal_feed(spark, data_dir)), "id")
+    wide = source.read_municipal_feed(spark, data_dir)
+    places, facts = numbered_facts(clean.combine_feeds(
+        spark, source.read_country_feed(spark, data_dir), wide,
+        cleaned=staged_lines(spark, wide)))
 
-    places = model.first_places(facts, "id").checkpoint()
     department = model.first_valid_departments(places)
     for name, kept, built in (
             ("department", stored.department, department),
@@ -284,13 +296,15 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
             table_path(edition, name))
     municipality = spark.read.parquet(table_path(edition, "municipality"))
 
-    fresh, rejected = split_loadable(facts.select(*load.FACT_COLUMNS), municipality)
+    fresh, rejected = split_loadable(facts, municipality)
     rejected.write.parquet(table_path(edition, "rejected"))
     last = largest_id(spark, stored_dir)
-    fresh = (with_positions(fresh, "_pos", ["id"])
-             .withColumn("id", F.col("_pos") + F.lit(last)).drop("_pos"))
+    # Load positions have gaps only where facts were rejected.
+    if not spark.read.parquet(table_path(edition, "rejected")).isEmpty():
+        fresh = with_positions(fresh.withColumnRenamed("id", "_load"), "id", ["_load"]).drop("_load")
+    fresh = fresh.withColumn("id", F.col("id") + F.lit(last)).select(*load.FACT_COLUMNS)
     renewed = fresh.select(F.col("report_date").alias("_date"),
-                           F.col("municipality_id").alias("_place")).distinct()
+                           F.col("municipality_id").alias("_place"))
     kept = stored.daily_record.select(*load.FACT_COLUMNS).join(
         renewed, F.col("report_date").eqNullSafe(F.col("_date"))
         & F.col("municipality_id").eqNullSafe(F.col("_place")), "left_anti")
