@@ -15,7 +15,8 @@ two-level prefix sum instead:
    totals, and broadcast that table; its size is ``B`` by construction.
 3. Add each bucket's offset to its rows. The rows are shuffled once.
 
-``B`` is ``spark.sql.shuffle.partitions``, for small and large inputs alike.
+``B`` grows with the number of rows, so a task never sorts more than about
+``ROWS_PER_BUCKET`` of them, however large the input is.
 
 The caller must give a total order (end the key with a unique column);
 otherwise rows tied on the whole key are summed in an arbitrary order.
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +35,9 @@ from pyspark.sql import types as T
 
 from tallyspark.session import checkpoint_root, new_work_dir
 
+# Rows that one task sorts; their number is what bounds its memory.
+ROWS_PER_BUCKET = 1_000_000
+
 _BUCKET = "_bucket"
 # monotonically_increasing_id() holds the partition above these bits, the row's place below.
 _ROW_BITS = 33
@@ -47,12 +52,17 @@ def _sort_keys(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def _in_buckets(df: DataFrame, order_by: Sequence[str | Column], buckets: int | None) -> DataFrame:
-    """Rows in as many ranges of ``order_by`` as there are shuffle partitions, each one sorted."""
+    """Rows in ranges of ``order_by``, each one sorted, of ``ROWS_PER_BUCKET`` rows at most."""
     keys = _sort_keys(order_by)
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or _bucket_count(df, df.count())
     return df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys)
 
 
+def _bucket_count(df: DataFrame, rows: int) -> int:
+    """Buckets for so many rows: enough to keep them small, and one for each core."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_BUCKET))
+
+
 def _with_bucket_sums(rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
     """Write ``rows`` and read them again, with the ``sums`` over all earlier buckets."""
     path = f"{new_work_dir(rows.sparkSession, 'in_order')}/rows"
@@ -75,7 +85,7 @@ def with_running_sums(df: DataFrame, sums: Mapping[str, str | Column],
     groups when given). Nulls are skipped, and a prefix with no non-null
     value sums to 0. Order keys must be plain column names or ascending /
     descending sort expressions of columns. ``buckets`` sets their number
-    instead of leaving it to Spark.
+    instead of deriving it from the number of rows.
     """
     values = {f"_v{i}": _as_col(v) for i, v in enumerate(sums.values())}
     # Sums have the type that Spark gives them, such as bigint for int.
@@ -163,6 +173,52 @@ def with_positions(df: DataFrame, output: str, order_by: Sequence[str | Column],
                       (row + F.col("_before") + 1).alias(output))
 
 
+def number_elements(df: DataFrame, array: str, width: int, order_by: Sequence[str | Column],
+                    place: str, value: str, output: str) -> DataFrame:
+    """Number the elements of an array column from 1, one array place after the other.
+
+    All first elements come first, in ``order_by`` order of their rows, then all second ones,
+    and so on; null elements are left out. Every array has ``width`` elements. Returns one row
+    per element instead of the array: its 0-based ``place``, its ``value`` and its number.
+
+    Only rows are shuffled and sorted, never the elements: each row is written with the
+    number of elements at each place up to it in its bucket, and a table of one row per
+    bucket has those of all earlier buckets and places.
+    """
+    spark = df.sparkSession
+    buckets = _bucket_count(df, df.count() * width)
+    path = f"{new_work_dir(spark, 'elements')}/rows"
+    counted = _in_buckets(df, order_by, buckets).select(
+        "*", F.spark_partition_id().alias(_BUCKET), _running_counts(F.col(array), width).alias("_upto"))
+    counted.write.parquet(path)
+    written = spark.read.schema(counted.schema).parquet(path)
+    totals = written.select(_BUCKET, F.posexplode("_upto").alias("_at", "_n")).groupBy(
+        "_at", _BUCKET).agg(F.max("_n").alias("_n"))
+    before = Window.orderBy("_at", _BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_at", _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n"))
+    offsets = offsets.groupBy(_BUCKET).agg(
+        F.array_sort(F.collect_list(F.struct("_at", "_n")))["_n"].alias("_before"))
+    kept = [F.col(f"`{c}`") for c in df.columns if c != array]
+    elements = written.join(F.broadcast(offsets), _BUCKET).select(
+        *kept, "_upto", "_before", F.posexplode(array).alias(place, value))
+    return elements.where(F.col(value).isNotNull()).select(
+        *kept, place, value, (F.get("_upto", F.col(place)) + F.get("_before", F.col(place))).alias(output))
+
+
+def _running_counts(array: Column, width: int) -> Column:
+    """Non-null elements at each array place, in a task's rows up to this one."""
+    def count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = np.zeros(width, np.int64)
+        for batch in batches:
+            present = np.asarray(batch.flatten().is_valid()).reshape(len(batch), width)
+            counts = present.cumsum(axis=0, dtype=np.int64) + so_far
+            so_far = counts[-1] if len(counts) else so_far
+            yield pa.ListArray.from_arrays(
+                np.arange(len(batch) + 1, dtype=np.int32) * np.int32(width), counts.ravel())
+
+    return F.arrow_udf(count_up, T.ArrayType(T.LongType())).asNondeterministic()(array)
+
+
 def rank_rows(df: DataFrame, order_by: Sequence[str | Column], output: str = "rank",
               top: int | None = None, **kwargs) -> DataFrame:
     """Rank rows 1, 2, ... by a total order; keep only the first ``top`` when given.
@@ -175,7 +231,9 @@ def rank_rows(df: DataFrame, order_by: Sequence[str | Column], output: str = "ra
         head = df.orderBy(*keys).limit(top)
         w = Window.orderBy(*keys)
         return head.withColumn(output, F.row_number().over(w).cast("bigint"))
-    return with_positions(df, output, keys, **kwargs)
+    # What is ranked are mostly totals: few rows, but dear to count.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_positions(df, output, keys, **{"buckets": tasks, **kwargs})
 
 
 def tail_rows(df: DataFrame, n: int, order_by: Sequence[str], position: str) -> DataFrame:

@@ -10,7 +10,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyspark.operators import ordered
 from tallyspark.operators.ordered import (
+    number_elements,
     rank_rows,
     running_total,
     tail_rows,
@@ -48,6 +50,31 @@ def test_partitioned_running_sums_restart_per_group(spark):
         assert got[("c", 3)] == 6
 
 
+def test_buckets_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 10)
+    rows = spark.range(200)
+    assert ordered._in_buckets(rows, ["id"], None).rdd.getNumPartitions() == 20
+    got = with_positions(rows, "pos", ["id"]).collect()
+    assert all(r["pos"] == r["id"] + 1 for r in got) and len(got) == 200
+
+
+def test_elements_are_numbered_place_by_place(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 10)
+    rows = [(i, f"r{i}", [None if (i * j + j) % 3 == 0 else 10 * i + j for j in range(4)])
+            for i in range(30)]
+    df = spark.createDataFrame(rows, "k int, name string, cells array<bigint>").repartition(5)
+    out = number_elements(df, "cells", 4, ["k"], "place", "cell", "pos")
+    expected = [(j, k, name, cells[j]) for j in range(4) for k, name, cells in rows
+                if cells[j] is not None]
+    got = out.orderBy("pos").select("pos", "place", "k", "name", "cell").collect()
+    assert [tuple(r) for r in got] == [(i, *e) for i, e in enumerate(expected, 1)]
+
+
+def test_arrays_without_elements_have_no_numbers(spark):
+    df = spark.createDataFrame([(1, []), (2, [])], "k int, cells array<bigint>")
+    assert number_elements(df, "cells", 0, ["k"], "place", "cell", "pos").count() == 0
+
+
 def test_descending_order_keys(spark):
     df = spark.createDataFrame([(i,) for i in range(10)], "v int")
     for kwargs in ({}, {"buckets": 3}):
