@@ -14,12 +14,13 @@ rankings keep that meaning on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.constraints import NAME_LIMIT
 from tallyspark.operators.ordered import with_running_sums
 from tallyspark.operators.reshape import select_rename
+from tallyspark.session import staged
 
 LOCATED_ORDER = ["report_date", "municipality_id", "id"]
 NATIONAL_ORDER = ["report_date", "id"]
@@ -70,6 +71,27 @@ def with_located_cum(located: DataFrame) -> DataFrame:
             .withColumn("cum_deaths", F.when(F.col("deaths").isNotNull(), F.col("cum_deaths"))))
 
 
+def located_with_cum(daily_record: DataFrame, municipality: DataFrame,
+                     department: DataFrame) -> DataFrame:
+    """The located facts with their running totals over all places.
+
+    Facts are sorted and added up without names, which are far longer than the
+    facts, and get them afterwards. A municipality stored twice has two places,
+    told apart by ``_copy``.
+    """
+    text = ["municipality_name", "department_name", "population"]
+    copies = Window.partitionBy("municipality_id").orderBy(*text)
+    places = staged(
+        municipality.select(F.col("id").alias("municipality_id"),
+                            F.col("name").alias("municipality_name"), "population", "department_id")
+        .join(department.select(F.col("id").alias("department_id"),
+                                F.col("name").alias("department_name")), "department_id")
+        .select("municipality_id", *text, F.row_number().over(copies).alias("_copy")), "places")
+    facts = daily_record.select("id", "report_date", "cases", "deaths", "municipality_id").join(
+        places.select("municipality_id", "_copy"), "municipality_id")
+    return with_located_cum(facts).join(places, ["municipality_id", "_copy"]).drop("_copy")
+
+
 def merged_by_date(located: DataFrame, national_cum: DataFrame) -> DataFrame:
     """Each located fact paired with every national fact of the same date.
 
