@@ -188,7 +188,12 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of the three scatters: national deaths against cumulative
     deaths, located cases and cumulative cases against population."""
     return _scatter_points_of(_national_cum(spark, data_dir),
-                              model.with_located_cum(_located(spark, data_dir)))
+                              _located_cum_measures(_located(spark, data_dir)))
+
+
+def _located_cum_measures(located: DataFrame) -> DataFrame:
+    """Running totals of the located facts, which are sorted without their long names."""
+    return model.with_located_cum(located.drop("municipality_name", "department_name"))
 
 
 def _scatter_points_of(national: DataFrame, located: DataFrame) -> DataFrame:
@@ -390,7 +395,7 @@ def multivariate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     located = _located(spark, data_dir)
     national = _national_cum(spark, data_dir)
-    scatters = _scatter_points_of(national, model.with_located_cum(located))
+    scatters = _scatter_points_of(national, _located_cum_measures(located))
     panels = panels_from(located, national)
     corr = union_all([
         stats.pearson_matrix(national, NATIONAL_COLUMNS).select(F.lit("pearson").alias("m"), "*"),
