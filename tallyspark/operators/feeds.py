@@ -12,6 +12,7 @@ date header are set aside as rejects instead of loading as bad rows.
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import repair_date
 from tallyspark.functions.numbers import integer_text
-from tallyspark.operators.ordered import tail_rows, with_positions
+from tallyspark.operators.model import first_places
+from tallyspark.operators.ordered import number_elements, tail_rows, with_positions
 from tallyspark.operators.reshape import (
     canonicalize_ids,
     conform,
@@ -33,6 +35,7 @@ from tallyspark.operators.reshape import (
     lookup,
     union_by_name,
 )
+from tallyspark.session import staged
 from tallyspark.sources.feeds import MUNICIPAL_ID_COLUMNS, DateHeader, date_headers
 
 # Shared fact schema of both cleaned feeds.
@@ -41,6 +44,7 @@ COMBINED_DDL = (
     "municipality_id BIGINT, population BIGINT, report_date DATE, cases BIGINT, deaths BIGINT"
 )
 COMBINED_COLUMNS = [c.split()[0] for c in COMBINED_DDL.split(", ")]
+PLACE_COLUMNS = COMBINED_COLUMNS[:5]
 
 TARGET_COUNTRY = "GT"
 TARGET_YEAR = 2020
@@ -116,40 +120,88 @@ def first_department_codes(lines: DataFrame) -> DataFrame:
             .select(F.col("departamento").alias("department_name"), "first_code", "codes_seen"))
 
 
-def clean_municipal_feed(spark: SparkSession, wide: DataFrame,
-                         cleaned: MunicipalLines | None = None) -> DataFrame:
-    """Long daily municipal case rows in the combined schema, with canonical
-    department codes, plus the load-order columns.
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Lines with a municipality code: their place in the combined schema, with the
+    canonical department code, and their raw ``cells``.
 
-    One row per kept line and valid date header whose cell reads as an
-    integer; deaths are 0. Headers with an impossible date are skipped here
-    and reported by :func:`municipal_rejects`. ``cleaned`` are the feed's lines if
-    the caller has them already.
+    Fields of a line are typed here, before the reshape multiplies each line by
+    its date columns.
     """
-    cleaned = cleaned or municipal_lines(spark, wide)
-    lines = cleaned.lines
     firsts = first_value_per_key(
         lines.select("line_no", "departamento",
                      integer_text(F.col("codigo_departamento")).alias("code")),
         "departamento", "code", "line_no", "department_id",
     )
-    # Line-level fields are typed once per line, before the reshape
-    # multiplies each line by its date columns.
     typed = lines.select(
         "line_no", "departamento", "municipio",
         integer_text(F.col("codigo_municipio")).alias("municipality_id"),
         integer_text(F.col("poblacion")).alias("population"), "cells",
     ).where(F.col("municipality_id").isNotNull())
     canon = canonicalize_ids(typed, firsts, "departamento", "department_id", "department_id")
-    long = canon.select(
-        "line_no", "departamento", "department_id", "municipio", "municipality_id",
-        "population", F.posexplode("cells").alias(HEADER_POS, "cell"))
-    rows = long.select(
-        F.col("departamento").alias("department_name"),
+    return canon.select(
+        LINE_NO, F.col("departamento").alias("department_name"),
         F.col("department_id").cast("bigint").alias("department_id"),
-        F.col("municipio").alias("municipality_name"),
-        "municipality_id",
-        "population",
+        F.col("municipio").alias("municipality_name"), "municipality_id", "population", "cells")
+
+
+class CountedLines(NamedTuple):
+    """Municipal lines with their cells read as counts."""
+
+    lines: DataFrame    # line_no, place columns, counts (array, null where a cell is no integer)
+    dates: list[date]   # the date of each count, in file order
+
+
+def counted_lines(cleaned: MunicipalLines) -> CountedLines:
+    """Read the cells under possible dates as integers, once per line and before the reshape."""
+    dated = [h for h in cleaned.headers if h.date is not None]
+    at = F.array(*[F.lit(h.position) for h in dated]).cast("array<int>")
+    counts = F.transform(at, lambda i: integer_text(F.get("cells", i)))
+    lines = typed_lines(cleaned.lines).select(LINE_NO, *PLACE_COLUMNS, counts.alias("counts"))
+    return CountedLines(staged(lines, "counted_lines"), [h.date for h in dated])
+
+
+def described_places(counted: CountedLines) -> DataFrame:
+    """Each distinct description of a place in the loaded facts, with ``first_seen``,
+    which grows with the load position of its first fact."""
+    # Facts load by date column, then by line (fewer than 2^42).
+    column = F.array_position(F.transform("counts", lambda c: c.isNotNull()), True)
+    seen = F.shiftleft(column.cast("bigint"), 42) + F.col(LINE_NO)
+    return first_places(counted.lines.where(column > 0).withColumn("_seen", seen), "_seen")
+
+
+def numbered_facts(country_feed: DataFrame, counted: CountedLines, country: str = TARGET_COUNTRY,
+                   year: int = TARGET_YEAR, output: str = "load_pos") -> DataFrame:
+    """The combined facts of both feeds, numbered from 1 in load order.
+
+    Municipal facts come first, by date column then line. They are numbered
+    along their lines, so facts are neither shuffled nor sorted.
+    """
+    municipal = number_elements(counted.lines, "counts", len(counted.dates), [LINE_NO],
+                                HEADER_POS, "cases", output)
+    last = municipal.agg(F.max(output)).first()[0] or 0
+    national = with_positions(clean_country_feed(country_feed, country, year), output, [LINE_NO])
+    return municipal.select(
+        output, *PLACE_COLUMNS, lookup(counted.dates, HEADER_POS).cast("date").alias("report_date"),
+        "cases", F.lit(0).cast("bigint").alias("deaths"),
+    ).unionByName(conform(national, f"{output} BIGINT, {COMBINED_DDL}", {
+        output: F.col(output) + F.lit(last)}))
+
+
+def clean_municipal_feed(spark: SparkSession, wide: DataFrame,
+                         cleaned: MunicipalLines | None = None) -> DataFrame:
+    """Long daily municipal case rows in the combined schema, with canonical
+    department codes, plus the load-order columns.
+
+    One row per kept line and valid date header whose cell reads as an
+    integer; deaths are 0. Headers with an impossible date are skipped here
+    and reported by :func:`municipal_rejects`. ``cleaned`` are the feed's lines if
+    the caller has them already.
+    """
+    cleaned = cleaned or municipal_lines(spark, wide)
+    long = typed_lines(cleaned.lines).select(
+        LINE_NO, *PLACE_COLUMNS, F.posexplode("cells").alias(HEADER_POS, "cell"))
+    rows = long.select(
+        *PLACE_COLUMNS,
         lookup([h.date for h in cleaned.headers], HEADER_POS).cast("date").alias("report_date"),
         integer_text(F.col("cell")).alias("cases"),
         F.lit(0).cast("bigint").alias("deaths"),
@@ -216,12 +268,6 @@ def combine_feeds(spark: SparkSession, country_feed: DataFrame, wide: DataFrame,
     return union_by_name(municipal, national_rows)
 
 
-def with_load_positions(combined: DataFrame, output: str = "load_pos") -> DataFrame:
-    """Number combined rows from 1 in load order and drop the ordering columns."""
-    numbered = with_positions(combined, output, LOAD_ORDER)
-    return numbered.select(output, *COMBINED_COLUMNS)
-
-
 def combined_tail(combined: DataFrame, n: int = 10, output: str = "load_pos") -> DataFrame:
     """The ``n`` last combined rows in load order, with their load position."""
     tail = tail_rows(combined, n, LOAD_ORDER, output)

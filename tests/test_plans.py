@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tallyspark.operators import model
+from tallyspark.operators import model, ordered
 from tallyspark.operators.ordered import with_running_sums
 from tallyspark.plans import feeds, rankings, reports, statistics, warehouse
 from tallyspark.sources.tables import read_stored_tables, read_table
@@ -107,6 +107,33 @@ def test_mean_population_keeps_all_digits(spark):
     assert merged_measures(located, national, "name").first()["population"] == 1 / 3
 
 
+def test_names_are_not_sorted_with_the_facts(spark, small_dir, monkeypatch):
+    sorted_columns = []
+    add_up = model.with_running_sums
+
+    def watched(df, *args, **kwargs):
+        sorted_columns.extend(df.columns)
+        return add_up(df, *args, **kwargs)
+
+    monkeypatch.setattr(model, "with_running_sums", watched)
+    for job in (warehouse.located_running_totals, statistics.scatter_points):
+        job(spark, small_dir)
+    assert "cases" in sorted_columns and not any("name" in c for c in sorted_columns)
+
+
+def test_lines_are_sorted_to_number_their_facts(spark, small_dir, monkeypatch):
+    sorted_rows = []
+    in_buckets = ordered._in_buckets
+
+    def watched(df, *args):
+        sorted_rows.append(df.count())
+        return in_buckets(df, *args)
+
+    monkeypatch.setattr(ordered, "_in_buckets", watched)
+    facts = feeds.combine_feeds(spark, small_dir).count()
+    assert sorted_rows and 10 * sum(sorted_rows) < facts
+
+
 def test_small_running_totals_use_buckets(spark):
     from tallyspark.operators.ordered import with_running_sums
     rows = spark.range(1000).repartition(7)
