@@ -164,19 +164,6 @@ def split_loadable(facts: DataFrame, municipality_ids: DataFrame) -> tuple[DataF
     return marked.where(fits).select(facts.columns), marked.where(~fits).select(facts.columns)
 
 
-def numbered_facts(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places that the combined rows describe, and their facts with ids in load order.
-
-    The facts are numbered without the descriptions, which are far longer.
-    """
-    # Only municipal rows describe places: by date column, then by line (fewer than 2^42).
-    seen = F.shiftleft(F.col(clean.HEADER_POS).cast("bigint"), 42) + F.col(clean.LINE_NO)
-    places = model.first_places(combined.withColumn("_seen", seen), "_seen").checkpoint()
-    facts = with_positions(combined.select(*clean.LOAD_ORDER, *load.FACT_COLUMNS[1:]), "id",
-                           clean.LOAD_ORDER)
-    return places, facts.select(*load.FACT_COLUMNS)
-
-
 def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                      fail_once: Iterable[int] = (), fail_always: Iterable[int] = (),
                      country: str = clean.TARGET_COUNTRY, year: int = clean.TARGET_YEAR
@@ -200,9 +187,10 @@ def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None
     wide = source.read_municipal_feed(spark, data_dir)
     cleaned = staged_lines(spark, wide)
     write_rejects(spark, wide, table_path(edition, "feed_rejects"), cleaned)
-    combined = clean.combine_feeds(spark, source.read_country_feed(spark, data_dir), wide,
-                                   country, year, cleaned)
-    places, facts = numbered_facts(combined)
+    counted = clean.counted_lines(cleaned)
+    places = clean.described_places(counted)
+    facts = clean.numbered_facts(source.read_country_feed(spark, data_dir), counted, country, year,
+                                 "id").select(*load.FACT_COLUMNS)
 
     model.first_valid_departments(places).write.parquet(table_path(edition, "department"))
     department = spark.read.parquet(table_path(edition, "department"))
@@ -283,9 +271,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     stored_dir = load.current_edition(spark, root) or stored_dir or data_dir
     stored = read_stored_tables(spark, stored_dir)
     wide = source.read_municipal_feed(spark, data_dir)
-    places, facts = numbered_facts(clean.combine_feeds(
-        spark, source.read_country_feed(spark, data_dir), wide,
-        cleaned=staged_lines(spark, wide)))
+    counted = clean.counted_lines(staged_lines(spark, wide))
+    places = clean.described_places(counted)
+    facts = clean.numbered_facts(source.read_country_feed(spark, data_dir), counted,
+                                 output="id").select(*load.FACT_COLUMNS)
 
     department = model.first_valid_departments(places)
     for name, kept, built in (
