@@ -6,6 +6,7 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import duck_rows, same_rows, spark_rows
 from tallyspark.operators import intake
@@ -114,3 +115,10 @@ def test_codes_are_given_once(spark, tmp_path):
     facts = spark.read.parquet(path).collect()
     assert [(r["id"], str(r["report_date"]), r["cases"], r["municipality_id"]) for r in facts] == [
         (71, "2020-03-13", 3, 10)]
+
+
+def test_whole_files_are_dealt_out_before_they_are_split(spark, files, tmp_path):
+    # A thousand files of the table may lie in one small part, which one task would read.
+    together = files.coalesce(1)
+    records = feeds.take_in_files(together, str(tmp_path))
+    assert records.select(F.input_file_name()).distinct().count() > 1
