@@ -90,7 +90,9 @@ def _try_batches(batched: DataFrame, municipality_ids: DataFrame, failing: Itera
 def _load_attempt(batched: DataFrame, status: DataFrame, target: str, failed_rows: str) -> None:
     """Add the facts of passing batches to ``target``; write those of failed ones apart."""
     failed = status.where("status = 'failed'").select("batch_id")
-    if failed.isEmpty():
+    if status.isEmpty():  # nothing to load, so the target's facts need not be read
+        batched = batched.limit(0)
+    elif failed.isEmpty():
         add_facts(batched, target)
         batched = batched.limit(0)
     else:
