@@ -28,6 +28,7 @@ from tallyspark.operators.constraints import (
     union_all,
 )
 from tallyspark.operators.ordered import with_positions
+from tallyspark.session import staged
 from tallyspark.sources.tables import STORED_DDL, table_path
 
 BATCH_SIZE = 50
@@ -69,17 +70,20 @@ def add_facts(facts: DataFrame, target: str) -> None:
 
 def _try_batches(batched: DataFrame, municipality_ids: DataFrame, failing: Iterable[int],
                  path: str) -> DataFrame:
-    """Judge every batch in one pass over the facts; write and return
-    ``(batch_id, rows, status)``."""
-    known = (municipality_ids.select(F.col(municipality_ids.columns[0]).alias("_known_id"))
-             .distinct())
-    bad = ((F.col("municipality_id").isNotNull() & F.col("_known_id").isNull())
+    """Judge every batch; write and return ``(batch_id, rows, status)``."""
+    known = municipality_ids.select(F.col(municipality_ids.columns[0]).alias("municipality_id"))
+    # Few municipalities are unknown, if any: small enough to broadcast, however many are known,
+    # so that facts are not shuffled and sorted by municipality.
+    unknown = staged(batched.select("municipality_id").where("municipality_id IS NOT NULL").distinct()
+                     .join(known, "municipality_id", "left_anti"), "unknown_municipalities")
+    unknown = unknown.withColumnRenamed("municipality_id", "_unknown_id")
+    bad = (F.col("_unknown_id").isNotNull()
            | ~F.coalesce(fits_int32(F.col("cases")), F.lit(True))
            | ~F.coalesce(fits_int32(F.col("deaths")), F.lit(True)))
     ids = sorted({int(b) for b in failing})
     if ids:
         bad = bad | F.col("batch_id").isin(ids)
-    (batched.join(known, F.col("municipality_id") == F.col("_known_id"), "left")
+    (batched.join(unknown, F.col("municipality_id") == F.col("_unknown_id"), "left")
      .groupBy("batch_id")
      .agg(F.count(F.lit(1)).alias("rows"),
           F.when(F.bool_or(bad), F.lit("failed")).otherwise(F.lit("loaded")).alias("status"))

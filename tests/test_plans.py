@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tallyspark.operators import model, ordered
+from tallyspark.operators import load, model, ordered
 from tallyspark.operators.ordered import with_running_sums
 from tallyspark.plans import feeds, rankings, reports, statistics, warehouse
 from tallyspark.sources.tables import read_stored_tables, read_table
@@ -134,6 +134,34 @@ def test_lines_are_sorted_to_number_their_facts(spark, small_dir, monkeypatch):
     assert sorted_rows and 10 * sum(sorted_rows) < facts
 
 
+def test_facts_are_not_sorted_by_municipality_to_judge_batches(spark, tmp_path, monkeypatch):
+    plans = {}
+    frame = type(spark.range(1))
+    write = frame.write.fget
+
+    def watched(df):
+        plans[tuple(df.columns)] = plan_text(df)
+        return write(df)
+
+    # Of these facts, only the one with id 60 names a municipality that does not exist.
+    facts = spark.range(1, 121).selectExpr(
+        "id", "DATE'2020-05-01' AS report_date", "1L AS cases", "0L AS deaths",
+        "if(id = 60, -1, id) AS municipality_id")
+    batched = load.assign_batches(facts)
+    monkeypatch.setattr(frame, "write", property(watched))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "20k")  # 10,000 municipalities are too many to broadcast
+    try:
+        status = load.first_pass(batched, spark.range(10_000), f"{tmp_path}/facts", f"{tmp_path}/aside")
+        assert sorted(map(tuple, status.collect())) == [
+            (1, 50, "loaded"), (2, 50, "failed"), (3, 20, "loaded")]
+    finally:
+        spark.conf.set(threshold, before)
+    judged = plans["batch_id", "rows", "status"]
+    assert "BroadcastHashJoin" in judged and "SortMergeJoin" not in judged
+
+
 def test_small_running_totals_use_buckets(spark):
     from tallyspark.operators.ordered import with_running_sums
     rows = spark.range(1000).repartition(7)
