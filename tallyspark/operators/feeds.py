@@ -178,7 +178,7 @@ def numbered_facts(country_feed: DataFrame, counted: CountedLines, country: str
     """
     municipal = number_elements(counted.lines, "counts", len(counted.dates), [LINE_NO],
                                 HEADER_POS, "cases", output)
-    last = municipal.agg(F.max(output)).first()[0] or 0
+    last = counted.lines.agg(F.sum(F.size(F.array_compact("counts")))).first()[0] or 0
     national = with_positions(clean_country_feed(country_feed, country, year), output, [LINE_NO])
     return municipal.select(
         output, *PLACE_COLUMNS, lookup(counted.dates, HEADER_POS).cast("date").alias("report_date"),

@@ -251,7 +251,7 @@ def largest_id(spark: SparkSession, folder: str) -> int:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
-                        stored_dir: str | None = None) -> DataFrame:
+                        stored_dir: str | None = None, last: int | None = None) -> DataFrame:
     """Bring the stored tables up to date with a new edition of the feeds.
 
     A fact of the feeds replaces every stored fact of its date and municipality
@@ -264,7 +264,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     The updated tables and the ``rejected`` facts go to a new folder under
     ``root``, which becomes the current edition when it is complete. Returns
     the facts afterwards with their ``origin``: ``stored``, or ``feed`` for new
-    ones, whose ids follow the largest stored id in load order.
+    ones, whose ids follow the largest stored id in load order. A caller that
+    knows this id passes it as ``last``, so that it need not be looked up.
     """
     root = root or new_work_dir(spark, "incremental_refresh")
     edition = new_run_dir(root)
@@ -287,7 +288,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
 
     fresh, rejected = split_loadable(facts, municipality)
     rejected.write.parquet(table_path(edition, "rejected"))
-    last = largest_id(spark, stored_dir)
+    last = largest_id(spark, stored_dir) if last is None else last
     # Load positions have gaps only where facts were rejected.
     if not spark.read.parquet(table_path(edition, "rejected")).isEmpty():
         fresh = with_positions(fresh.withColumnRenamed("id", "_load"), "id", ["_load"]).drop("_load")
@@ -330,8 +331,8 @@ def successive_refreshes(spark: SparkSession, data_dir: str, root: str | None =
     files = f"{new_run_dir(root)}/files"
     take_in_files(read_table(spark, data_dir, "feed_file"), files)
     before = [largest_id(spark, load.current_edition(spark, root) or data_dir)]
-    incremental_refresh(spark, files, root, stored_dir=data_dir)
+    incremental_refresh(spark, files, root, stored_dir=data_dir, last=before[0])
     before.append(largest_id(spark, load.current_edition(spark, root)))
-    facts = incremental_refresh(spark, data_dir, root).drop("origin")
+    facts = incremental_refresh(spark, data_dir, root, last=before[1]).drop("origin")
     return facts.withColumn("edition", sum(
         (F.col("id") > last).cast("bigint") for last in before))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import duck_rows, same_rows, spark_rows
+from tallyspark.operators import feeds as clean
 from tallyspark.operators import intake
 from tallyspark.operators.load import current_edition
 from tallyspark.plans import feeds, loading
@@ -18,6 +20,8 @@ from tallyspark.sources.feeds import read_csv_feed
 NATIONAL = ('Day,Place,"New, all"\n1/1/20,"GT, ""north""",5\n\n1/2/20,"two\nlines\n\nhere",\n'
             '1/3/20\n1/4/20,a,b,"c\nd"\n"", NA ,""\n')
 MUNICIPAL = "municipio,3/13/20\nALFA,1"
+PLACE_DDL = ("department_name string, department_id bigint, municipality_name string, "
+             "municipality_id bigint, population bigint")
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +75,13 @@ def test_large_files_are_split_between_records(spark, tmp_path):
     assert rows[-1]["_corrupt_record"] == "1,2,3,4" and rows[-1]["a"] is None
 
 
-def test_refreshes_build_on_each_other(spark, small_dir, tmp_path):
+def test_refreshes_build_on_each_other(spark, small_dir, tmp_path, monkeypatch):
     root = str(tmp_path / "warehouse")
+    searched, largest_id = [], loading.largest_id
+    monkeypatch.setattr(loading, "largest_id", lambda spark, folder: (
+        searched.append(folder) or largest_id(spark, folder)))
     final = spark_rows(loading.successive_refreshes(spark, small_dir, root))
+    assert len(searched) == len(set(searched)) == 2  # stored facts are searched once per refresh
     editions = spark.read.parquet(f"{root}/editions.parquet").orderBy("edition").collect()
     assert len(editions) == 2 and current_edition(spark, root) == editions[1]["folder"]
     # Edition 2 by SQL, over the tables that edition 1 left and the feed tables.
@@ -91,6 +99,22 @@ def test_refreshes_build_on_each_other(spark, small_dir, tmp_path):
     assert same_rows(kept, [r[:5] for r in first])
 
 
+def test_national_facts_are_numbered_after_the_municipal_ones(spark):
+    # Made-up lines: one has no count at all, one comes twice.
+    place = ("NORTE", 1, "ALFA", 10, 5)
+    lines = [(1, *place, [4, None]), (2, *place, [None, None]), (3, *place, [0, 7]), (3, *place, [0, 7])]
+    feed = spark.createDataFrame(
+        [(1, "1/5/2020", "GT", "3", "0"), (2, "1/6/2020", "GT", "2", "1"), (3, None, "GT", "2", None)],
+        "line_no bigint, date_reported string, country_code string, new_cases string, new_deaths string")
+    for kept, municipal in ((lines, 5), ([], 0)):
+        counted = clean.CountedLines(
+            spark.createDataFrame(kept, f"line_no bigint, {PLACE_DDL}, counts array<bigint>"),
+            [datetime.date(2020, 3, 13), datetime.date(2020, 3, 14)])
+        rows = clean.numbered_facts(feed, counted).orderBy("load_pos").collect()
+        assert [r["load_pos"] for r in rows] == list(range(1, municipal + 3))
+        assert [r["municipality_id"] for r in rows] == [10] * municipal + [None] * 2
+
+
 def test_codes_are_given_once(spark, tmp_path):
     # Made-up places: BETA is claimed by two lines, GAMA exists twice, DELTA's code is in use.
     lines = [(1, " Norte", "Álfa ", None, "3"), (2, "NORTE", "BETA", "x", "1"),
