case_report_levels: sum municipalities by month before the shuffle

Symptom: Nearly all daily sums of municipalities were shuffled four times: to sum them, to join departments, to group them by level, and to group them by month.
Evidence: For 13.1 million facts, 446 MB were shuffled in four exchanges of 11.8 to 13.1 million rows each.
Fix: A municipality's days are dealt out once for the join and the peaks, and are summed by month there; only the levels above still group by date.
Effect: at 1 GB of input CPU 2119 -> 910 s, shuffle 6.95 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 638 -> 253 MB; at 6 GB of input CPU 12903 -> 4747 s, shuffle 38.94 -> 16.67 GB, spill 11.50 -> 0.99 GB, read 1.85 -> 1.85 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 1410 -> 1016 MB; with hot keys, at 1 GB of input CPU 2021 -> 678 s, shuffle 6.01 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 604 -> 203 MB.

@@ -15,6 +15,11 @@ from tallyspark.sources.tables import read_stored_tables, table_path
 PER_INHABITANTS = 100_000
 
 
+def _peak() -> Column:
+    """The smallest of these is the earliest date with the highest sum of cases."""
+    return F.struct((-F.col("cases")).alias("less"), "report_date")
+
+
 def case_report_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, cases and deaths by month and in total, for the country, all local
     facts, each department and each municipality.
@@ -24,45 +29,54 @@ def case_report_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     ``peak_date`` is the earliest date with the highest sum of cases.
 
     The facts are read once. They are summed per municipality and date, then
-    per level and date, then per month and in all. A municipality is counted on
-    its first date of a month and on its first date of all, so its numbers add
-    up like the others.
+    per municipality and month, and per date for the levels above, then per
+    month and in all. A municipality is counted on its peak date of a month and
+    on its first date of all, so its numbers add up like the others.
     """
     t = read_stored_tables(spark, data_dir)
     places = t.municipality.select(F.col("id").alias("municipality_id"), "department_id",
                                    F.col("name").alias("municipality_name")).join(
         t.department.select(F.col("id").alias("department_id"), F.col("name").alias("department_name")),
         "department_id")
-    own = Window.partitionBy("municipality_id")
     local = F.col("municipality_id").isNotNull()
     facts = t.daily_record.select("municipality_id", "report_date", "cases", "deaths")
+    sums = ["records", "cases", "deaths"]
     days = (spread(facts, "municipality_id", "report_date").groupBy("municipality_id", "report_date")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"),
-                 F.sum("deaths").alias("deaths"))
-            .join(places.select("municipality_id", "department_id"), "municipality_id", "left")
+                 F.sum("deaths").alias("deaths")))
+    # A municipality that is stored twice has all its facts twice.
+    stored = places.groupBy("municipality_id", "department_id").agg(F.count(F.lit(1)).alias("copies"))
+    copies = F.coalesce("copies", F.lit(1))
+    # Dealt out once for the join and the windows: a municipality has one row per date.
+    days = (spread(days, "municipality_id").join(stored, "municipality_id", "left")
             .where(~local | F.col("department_id").isNotNull())
-            .withColumn("month", F.trunc("report_date", "month")))
-    # The window holds one row per date of a municipality.
-    days = spread(days, "municipality_id")
-    first_in_month = F.min("report_date").over(own.partitionBy("municipality_id", "month"))
-    first_of_all = F.min("report_date").over(own)
-    days = days.withColumns({
-        "new_in_month": (local & (F.col("report_date") == first_in_month)).cast("bigint"),
-        "new_of_all": (local & (F.col("report_date") == first_of_all)).cast("bigint"),
-        "national": ~local})
-
+            .select("municipality_id", "department_id", "report_date", copies.alias("copies"),
+                    F.trunc("report_date", "month").alias("month"), (~local).alias("national"),
+                    *[(F.col(c) * copies).alias(c) for c in sums]))
+    in_month = Window.partitionBy("municipality_id", "department_id", "month")
+    days = days.withColumn("peak", F.min(_peak()).over(in_month))
+    first_of_all = F.min("report_date").over(Window.partitionBy("municipality_id"))
+    for name, date in (("new_in_month", F.col("peak.report_date")), ("new_of_all", first_of_all)):
+        new = (F.col("report_date") == date).cast("bigint") * F.col("copies")
+        days = days.withColumn(name, F.when(local, new).otherwise(0))
+
+    # Municipalities know their peaks and are summed by month at once, which leaves few rows to
+    # shuffle. The levels above need the sums of each date to find theirs.
     depth = F.grouping("department_id") + F.grouping("municipality_id")
     dated = days.groupingSets(
         [["national", "month", "report_date"],
          ["national", "month", "report_date", "department_id"],
-         ["national", "month", "report_date", "department_id", "municipality_id"]],
+         ["national", "month", "department_id", "municipality_id"]],
         "national", "month", "report_date", "department_id", "municipality_id").agg(
-        depth.alias("depth"),
-        *[F.sum(c).alias(c) for c in ("records", "cases", "deaths", "new_in_month", "new_of_all")]
+        depth.alias("depth"), *[F.sum(c).alias(c) for c in (*sums, "new_in_month", "new_of_all")],
+        F.max("peak.less").alias("less"), F.max("peak.report_date").alias("peak_date")
     ).where("not national or depth = 2")
+    own_peak = F.struct("less", F.col("peak_date").alias("report_date"))
     level = (F.when(F.col("national"), "national").when(F.col("depth") == 2, "local")
              .when(F.col("depth") == 1, "department").otherwise("municipality"))
-    levels = spread(dated.select("*", level.alias("level")), "municipality_id", "month")
+    levels = spread(dated.select(
+        "*", level.alias("level"), F.when(F.col("depth") == 0, own_peak).otherwise(_peak()).alias("peak")),
+        "municipality_id", "month")
 
     # Names are joined to the finished rows, so no fact carries them.
     names = places.groupBy("department_id").agg(F.max("department_name").alias("name")).select(
@@ -74,7 +88,7 @@ def case_report_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("records", "cases", "deaths")],
         F.when(F.grouping("month") == 0, F.sum("new_in_month")).otherwise(F.sum("new_of_all"))
         .alias("municipalities"),
-        F.min(F.struct((-F.col("cases")).alias("less"), "report_date")).alias("peak")).withColumn(
+        F.min("peak").alias("peak")).withColumn(
         "place", F.coalesce("municipality_id", F.lit(0))).join(
         names, ["level", "department_id", "place"], "left").select(
         "level", "department_id", "municipality_id", "month", "name", "records", "cases", "deaths",

@@ -76,6 +76,19 @@ def test_facts_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, small_dir))
 
 
+def test_report_levels_shuffle_months_of_municipalities(spark, small_dir, monkeypatch):
+    dealt, spread = [], reports.spread
+
+    def watched(df, *keys):
+        dealt.append(df.where("municipality_id IS NOT NULL").count())
+        return spread(df, *keys)
+
+    monkeypatch.setattr(reports, "spread", watched)
+    reports.case_report_levels(spark, small_dir)
+    _, dates, months = dealt
+    assert 10 * months < dates
+
+
 def test_merged_rankings_never_build_merged_rows(spark, small_dir):
     t = read_stored_tables(spark, small_dir)
     located = model.located_records(t.daily_record, t.municipality, t.department)

@@ -133,6 +133,45 @@ def test_months_and_places_add_up(spark, small_dir):
             r[measure] for (level, *_), r in total.items() if level == "department")
 
 
+# level, department, municipality, month, name, records, cases, deaths, municipalities, peak date and cases
+ODD_LEVELS = [
+    ("department", 1, None, None, "NORTE", 1, 2, 0, None, None, 2),
+    ("department", 1, None, None, "NORTE", 8, 19, 2, 3, on(2), 7),
+    ("department", 1, None, on(0), "NORTE", 7, 17, 2, 3, on(2), 7),
+    ("department", 2, None, None, "SUR", 2, 4, 1, 1, on(40), None),
+    ("department", 2, None, on(31), "SUR", 2, 4, 1, 1, on(40), None),
+    ("local", None, None, None, None, 1, 2, 0, None, None, 2),
+    ("local", None, None, None, None, 10, 23, 3, 4, on(40), None),
+    ("local", None, None, on(0), None, 7, 17, 2, 3, on(2), 7),
+    ("local", None, None, on(31), None, 2, 4, 1, 1, on(40), None),
+    ("municipality", 1, 10, None, "ALFA", 6, 10, 2, 2, on(0), 6),
+    ("municipality", 1, 10, on(0), "ALFA", 6, 10, 2, 2, on(0), 6),
+    ("municipality", 1, 11, None, "BETA", 1, 2, 0, None, None, 2),
+    ("municipality", 1, 11, None, "BETA", 2, 9, 0, 1, on(2), 7),
+    ("municipality", 1, 11, on(0), "BETA", 1, 7, 0, 1, on(2), 7),
+    ("municipality", 2, 12, None, "GAMA", 2, 4, 1, 1, on(40), None),
+    ("municipality", 2, 12, on(31), "GAMA", 2, 4, 1, 1, on(40), None),
+    ("national", None, None, None, None, 1, 4, 1, 0, on(5), 4),
+    ("national", None, None, on(0), None, 1, 4, 1, 0, on(5), 4),
+]
+
+
+def test_report_levels_of_odd_rows(spark, tmp_path):
+    # Made-up tables: ALFA is stored twice, some facts lack a date, a count or a known municipality.
+    tables = {
+        "department": ([(1, "NORTE"), (2, "SUR")], "id bigint, name string"),
+        "municipality": ([(10, "ALFA", 5, 1), (10, "ALFA", 5, 1), (11, "BETA", 5, 1), (12, "GAMA", 5, 2)],
+                         "id bigint, name string, population bigint, department_id bigint"),
+        "daily_record": ([(1, on(0), 3, 0, 10), (2, on(1), 3, 1, 10), (3, on(1), -1, 0, 10),
+                          (4, on(2), 7, 0, 11), (5, None, 2, 0, 11), (6, on(40), None, 0, 12), (7, on(41), 4, 1, 12),
+                          (8, on(5), 4, 1, None), (9, on(5), 9, 0, 99)],
+                         "id bigint, report_date date, cases bigint, deaths bigint, municipality_id bigint")}
+    for name, (rows, ddl) in tables.items():
+        spark.createDataFrame(rows, ddl).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = sorted((tuple(r) for r in reports.case_report_levels(spark, str(tmp_path)).collect()), key=str)
+    assert got == sorted(ODD_LEVELS, key=str)
+
+
 def test_smoothed_rates_lie_between(spark, small_dir):
     for r in reports.smoothed_municipality_incidence(spark, small_dir).collect():
         low, high = sorted([r["per_100k"], r["department_per_100k"]])
